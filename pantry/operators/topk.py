@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,8 +39,11 @@ def dense_rank_desc(groups: DataFrame, value: str, rank_col: str, partition: Seq
     """
     keys = [*partition, value]
     distinct_values = groups.select(*keys).where(F.col(value).isNotNull()).distinct()
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*partition).orderBy(F.col(value).desc())
-    ranks = distinct_values.withColumn(rank_col, F.dense_rank().over(w).cast("bigint"))
-    return groups.join(ranks, on=keys, how="left")
+    ranks = distinct_values.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys], F.dense_rank().over(w).cast("bigint").alias(rank_col)
+    )
+    # Partition values may be NULL (a NULL location is a group), so match null-safely.
+    cond = [groups[k].eqNullSafe(ranks[f"_r_{k}"]) for k in partition] + [groups[value] == ranks[f"_r_{value}"]]
+    joined = groups.join(ranks, on=cond, how="left")
+    return joined.drop(*[f"_r_{k}" for k in keys])
