@@ -128,3 +128,97 @@ def claim_load(folder, refuse_stored=True):
             reason = "orphan_reference"
         out[line] = (reason, (line, cid, fid, rid, r["status"], ts))
     return out
+
+
+LISTING_RULES = {
+    "columns": ["food_name", "quantity", "expiry_date", "provider_id", "provider_type", "location", "food_type",
+                "meal_type"],
+    "convert": {"quantity": lambda s: parse_int(s, 32), "expiry_date": parse_iso_date, "provider_id": parse_int},
+    "domain": {
+        "quantity": lambda v: v > 50,
+        "provider_type": lambda v: v not in ("Catering Service", "Grocery Store", "Restaurant", "Supermarket"),
+        "food_type": lambda v: v not in ("Vegan", "Vegetarian", "Non-Vegetarian"),
+        "meal_type": lambda v: v not in ("Breakfast", "Lunch", "Snacks", "Dinner"),
+    },
+}
+CLAIM_RULES = {
+    "columns": ["food_id", "receiver_id", "status", "timestamp"],
+    "convert": {"food_id": parse_int, "receiver_id": parse_int, "timestamp": parse_iso_ts},
+    "domain": {"status": lambda v: v not in ("Pending", "Completed", "Cancelled")},
+}
+
+
+def replay_changes(table_rows, key, changes, rules, refs, referenced):
+    """Apply requests one at a time; returns (final {key: row dict}, {op_seq: reason})."""
+    state = {r[key]: {c: r[c] for c in rules["columns"]} for r in table_rows}
+    rejects = {}
+    for ch in sorted(changes, key=lambda r: r["op_seq"]):
+        action = ch["action"]
+        if action not in ("insert", "update", "delete"):
+            rejects[ch["op_seq"]] = "bad_action"
+            continue
+        k = parse_int(ch[key])
+        if k is None:
+            rejects[ch["op_seq"]] = "bad_key"
+            continue
+        if action == "insert":
+            used = list(rules["columns"])
+        elif action == "update":
+            used = [c for c in rules["columns"] if c in (ch["set_columns"] or [])]
+        else:
+            used = []
+        values, bad_value, bad_domain = {}, False, False
+        for c in used:
+            text = ch[c]
+            conv = rules["convert"].get(c)
+            v = conv(text) if conv and text is not None else text
+            if conv and text is not None and v is None:
+                bad_value = True
+            values[c] = v
+        for c in used:
+            rule = rules["domain"].get(c)
+            if rule and values[c] is not None and rule(values[c]):
+                bad_domain = True
+        if bad_value:
+            rejects[ch["op_seq"]] = "bad_value"
+            continue
+        if bad_domain:
+            rejects[ch["op_seq"]] = "bad_domain"
+            continue
+        orphan = any(c in values and values[c] is not None and values[c] not in keys for c, keys in refs.items())
+        present = k in state
+        if action == "insert":
+            if present:
+                rejects[ch["op_seq"]] = "duplicate_key"
+            elif orphan:
+                rejects[ch["op_seq"]] = "orphan_reference"
+            else:
+                state[k] = values
+        elif action == "update":
+            if present:
+                if orphan:
+                    rejects[ch["op_seq"]] = "orphan_reference"
+                else:
+                    state[k].update(values)
+        else:
+            if present:
+                if k in referenced:
+                    rejects[ch["op_seq"]] = "referenced"
+                else:
+                    del state[k]
+    return state, rejects
+
+
+def listing_changes(folder):
+    claims_foods = {r["food_id"] for r in rows(folder, "claims") if r["food_id"] is not None}
+    providers = {r["provider_id"] for r in rows(folder, "providers")}
+    return replay_changes(rows(folder, "food_listings"), "food_id", rows(folder, "listing_changes"),
+                          LISTING_RULES, {"provider_id": providers}, claims_foods)
+
+
+def claim_changes(folder):
+    foods = {r["food_id"] for r in rows(folder, "food_listings")}
+    receivers = {r["receiver_id"] for r in rows(folder, "receivers")}
+    once = {r["claim_id"]: r for r in rows(folder, "claims")}
+    return replay_changes(list(once.values()), "claim_id", rows(folder, "claim_changes"),
+                          CLAIM_RULES, {"food_id": foods, "receiver_id": receivers}, set())
