@@ -5,8 +5,8 @@ keeps its progress and operator state in a checkpoint folder, and writes
 through ``BatchLog`` so a replayed micro-batch replaces its own output.
 Claims repeat (identical copies, possibly in different batches), so the
 counting jobs deduplicate claim_id with streaming state before they
-aggregate. No watermark is used: the contracts count late claims however
-late they are, so windows stay open. The deduplication state therefore
+aggregate. No watermark is used: a late claim counts however late it
+arrives, so windows stay open. The deduplication state therefore
 grows with the number of distinct claims; use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) at scale so it lives on
 local disk, spread over the shuffle partitions, instead of the JVM heap.
