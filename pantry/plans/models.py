@@ -41,8 +41,12 @@ def claim_features(t: Tables) -> DataFrame:
         .join(providers, on="provider_id", how="left")
         .join(receivers, on="receiver_id", how="left")
     )
-    text = [F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in ["food_type", "meal_type", "provider_type",
-                                                                        "provider_kind", "receiver_kind"]]
+    # Missing and blank categories become one explicit level each (the encoder needs non-empty labels).
+    text = [
+        F.when(F.col(c).isNull(), F.lit("(missing)")).when(F.trim(F.col(c)) == "", F.lit("(blank)"))
+        .otherwise(F.col(c)).alias(c)
+        for c in ["food_type", "meal_type", "provider_type", "provider_kind", "receiver_kind"]
+    ]
     return joined.select(
         "claim_id",
         "status",
