@@ -3,7 +3,10 @@
 Features are built with DataFrame aggregates and joins (claims are
 rolled up per listing or per receiver before they meet other tables);
 training and scoring use Spark ML, which fits on partitioned data
-without collecting it.
+without collecting it. The feature frame is persisted (memory, spilling
+to disk) only while a model is fitted, because every fit stage and
+every optimiser iteration reads it again; a lost block is recomputed
+from lineage.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,13 +63,15 @@ def claim_features(t: Tables) -> DataFrame:
 
 
 def completion_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
+    return Pipeline(stages=[indexer, encoder, assembler, scaler, lr])
 
 
 def labelled(features: DataFrame) -> DataFrame:
@@ -92,8 +98,11 @@ def claim_completion_model(spark: SparkSession, path: str) -> DataFrame:
     Returns one row per Pending claim: claim_id and the predicted
     probability that it will be completed.
     """
-    features = claim_features(Tables(spark, path))
-    model = fit_completion_model(features)
+    features = claim_features(Tables(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_completion_model(features)
+    finally:
+        features.unpersist()
     scored = model.transform(features.where(F.col("status") == PENDING))
     return scored.select("claim_id", vector_to_array(F.col("probability"))[1].alias("completion_probability"))
 
@@ -177,7 +186,7 @@ def receiver_features(t: Tables) -> DataFrame:
 
 def receiver_segments(spark: SparkSession, path: str, k: int = SEGMENTS, seed: int = 11) -> DataFrame:
     """Cluster receivers by claiming behaviour with k-means on standardised features."""
-    feats = receiver_features(Tables(spark, path))
+    feats = receiver_features(Tables(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
     inputs = [c for c in feats.columns if c not in ("receiver_id", "claims")]
     pipeline = Pipeline(
         stages=[
@@ -186,7 +195,10 @@ def receiver_segments(spark: SparkSession, path: str, k: int = SEGMENTS, seed: i
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
         ]
     )
-    model = pipeline.fit(feats)
+    try:
+        model = pipeline.fit(feats)
+    finally:
+        feats.unpersist()
     return model.transform(feats).select(
         "receiver_id", F.col("segment").cast("int").alias("segment"), "claims", "completion_rate", "mean_hour"
     )

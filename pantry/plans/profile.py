@@ -107,21 +107,19 @@ from claims group by claim_id
 
 
 def deduplicated_claims(claims: DataFrame) -> DataFrame:
-    """One row per claim_id with its columns and the number of stored copies."""
-    return claims.groupBy("claim_id").agg(
-        F.any_value("food_id").alias("food_id"),
-        F.any_value("receiver_id").alias("receiver_id"),
-        F.any_value("status").alias("status"),
-        F.any_value("timestamp").alias("timestamp"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    """One row per claim_id with its columns and the number of stored copies.
+
+    Copies are identical rows, so grouping by all five columns is grouping
+    by claim_id; it runs as a hash aggregate with a map-side partial count.
+    """
+    return claims.groupBy(*claims.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def dedupe_claims(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """Write a clean copy of claims (each claim_id once) and return it.
 
-    Copies share a claim_id and are identical, so one aggregate keyed by
-    claim_id both removes them and counts them. The clean table is written
+    Copies share a claim_id and are identical, so one aggregate both
+    removes them and counts them. The clean table is written
     to ``output`` (default: a new folder below the checkpoint root) and
     the returned frame reads the written files.
     """

@@ -15,12 +15,15 @@ from pantry.schemas import SCHEMAS
 def claims_once(claims: DataFrame, *columns: str) -> DataFrame:
     """Claims with each claim_id once, projected to ``columns``.
 
-    The claims export repeats about one claim in two hundred as an identical
-    row. Projection happens before the deduplication so the one shuffle on
-    claim_id moves only the columns a report needs.
+    The claims export repeats about one claim in two hundred, always as an
+    identical row, so a DISTINCT over (claim_id, columns) keeps each claim
+    exactly once. Written that way it is a hash aggregate over the few
+    projected columns (map-side combine, one shuffle spread by claim_id),
+    and filters on those columns pass below it into the Parquet scan,
+    which a first-value-per-claim_id deduplication would block.
     """
     cols = ["claim_id", *[c for c in columns if c != "claim_id"]]
-    return claims.select(*cols).dropDuplicates(["claim_id"])
+    return claims.select(*cols).distinct()
 
 
 class Tables:
