@@ -16,7 +16,8 @@ that flips only through two kinds of events:
 Every other request leaves presence unchanged. So "present before request
 i" is the value of the last such setting event before i, or the initial
 presence; a running ``last(..., ignorenulls)`` over the requests of one
-key, ordered by op_seq, computes it without any sequential loop. The
+key, ordered by op_seq, computes it without any sequential loop (split
+into op_seq chunks so a hot key spreads over many tasks). The
 final row of a key is its last applied insert (or its stored row),
 overlaid column by column with the last applied update that sets each
 column. Untouched keys never leave the stored table except through one
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from pantry.functions.parsing import parse_int
 
 ACTIONS = ("insert", "update", "delete")
+CHUNK_SIZE = 100_000  # op_seq values per chunk in the presence scan
 REASONS = ("bad_action", "bad_key", "bad_value", "bad_domain", "duplicate_key", "orphan_reference", "referenced")
 
 
@@ -100,6 +102,37 @@ def typed_changes(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     return typed.withColumn("form_reason", reason).drop(*[f"_text_{c}" for c in spec.converters])
 
 
+def with_last_setter(ev: DataFrame, key: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """Add ``_before``: the last non-NULL ``_setter`` of the same key at a smaller op_seq.
+
+    A window over all requests of one key would put a key that holds a
+    third of the batch into one task. Requests are therefore cut into
+    chunks of ``chunk_size`` consecutive op_seq values (op_seq is unique,
+    so a chunk never holds more requests than that): a running window
+    inside each (key, chunk) gives the local answer, and a per-(key, chunk)
+    summary, one row per chunk and so at most batch size / chunk_size rows
+    per key, carries in the last setter of earlier chunks.
+    """
+    chunked = ev.withColumn("_chunk", F.floor(F.col("op_seq") / chunk_size))
+    inside = Window.partitionBy(key, "_chunk").orderBy("op_seq").rowsBetween(Window.unboundedPreceding, -1)
+    chunked = chunked.withColumn("_local", F.last("_setter", ignorenulls=True).over(inside))
+    summaries = chunked.groupBy(key, "_chunk").agg(
+        F.max_by(F.col("_setter"), F.when(F.col("_setter").isNotNull(), F.col("op_seq"))).alias("_chunk_last")
+    )
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summaries.select(
+        F.col(key).alias("_ck"),
+        F.col("_chunk").alias("_cc"),
+        F.last("_chunk_last", ignorenulls=True).over(earlier).alias("_carry"),
+    )
+    joined = chunked.join(
+        carry, on=[chunked[key].eqNullSafe(F.col("_ck")), chunked["_chunk"] == F.col("_cc")], how="left"
+    )
+    return joined.withColumn("_before", F.coalesce(F.col("_local"), F.col("_carry"))).drop(
+        "_chunk", "_local", "_carry", "_ck", "_cc"
+    )
+
+
 def evaluate_changes(changes: DataFrame, table: DataFrame, spec: ChangeSpec) -> DataFrame:
     """Every request with ``reason`` (NULL = not refused) and ``applied``.
 
@@ -125,10 +158,8 @@ def evaluate_changes(changes: DataFrame, table: DataFrame, spec: ChangeSpec) ->
     setter = F.when(ok & (act == "insert") & ~F.col("_orphan"), F.lit(True)).when(
         ok & (act == "delete") & ~F.col("_referenced"), F.lit(False)
     )
-    before = Window.partitionBy(key).orderBy("op_seq").rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("_setter", setter).withColumn(
-        "present_before", F.coalesce(F.last("_setter", ignorenulls=True).over(before), F.col("_present0"))
-    )
+    ev = with_last_setter(ev.withColumn("_setter", setter), key)
+    ev = ev.withColumn("present_before", F.coalesce(F.col("_before"), F.col("_present0")))
     present = F.col("present_before")
     state_reason = (
         F.when((act == "insert") & present, "duplicate_key")
