@@ -26,6 +26,12 @@ def claims_once(claims: DataFrame, *columns: str) -> DataFrame:
     return claims.select(*cols).distinct()
 
 
+# Session setting: "true" when the claims table at the given paths holds each
+# claim_id once already (for example the output of dedupe_claims), so jobs
+# can skip their own deduplication shuffle.
+CLAIMS_DEDUPLICATED_CONF = "pantry.claims.deduplicated"
+
+
 class Tables:
     """Lazy handles on the tables below one folder."""
 
@@ -33,6 +39,7 @@ class Tables:
         self.spark = spark
         self.path = path.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
+        self.claims_deduplicated = spark.conf.get(CLAIMS_DEDUPLICATED_CONF, "false").lower() == "true"
 
     def read(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -59,6 +66,8 @@ class Tables:
         return self.read("claims")
 
     def claims_once(self, *columns: str) -> DataFrame:
+        if self.claims_deduplicated:
+            return self.claims.select("claim_id", *[c for c in columns if c != "claim_id"])
         return claims_once(self.claims, *columns)
 
     @property

@@ -43,3 +43,24 @@ CASES = [
 def test_report_matches_reference_sql(spark, data_root, dataset, query, sql):
     folder = f"{data_root}/{dataset}"
     assert_same(query(spark, folder), folder, sql)
+
+
+def test_clean_claims_skip_deduplication(spark, data_root, scratch_dir):
+    """With a deduplicated claims table and the setting on, reports give the same rows."""
+    import os
+
+    from pantry.plans import profile
+    from pantry.sources.tables import CLAIMS_DEDUPLICATED_CONF
+
+    folder = f"{data_root}/odd"
+    clean = f"{scratch_dir}/clean"
+    os.makedirs(clean)
+    for name in ("providers", "receivers", "food_listings"):
+        os.symlink(f"{folder}/{name}.parquet", f"{clean}/{name}.parquet")
+    profile.dedupe_claims(spark, folder, output=f"{clean}/claims.parquet")
+    spark.conf.set(CLAIMS_DEDUPLICATED_CONF, "true")
+    try:
+        assert_same(r.top_provider_by_completed_claims(spark, clean), folder, r.TOP_PROVIDER_BY_COMPLETED_CLAIMS_SQL)
+        assert_same(r.claim_status_percentage(spark, clean), folder, r.CLAIM_STATUS_PERCENTAGE_SQL)
+    finally:
+        spark.conf.unset(CLAIMS_DEDUPLICATED_CONF)
