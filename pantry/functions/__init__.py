@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs (all JVM-side, no Python UDFs)."""
 
 from pantry.functions.parsing import (
+    combine_date_time,
     parse_int,
     parse_iso_date,
     parse_iso_timestamp,
@@ -11,6 +12,7 @@ from pantry.functions.measures import exact_avg, floor_percent, null_safe_differ
 from pantry.functions.text import normalize_text
 
 __all__ = [
+    "combine_date_time",
     "parse_int",
     "parse_iso_date",
     "parse_iso_timestamp",

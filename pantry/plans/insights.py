@@ -446,3 +446,89 @@ def completion_rate_by_meal_type(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.sum("claims").cast("bigint").alias("claims"), F.sum("completed").cast("bigint").alias("completed"))
         .withColumn("completed_share", F.col("completed") / F.col("claims"))
     )
+
+
+LISTING_CLAIM_COVERAGE_SQL = """
+with per_food as (
+    select food_id, bool_or(status = 'Completed') as done from claims where food_id is not null group by food_id
+)
+select f.provider_type, count(*) as listings, count(pf.food_id) as claimed_listings,
+    count(*) filter (where pf.done) as completed_listings,
+    count(pf.food_id) / count(*) as coverage,
+    (count(*) filter (where pf.done)) / count(*) as completed_coverage
+from food_listings f left join per_food pf on pf.food_id = f.food_id
+group by f.provider_type
+"""
+
+
+def listing_claim_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Per listing provider type: how many listings drew any claim, and a completed one.
+
+    Shows which kinds of supplier list food that nobody collects. Claims
+    collapse to one flag row per food_id (an aggregate, no deduplication
+    needed for "at least one"), then meet listings one-to-one.
+    """
+    t = Tables(spark, path)
+    per_food = (
+        t.claims.where(F.col("food_id").isNotNull())
+        .groupBy("food_id")
+        .agg(F.max((F.col("status") == COMPLETED).cast("int")).alias("done"))
+        .withColumn("claimed", F.lit(1))
+    )
+    return (
+        t.food_listings.select("food_id", "provider_type")
+        .join(per_food, on="food_id", how="left")
+        .groupBy("provider_type")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count("claimed").alias("claimed_listings"),
+            F.count_if(F.col("done") == 1).alias("completed_listings"),
+        )
+        .withColumn("coverage", F.col("claimed_listings") / F.col("listings"))
+        .withColumn("completed_coverage", F.col("completed_listings") / F.col("listings"))
+    )
+
+
+DEMAND_BY_RECEIVER_TYPE_SQL = """
+with c as (select distinct * from claims)
+select r.type as receiver_type, count(distinct r.receiver_id) as receivers, count(*) as claims,
+    count(*) filter (where c.status = 'Completed') as completed,
+    cast(sum(f.quantity) filter (where c.status = 'Completed') as bigint) as collected_quantity
+from c join receivers r on r.receiver_id = c.receiver_id
+left join food_listings f on f.food_id = c.food_id
+group by r.type
+"""
+
+
+def demand_by_receiver_type(spark: SparkSession, path: str) -> DataFrame:
+    """Per receiver type: active receivers, claims, completed claims, quantity collected.
+
+    Claims are rolled up per (receiver_id, food_id, status) before the
+    listing quantities and receiver types are attached, so the regional
+    food bank's share of claims becomes a few rows per listing.
+    """
+    t = Tables(spark, path)
+    per_pair = (
+        t.claims_once("receiver_id", "food_id", "status")
+        .where(F.col("receiver_id").isNotNull())
+        .groupBy("receiver_id", "food_id", "status")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    weighted = per_pair.join(t.food_listings.select("food_id", "quantity"), on="food_id", how="left")
+    completed = F.col("status") == COMPLETED
+    per_receiver = weighted.groupBy("receiver_id").agg(
+        F.sum("n").alias("claims"),
+        F.sum(F.when(completed, F.col("n"))).alias("completed"),
+        F.sum(F.when(completed, F.col("quantity").cast("bigint") * F.col("n"))).alias("collected"),
+    )
+    return (
+        per_receiver.join(t.receivers.select("receiver_id", F.col("type").alias("receiver_type")),
+                          on="receiver_id", how="inner")
+        .groupBy("receiver_type")
+        .agg(
+            F.count(F.lit(1)).alias("receivers"),
+            F.sum("claims").cast("bigint").alias("claims"),
+            F.coalesce(F.sum("completed"), F.lit(0)).cast("bigint").alias("completed"),
+            F.sum("collected").cast("bigint").alias("collected_quantity"),
+        )
+    )

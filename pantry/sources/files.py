@@ -7,22 +7,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def load_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def load_csv(
+    spark: SparkSession, path: str, columns: list[str] | None = None, null_value: str | None = None
+) -> DataFrame:
     """Read a header CSV as text, with column names lower-cased.
 
     Every column is read as a string (no schema inference, so a dirty value
     can never change a column's type or fail the scan); conversion and
-    quarantine are the loader's job (see ``pantry.plans.loads``). When
+    quarantine are the loader's job (see ``pantry.plans.loads``). Empty
+    fields read as NULL, as spreadsheet exports mean them; a file that
+    marks NULL explicitly passes its marker as ``null_value`` and then
+    empty fields read as ''. When
     ``columns`` is given the header must name exactly those columns,
     in any case.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
+    reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    raw = reader.csv(path)
     lowered = raw.toDF(*[c.strip().lower() for c in raw.columns])
     if columns is not None and sorted(lowered.columns) != sorted(columns):
         raise ValueError(f"{path}: header {lowered.columns} does not match {columns}")
     return lowered.select(*[F.col(c).cast(T.StringType()) for c in (columns or lowered.columns)])
 
 
+def upload_from_csv(
+    spark: SparkSession, path: str, schema: T.StructType, null_value: str | None = None
+) -> DataFrame:
+    """A CSV upload shaped like an upload table: text columns, typed line numbers.
+
+    Header names are matched case-insensitively to ``schema``; the line
+    number column (the first, ``upload_line``) is cast to its type.
+    """
+    text = load_csv(spark, path, columns=schema.fieldNames(), null_value=null_value)
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return a fresh read of it.
 

@@ -22,6 +22,8 @@ CASES = [
     (insights.shared_provider_names, insights.SHARED_PROVIDER_NAMES_SQL),
     (insights.hourly_claims_profile, insights.HOURLY_CLAIMS_PROFILE_SQL),
     (insights.completion_rate_by_meal_type, insights.COMPLETION_RATE_BY_MEAL_TYPE_SQL),
+    (insights.listing_claim_coverage, insights.LISTING_CLAIM_COVERAGE_SQL),
+    (insights.demand_by_receiver_type, insights.DEMAND_BY_RECEIVER_TYPE_SQL),
     (feeds.claim_status_share, feeds.CLAIM_STATUS_SHARE_SQL),
     (feeds.provider_quantity_bars, feeds.PROVIDER_QUANTITY_BARS_SQL),
     (feeds.provider_status_pivot, feeds.PROVIDER_STATUS_PIVOT_SQL),

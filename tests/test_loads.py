@@ -87,3 +87,22 @@ def test_upsert_matches_replay(spark, data_root, dataset, scratch_dir):
             merged[typed[1]] = typed[1:]
     got = loads.upsert_claim_upload(spark, folder, output=f"{scratch_dir}/up")
     assert sorted(tuple(r) for r in got.collect()) == sorted(merged.values())
+
+
+@pytest.mark.parametrize("table,loader", [("listing_upload", "load_listing_upload"), ("claim_upload", "load_claim_upload")])
+def test_csv_upload_round_trip(spark, data_root, scratch_dir, table, loader):
+    """A CSV export of an upload (mixed-case header) loads exactly like the stored upload."""
+    from pantry.schemas import SCHEMAS
+    from pantry.sources.files import upload_from_csv
+
+    folder = f"{data_root}/odd"
+    stored = spark.read.parquet(f"{folder}/{table}.parquet")
+    mixed = stored.toDF(*[c.title() for c in stored.columns])  # e.g. Upload_Line, Expiry_Date
+    (mixed.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("nullValue", "\\N").csv(f"{scratch_dir}/csv"))
+    upload = upload_from_csv(spark, f"{scratch_dir}/csv", SCHEMAS[table], null_value="\\N")
+    assert sorted(map(tuple, upload.collect()), key=str) == sorted(map(tuple, stored.collect()), key=str)
+    run = getattr(loads, loader)
+    from_csv = run(spark, folder, output=f"{scratch_dir}/a", upload=upload)
+    from_table = run(spark, folder, output=f"{scratch_dir}/b")
+    assert sorted(map(tuple, from_csv.collect()), key=str) == sorted(map(tuple, from_table.collect()), key=str)
