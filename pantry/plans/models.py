@@ -68,10 +68,10 @@ def completion_pipeline() -> Pipeline:
     )
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features")
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
+    # LogisticRegression standardises internally, so no separate scaling pass is needed.
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
-    return Pipeline(stages=[indexer, encoder, assembler, scaler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def labelled(features: DataFrame) -> DataFrame:
