@@ -141,6 +141,16 @@ def receiver_sessions_stream(
     return stitch_sessions(current, "receiver_id").select("receiver_id", "session_start", "session_end", "claims")
 
 
+def _snapshot(spark: SparkSession, path: str, build) -> DataFrame:
+    """Read the table at ``path``, writing ``build()`` there first if it does not exist yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:  # not written yet: this is the first start
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return write_table(build(), path)
+
+
 _CHECKED = T.StructType([*CLAIMS.fields, T.StructField("upload_line", T.LongType()),
                          T.StructField("reason", T.StringType())])
 
@@ -152,9 +162,11 @@ def stream_claim_upload(
 
     Lines are deduplicated on upload_line with streaming state (copies of a
     line may land in different batches). Each micro-batch is checked like
-    the batch loader, where "key already taken" covers stored claims plus
-    claim_id taken by early-passing lines of earlier batches, read from the
-    checked-lines log. Accepted rows go to ``<output>/claims``, rejects to
+    the batch loader, where "key already taken" covers the claims stored
+    when the stream first started (a snapshot of their ids) plus claim_id
+    taken by early-passing lines of earlier batches, read from the
+    checked-lines log. Each batch joins only its own distinct keys against
+    those two key lists. Accepted rows go to ``<output>/claims``, rejects to
     ``<output>/quarantine``, both one folder per batch id, so restarting
     after a stop at any point neither loses nor duplicates a row. Lines
     are expected to arrive in upload order (earlier lines in earlier or
@@ -162,13 +174,10 @@ def stream_claim_upload(
     """
     out = output or new_work_dir(spark, "claim-upload-stream")
     t = Tables(spark, path)
-    known_path = f"{out}/known_foods"
-    try:
-        known = spark.read.parquet(known_path)
-    except Exception as err:  # first run: materialise the referenceable listings once
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        known = write_table(known_food_ids(t).distinct(), known_path)
+    # Snapshots taken when the stream first starts, so every batch (and any
+    # replay after a restart) judges against the same stored state.
+    known = _snapshot(spark, f"{out}/known_foods", lambda: known_food_ids(t).distinct())
+    stored_ids = _snapshot(spark, f"{out}/stored_claim_ids", lambda: t.claims.select("claim_id").distinct())
     checked_log, claims_log, quarantine_log = (
         BatchLog(f"{out}/checked"), BatchLog(f"{out}/claims"), BatchLog(f"{out}/quarantine")
     )
@@ -179,7 +188,7 @@ def stream_claim_upload(
             .where((F.col("batch") < batch_id) & ~F.coalesce(F.col("reason").isin(*EARLY_REASONS), F.lit(False)))
             .select("claim_id")
         )
-        checked = check_claim_lines(batch, t, known, earlier_keys=earlier)
+        checked = check_claim_lines(batch, t, known, earlier_keys=earlier, stored_keys=stored_ids)
         checked_log.write(checked.select(*_CHECKED.fieldNames()), batch_id)
         stored = spark.read.schema(_CHECKED).parquet(checked_log.path(batch_id))
         claims_log.write(stored.where(F.col("reason").isNull()).select("upload_line", *CLAIM_COLUMNS), batch_id)
