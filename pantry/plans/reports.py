@@ -64,6 +64,20 @@ def _claim_counts_by_listing_column(t: Tables, column: str, status: str | None =
     )
 
 
+def join_keeping_plan(groups: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Inner join of an aggregate with a parent table on its (never NULL) key.
+
+    The match is null-safe, which gives the same rows because a parent key
+    is never NULL, but keeps the optimizer from pushing ``key IS NOT NULL``
+    below the aggregate. The aggregate's plan then stays identical to the
+    one its threshold subquery reads, and Spark computes it (and its claim
+    deduplication shuffle) once and reuses the exchange.
+    """
+    renamed = parent.withColumnRenamed(key, "_parent_key")
+    joined = groups.join(renamed, groups[key].eqNullSafe(renamed["_parent_key"]), "inner")
+    return joined.drop("_parent_key")
+
+
 def provider_quantity_by_name(t: Tables) -> DataFrame:
     """(provider_name, total_quantity): listed quantity per provider name."""
     per_provider = (
@@ -192,7 +206,7 @@ def top_receivers_by_claims(spark: SparkSession, path: str) -> DataFrame:
     """
     t = Tables(spark, path)
     per_receiver = claims_per_receiver(t)
-    candidates = per_receiver.join(t.receivers.select("receiver_id", "name"), on="receiver_id", how="inner")
+    candidates = join_keeping_plan(per_receiver, t.receivers.select("receiver_id", "name"), "receiver_id")
     top = top_with_ties(candidates, "n", threshold=per_receiver.select("n"))
     return top.orderBy("receiver_id").select("name", F.col("n").alias("total_claims"))
 
@@ -284,7 +298,7 @@ def top_provider_by_completed_claims(spark: SparkSession, path: str) -> DataFram
         .agg(F.sum("n").alias("n"))
     )
     per_name = (
-        per_provider.join(t.providers.select("provider_id", "name"), on="provider_id", how="inner")
+        join_keeping_plan(per_provider, t.providers.select("provider_id", "name"), "provider_id")
         .groupBy("name")
         .agg(F.sum("n").cast("bigint").alias("successful_claims"))
     )
