@@ -73,8 +73,8 @@ def check_constraints(spark: SparkSession, path: str) -> DataFrame:
         df = t.read(table)
         dup = df.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         parts.append(_violations(dup, table, "duplicate_key", pk, F.col(pk), _null_long()))
-        nulls = df.where(F.col(pk).isNull()).limit(1)
-        parts.append(_violations(nulls, table, "null_key", pk, _null_long(), _null_long()))
+        nulls = df.where(F.col(pk).isNull())
+        parts.append(_violations(nulls, table, "null_key", pk, _null_long(), _null_long()).distinct())
     for child, column, parent, key in FOREIGN_KEYS:
         child_pk = PRIMARY_KEYS[child]
         refs = t.read(child).where(F.col(column).isNotNull()).select(child_pk, column)

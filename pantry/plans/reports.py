@@ -183,7 +183,7 @@ def providers_in_city_search(spark: SparkSession, path: str, text: str = "harbor
     """
     t = Tables(spark, path)
     if text == "":
-        return t.providers.limit(0)
+        return t.providers.where(F.lit(False))
     pattern = "%" + text.replace("\\", "\\\\") + "%"
     return t.providers.where(F.like(F.lower("city"), F.lower(F.lit(pattern)))).orderBy("provider_id")
 
