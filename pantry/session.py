@@ -9,11 +9,16 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for. AQE re-plans joins from measured sizes,
 # coalesces small shuffle partitions and splits skewed join partitions
 # (hot listings, the regional food bank receiver, the wholesale provider).
+# Streaming state (claim ids seen, open windows) lives in RocksDB on local
+# disk, spread over the shuffle partitions, rather than on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
