@@ -48,9 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in catalog:
         raise SystemExit(f"unknown job {args.job!r}; see `python -m pantry list`")
 
-    from pantry.session import build_session
+    from pantry.session import build_session, size_shuffle_partitions
 
     spark = build_session(f"pantry-{args.job}")
+    size_shuffle_partitions(spark, args.data)
     fn = catalog[args.job]
     result = fn(spark, args.data, **_parse_params(args.param, fn))
     if args.out:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,3 +57,37 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/pantry-{purpose}-{uuid.uuid4().hex}"
+
+
+TARGET_SHUFFLE_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def table_bytes(spark: SparkSession, location: str) -> int:
+    """Stored size of a file or folder, from the file system's metadata (no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(location)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
+def size_shuffle_partitions(spark: SparkSession, path: str, target_bytes: int = TARGET_SHUFFLE_PARTITION_BYTES) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the size of the claims table, unless set explicitly.
+
+    The largest shuffles move a few claim columns, so one partition per
+    ``target_bytes`` of stored claims keeps every shuffle partition near
+    or below that size; AQE coalesces the partitions of smaller stages.
+    Never goes below twice the default parallelism. Returns the value in
+    effect.
+    """
+    conf = spark.sparkContext.getConf()
+    if conf.contains("spark.sql.shuffle.partitions"):
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    claims = table_bytes(spark, f"{path.rstrip('/')}/claims.parquet")
+    partitions = partitions_for_bytes(claims, spark.sparkContext.defaultParallelism, target_bytes)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions
+
+
+def partitions_for_bytes(total_bytes: int, parallelism: int, target_bytes: int = TARGET_SHUFFLE_PARTITION_BYTES) -> int:
+    """One partition per ``target_bytes``, at least twice the parallelism."""
+    return max(2 * parallelism, math.ceil(total_bytes / target_bytes))
