@@ -70,7 +70,7 @@ def completion_pipeline() -> Pipeline:
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     # LogisticRegression standardises internally, so no separate scaling pass is needed.
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, tol=1e-4)
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
