@@ -1,4 +1,4 @@
-"""Measures with the rounding rules of the original reports."""
+"""Measures with the reports' rounding rules: whole-number percentages, half-away-from-zero means."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ DECIMAL_2 = "decimal(20,2)"
 def floor_percent(part: Column, whole: Column) -> Column:
     """floor(100 * part / whole) as decimal(20,2), computed exactly.
 
-    The original percentages divide integers, so they truncate and always
-    end in .00. The remainder is subtracted first so the division is exact.
+    The percentages divide whole counts, so they truncate and always end
+    in .00. The remainder is subtracted first so the division is exact.
     """
     scaled = part.cast("decimal(38,0)") * 100
     whole_d = whole.cast("decimal(38,0)")

@@ -10,8 +10,8 @@ patterns:
   than millions: the join is one-to-one on food_id and cannot skew.
 * "All ties kept" reports filter an aggregate against an uncorrelated
   scalar subquery (see ``top_with_ties``), never ``limit 1``.
-* Ordering follows the original reports (NULLs last ascending, first
-  descending) even though consumers should not rely on row order.
+* Rows come ordered as the reports are read (NULLs last ascending, first
+  descending), although consumers should not rely on row order.
 
 Each report has a reference SQL constant beside it (DuckDB dialect, over
 views named like the tables) that states the same result independently.
@@ -175,8 +175,8 @@ from providers where lower(city) like '%harbor%'
 def providers_in_city_search(spark: SparkSession, path: str, text: str = "harbor") -> DataFrame:
     """Providers whose city contains ``text``, ignoring case.
 
-    ``%`` and ``_`` typed by the user stay wildcards, as in the original
-    search box; the text is passed as a value (never spliced into SQL), so
+    ``%`` and ``_`` typed by the user stay wildcards, as a search box
+    expects; the text is passed as a value (never spliced into SQL), so
     quotes are ordinary characters and a backslash matches itself. Empty
     text returns no rows. The predicate cannot be pushed into Parquet, but
     the scan reads only the six provider columns it returns.
@@ -470,7 +470,7 @@ def unclaimed_quantity_per_food(spark: SparkSession, path: str) -> DataFrame:
     """Quantity per food name over listings lacking a claim status.
 
     A listing with no claim counts once; a listing with claims counts once
-    per claim whose status is NULL (the original left join keeps those).
+    per claim whose status is NULL (a left join keeps those pairs).
     Claims are reduced to one weight per food_id first, so the listing
     join is one-to-one.
     """

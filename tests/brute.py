@@ -1,7 +1,7 @@
 """Independent row-at-a-time reference implementations for tests.
 
 They read the Parquet files with pyarrow and replay the rules line by line
-in plain Python, the way the original single-node loader worked.
+in plain Python, one request or upload line at a time.
 """
 
 from __future__ import annotations
