@@ -113,47 +113,86 @@ HISTORY_WEEKS = 8
 HORIZON_DAYS = 28
 
 
-def daily_claims_forecast(
-    spark: SparkSession, path: str, horizon_days: int = HORIZON_DAYS, history_weeks: int = HISTORY_WEEKS
-) -> DataFrame:
-    """Forecast daily claims per receiver city for the days after the last claim day.
+def city_daily_claims(t: Tables) -> DataFrame:
+    """(city, day, n): distinct claims per receiver city and day.
 
-    Seasonal mean by weekday: the forecast for a future date is the mean
-    daily count on the same weekday over the last ``history_weeks`` weeks
-    of history (days without claims count as 0). Claims are counted per
-    (receiver_id, day) first, so the hot receiver is one row per day when
-    cities are attached. Future dates come from ``explode(sequence)`` per
-    city, not a cross join.
+    Claims are counted per (receiver_id, day) first, so the hot receiver is
+    one row per day when cities are attached.
     """
-    t = Tables(spark, path)
     per_receiver_day = (
         t.claims_once("receiver_id", "timestamp")
         .where(F.col("receiver_id").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("receiver_id", F.to_date("timestamp").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    daily = (
+    return (
         per_receiver_day.join(t.receivers.select("receiver_id", "city"), on="receiver_id", how="inner")
         .where(F.col("city").isNotNull())
         .groupBy("city", "day")
         .agg(F.sum("n").alias("n"))
     )
-    last_day = daily.select(F.max("day")).scalar()
-    first_day = F.date_sub(last_day, 7 * history_weeks - 1)
-    recent = daily.where((F.col("day") >= first_day) & (F.col("day") <= last_day))
+
+
+def _forecast_after(daily: DataFrame, cutoff, horizon_days: int, history_weeks: int) -> DataFrame:
+    """(city, forecast_date, forecast): weekday means of the weeks up to ``cutoff``, for the days after it."""
+    first_day = F.date_sub(cutoff, 7 * history_weeks - 1)
+    recent = daily.where((F.col("day") >= first_day) & (F.col("day") <= cutoff))
     by_weekday = recent.groupBy("city", F.dayofweek("day").alias("weekday")).agg(
         (F.sum("n") / F.lit(history_weeks)).alias("forecast")
     )
-    cities = daily.select("city").distinct()
+    cities = daily.where(F.col("day") <= cutoff).select("city").distinct()
     future = cities.select(
         "city",
-        F.explode(F.sequence(F.date_add(last_day, 1), F.date_add(last_day, horizon_days))).alias("forecast_date"),
+        F.explode(F.sequence(F.date_add(cutoff, 1), F.date_add(cutoff, horizon_days))).alias("forecast_date"),
     ).withColumn("weekday", F.dayofweek("forecast_date"))
     return future.join(by_weekday, on=["city", "weekday"], how="left").select(
         "city", "forecast_date", F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast")
     )
 
 
+def daily_claims_forecast(
+    spark: SparkSession, path: str, horizon_days: int = HORIZON_DAYS, history_weeks: int = HISTORY_WEEKS
+) -> DataFrame:
+    """Forecast daily claims per receiver city for the days after the last claim day.
+
+    Seasonal mean by weekday: the forecast for a future date is the mean
+    daily count on the same weekday over the last ``history_weeks`` weeks
+    of history (days without claims count as 0). Future dates come from
+    ``explode(sequence)`` per city, not a cross join.
+    """
+    daily = city_daily_claims(Tables(spark, path))
+    last_day = daily.select(F.max("day")).scalar()
+    return _forecast_after(daily, last_day, horizon_days, history_weeks)
+
+
+def forecast_backtest(
+    spark: SparkSession, path: str, holdout_days: int = HORIZON_DAYS, history_weeks: int = HISTORY_WEEKS
+) -> DataFrame:
+    """Held-out error of the forecast: hide the last ``holdout_days``, forecast them, compare.
+
+    Returns one row per method: the weekday mean ('weekday_mean') and a
+    naive baseline that repeats the same weekday of the last observed
+    week ('last_week'), each with the mean absolute error over every
+    (city, day) of the hold-out (days without claims count as 0).
+    """
+    daily = city_daily_claims(Tables(spark, path))
+    cutoff = F.date_sub(daily.select(F.max("day")).scalar(), holdout_days)
+    seasonal = _forecast_after(daily, cutoff, holdout_days, history_weeks)
+    naive = _forecast_after(daily, cutoff, holdout_days, 1)
+    actual = daily.select("city", F.col("day").alias("forecast_date"), F.col("n").alias("actual"))
+
+    def error(forecast: DataFrame, method: str) -> DataFrame:
+        scored = forecast.join(actual, on=["city", "forecast_date"], how="left").withColumn(
+            "actual", F.coalesce(F.col("actual"), F.lit(0))
+        )
+        return scored.agg(
+            F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
+            F.count(F.lit(1)).alias("points"),
+        ).select(F.lit(method).alias("method"), "mae", "points")
+
+    return error(seasonal, "weekday_mean").unionByName(error(naive, "last_week"))
+
+
 # ---------------------------------------------------------------- receiver segments
 
 SEGMENTS = 4

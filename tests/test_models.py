@@ -91,3 +91,24 @@ def test_named_report_runs_the_titled_report(spark, data_root):
     assert normalized(got.collect()) == normalized(reports.claims_per_food_name(spark, folder).collect())
     with pytest.raises(KeyError):
         named.run_named_report(spark, folder, "No such report")
+
+
+def test_backtest_scores_a_weekly_pattern_exactly(spark, scratch_dir):
+    """Made-up claims that repeat the same weekly pattern: the weekday mean has zero held-out error."""
+    receivers = [(1, "R1", "NGO", "Vale", "c"), (2, "R2", "NGO", "Lund", "c")]
+    claims, cid = [], 0
+    start = dt.date(2025, 1, 6)  # a Monday
+    for day in range(7 * 12):
+        d = start + dt.timedelta(days=day)
+        for rid, per_weekday in ((1, [3, 1, 0, 2, 5, 0, 1]), (2, [0, 0, 4, 0, 0, 1, 0])):
+            for _ in range(per_weekday[d.weekday()]):
+                cid += 1
+                claims.append((cid, 1, rid, "Completed", dt.datetime(d.year, d.month, d.day, 12)))
+    spark.createDataFrame(receivers, RECEIVERS).write.parquet(f"{scratch_dir}/receivers.parquet")
+    spark.createDataFrame(claims, CLAIMS).write.parquet(f"{scratch_dir}/claims.parquet")
+    got = {r.method: (r.mae, r.points) for r in models.forecast_backtest(spark, scratch_dir).collect()}
+    assert got["weekday_mean"] == (0.0, 2 * 28)
+    assert got["last_week"] == (0.0, 2 * 28)
+    fc = models.daily_claims_forecast(spark, scratch_dir).collect()
+    vale_monday = [r.forecast for r in fc if r.city == "Vale" and r.forecast_date.weekday() == 0]
+    assert vale_monday and all(v == 3.0 for v in vale_monday)
