@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.functions.measures import null_safe_differs
+from pantry.functions.measures import exact_avg, null_safe_differs
 from pantry.operators.topk import dense_rank_desc
 from pantry.plans.reports import claims_by_day, claims_per_food, claims_per_food_status
 from pantry.schemas import CANCELLED, COMPLETED, PENDING
@@ -532,3 +532,103 @@ def demand_by_receiver_type(spark: SparkSession, path: str) -> DataFrame:
             F.sum("collected").cast("bigint").alias("collected_quantity"),
         )
     )
+
+
+CLAIM_LEAD_TIME_BY_FOOD_TYPE_SQL = """
+with c as (select distinct * from claims where "timestamp" is not null),
+d as (
+    select f.food_type, date_diff('day', cast(c."timestamp" as date), f.expiry_date) as lead
+    from c join food_listings f on f.food_id = c.food_id
+    where f.expiry_date is not null
+)
+select food_type, count(*) as claims,
+    cast(cast(sign(sum(lead)) * ((abs(sum(lead)) * 200 + count(*)) // (2 * count(*))) as decimal(20,0)) * 0.01
+        as decimal(20,2)) as avg_lead_days,
+    count(*) filter (where lead <= 0) as on_or_after_expiry,
+    (count(*) filter (where lead <= 0)) / count(*) as late_share
+from d group by food_type
+"""
+
+
+def claim_lead_time_by_food_type(spark: SparkSession, path: str) -> DataFrame:
+    """How long before expiry food gets claimed, per food type of the listing.
+
+    For claims with a timestamp on listings with an expiry date: the
+    number of such claims, the exact mean of (expiry date - claim date) in
+    days rounded half away from zero, and how many (and which share) were
+    made on or after the expiry day. Claims are first reduced to counts
+    per (food_id, claim date), so a hot listing meets the listings table
+    as one row per day.
+    """
+    t = Tables(spark, path)
+    per_food_day = (
+        t.claims_once("food_id", "timestamp")
+        .where(F.col("food_id").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("food_id", F.to_date("timestamp").alias("claim_date"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    leads = (
+        per_food_day.join(
+            t.food_listings.where(F.col("expiry_date").isNotNull()).select("food_id", "food_type", "expiry_date"),
+            on="food_id",
+            how="inner",
+        )
+        .withColumn("lead", F.datediff("expiry_date", "claim_date"))
+    )
+    late = F.col("lead") <= 0
+    return (
+        leads.groupBy("food_type")
+        .agg(
+            F.sum("n").cast("bigint").alias("claims"),
+            F.sum(F.col("lead").cast("bigint") * F.col("n")).alias("_lead_total"),
+            F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("on_or_after_expiry"),
+        )
+        .select(
+            "food_type",
+            "claims",
+            exact_avg(F.col("_lead_total"), F.col("claims")).alias("avg_lead_days"),
+            "on_or_after_expiry",
+            (F.col("on_or_after_expiry") / F.col("claims")).alias("late_share"),
+        )
+    )
+
+
+LOCAL_CLAIM_SHARE_BY_CITY_SQL = """
+with c as (select distinct * from claims)
+select f.location as city, count(*) as claims,
+    count(*) filter (where r.city = f.location) as local_claims,
+    (count(*) filter (where r.city = f.location)) / count(*) as local_share
+from c join food_listings f on f.food_id = c.food_id
+join receivers r on r.receiver_id = c.receiver_id
+where f.location is not null
+group by f.location
+"""
+
+
+def local_claim_share_by_city(spark: SparkSession, path: str) -> DataFrame:
+    """Per listing city: claims by known receivers and the share made by receivers of the same city.
+
+    Claims are reduced to counts per (food_id, receiver_id) first; the
+    listing location and receiver city are then attached one-to-one.
+    """
+    t = Tables(spark, path)
+    pairs = (
+        t.claims_once("food_id", "receiver_id")
+        .where(F.col("food_id").isNotNull() & F.col("receiver_id").isNotNull())
+        .groupBy("food_id", "receiver_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    joined = (
+        pairs.join(t.food_listings.where(F.col("location").isNotNull()).select("food_id", "location"),
+                   on="food_id", how="inner")
+        .join(t.receivers.select("receiver_id", F.col("city").alias("receiver_city")), on="receiver_id", how="inner")
+    )
+    local = F.col("receiver_city") == F.col("location")
+    return (
+        joined.groupBy(F.col("location").alias("city"))
+        .agg(
+            F.sum("n").cast("bigint").alias("claims"),
+            F.coalesce(F.sum(F.when(local, F.col("n"))), F.lit(0)).cast("bigint").alias("local_claims"),
+        )
+        .withColumn("local_share", F.col("local_claims") / F.col("claims"))
+    )
