@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantry.functions.parsing import parse_int
+from pantry.operators.lookups import flag_known
 
 ACTIONS = ("insert", "update", "delete")
 CHUNK_SIZE = 100_000  # op_seq values per chunk in the presence scan
@@ -58,13 +59,6 @@ class ChangeSpec:
     referenced_keys: DataFrame | None = None
 
 
-def _lookup(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: does the non-NULL ``df[column]`` occur among ``keys``?"""
-    wanted = df.select(column).where(F.col(column).isNotNull()).distinct()
-    found = keys.toDF(column).join(wanted, on=column, how="left_semi").distinct().withColumn(flag, F.lit(True))
-    return df.join(found, on=column, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def uses(column: str) -> Column:
     """Does the request supply ``column``? Inserts use all, updates their set_columns."""
     return (
@@ -141,13 +135,13 @@ def evaluate_changes(changes: DataFrame, table: DataFrame, spec: ChangeSpec) ->
     """
     key = spec.key
     ev = typed_changes(changes, spec)
-    ev = _lookup(ev, key, table.select(key), "_present0")
+    ev = flag_known(ev, key, table.select(key), "_present0")
     orphan = F.lit(False)
     for i, (column, keys) in enumerate(spec.references.items()):
-        ev = _lookup(ev, column, keys, f"_known{i}")
+        ev = flag_known(ev, column, keys, f"_known{i}")
         orphan = orphan | (uses(column) & F.col(column).isNotNull() & ~F.col(f"_known{i}"))
     if spec.referenced_keys is not None:
-        ev = _lookup(ev, key, spec.referenced_keys, "_referenced")
+        ev = flag_known(ev, key, spec.referenced_keys, "_referenced")
     else:
         ev = ev.withColumn("_referenced", F.lit(False))
     ev = ev.withColumn("_orphan", orphan)
