@@ -10,7 +10,8 @@
 * Heavy hitters use the frequent-items algorithm of Karp, Schenker and
   Papadimitriou (``DataFrame.stat.freqItems``): one pass with at most
   1 / support counters per partition, no false negatives above the
-  support. The at most 1 / support candidates are then counted exactly.
+  support. The at most 1 / support candidates are then counted exactly;
+  no step shuffles all claims.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.session import checkpoint_root
 from pantry.sources.tables import Tables
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.001  # a heavy listing has at least 0.1 % of all claims
-CANDIDATE_SUPPORT = 0.0009  # candidates: more than 0.09 % (no heavy listing can be missed)
+DISTINCT_RSD = 0.005  # relative standard error of the distinct-claims estimate
+DISTINCT_MARGIN = 0.05  # ten standard errors: N >= estimate / (1 + margin)
+CANDIDATE_MARGIN = 0.9  # frequent-items support sits 10 % below the smallest heavy share
 
 APPROX_DISTINCT_RECEIVERS_PER_LOCATION_SQL = """
 select f.location, count(distinct c.receiver_id) as receivers
@@ -92,23 +94,39 @@ select food_id, est_claims from g where est_claims >= 0.001 * (select count(*) f
 
 
 def heavy_hitter_foods(spark: SparkSession, path: str) -> DataFrame:
-    """Listings with at least 0.1 % of all claims, found with bounded memory.
-
-    Claims are deduplicated once and checkpointed (the frequent-items pass
-    and the recount both read them). The frequent-items pass yields at
-    most 1 / CANDIDATE_SUPPORT candidates, a proven bound, so they are
-    broadcast into the exact recount.
+    """Listings with at least 0.1 % of all claims, found with bounded memory, no full shuffle.
+
+    1. One scan counts claim rows with a food_id and estimates the number
+       N of distinct claims among them (HLL, relative error 0.5 %).
+    2. The frequent-items pass runs over the raw rows. Copies of a claim
+       only raise a listing's raw count, so any listing with 0.1 % of the
+       distinct claims has a raw share of at least 0.1 % x N / rows; the
+       support is set a margin below that. It yields at most 1 / support
+       candidates, a proven bound, so they are broadcast.
+    3. Only the candidates' rows are deduplicated and counted exactly.
+
+    est_claims is exact. The cut is 0.1 % of a lower bound on N (N
+    divided by one plus the estimate's error margin), so every listing at
+    or above 0.1 % of N is returned, and a listing only slightly below it
+    (never under 0.09 %) may be returned too.
     """
-    checkpoint_root(spark)
     t = Tables(spark, path)
-    claims = t.claims_once("food_id").where(F.col("food_id").isNotNull()).checkpoint(eager=True)
-    candidates = claims.stat.freqItems(["food_id"], support=CANDIDATE_SUPPORT).select(
+    with_food = t.claims.where(F.col("food_id").isNotNull()).select("claim_id", "food_id")
+    stats = with_food.agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("claim_id", DISTINCT_RSD).alias("distinct")
+    ).first()
+    schema = "food_id bigint, est_claims bigint"
+    if not stats["rows"]:
+        return spark.createDataFrame([], schema)
+    n_low = stats["distinct"] / (1 + DISTINCT_MARGIN)
+    support = CANDIDATE_MARGIN * HEAVY_SHARE * n_low / stats["rows"]
+    candidates = with_food.stat.freqItems(["food_id"], support=support).select(
         F.explode("food_id_freqItems").alias("food_id")
     )
     counts = (
-        claims.join(F.broadcast(candidates), on="food_id", how="left_semi")
+        with_food.join(F.broadcast(candidates), on="food_id", how="left_semi")
+        .distinct()
         .groupBy("food_id")
         .agg(F.count(F.lit(1)).alias("est_claims"))
     )
-    total = claims.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("est_claims") >= total * HEAVY_SHARE)
+    return counts.where(F.col("est_claims") >= F.lit(HEAVY_SHARE * n_low))

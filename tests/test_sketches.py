@@ -8,7 +8,7 @@ import pytest
 
 from pantry.plans import sketches
 from tests import brute
-from tests.oracle import assert_same, duckdb_rows
+from tests.oracle import duckdb_rows
 
 DATASETS = ["sf0.01", "odd"]
 
@@ -56,6 +56,33 @@ def test_quantiles_within_rank_error(spark, data_root, dataset):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_heavy_hitters_are_exact(spark, data_root, dataset):
+def test_heavy_hitters_within_bounds(spark, data_root, dataset):
     folder = f"{data_root}/{dataset}"
-    assert_same(sketches.heavy_hitter_foods(spark, folder), folder, sketches.HEAVY_HITTER_FOODS_SQL)
+    _, exact_rows = duckdb_rows(
+        folder,
+        "with c as (select distinct * from claims where food_id is not null) "
+        "select food_id, count(*) from c group by food_id",
+    )
+    exact = dict(exact_rows)
+    n = sum(exact.values())
+    got = {r.food_id: r.est_claims for r in sketches.heavy_hitter_foods(spark, folder).collect()}
+    must = {f for f, c in exact.items() if c >= 0.001 * n}
+    assert must and must <= set(got)
+    assert all(exact[f] >= 0.0009 * n for f in got)
+    assert all(abs(got[f] - exact[f]) <= 0.0001 * n for f in got)
+
+
+def test_heavy_hitters_with_a_hot_listing(spark, scratch_dir):
+    """Made-up claims: listing 1 holds a third of them, many repeat, the rest spread thin."""
+    import datetime as dt
+
+    from pantry.schemas import CLAIMS
+
+    rows = []
+    for i in range(1, 30001):
+        food = 1 if i % 3 == 0 else 1000 + i % 5000
+        rows.append((i, food, 7, "Completed", dt.datetime(2025, 1, 1)))
+    rows += rows[:9000]  # repeated copies, mostly of listing 1's neighbours
+    spark.createDataFrame(rows, CLAIMS).write.parquet(f"{scratch_dir}/claims.parquet")
+    got = {r.food_id: r.est_claims for r in sketches.heavy_hitter_foods(spark, scratch_dir).collect()}
+    assert got == {1: 10000}
