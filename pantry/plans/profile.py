@@ -99,6 +99,12 @@ def preview_rows(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def preview_table(spark: SparkSession, path: str, table: str, rows: int = 5) -> DataFrame:
+    """The first ``rows`` rows of a stored table in primary-key order, all columns (a top-k)."""
+    df = Tables(spark, path).read(table)
+    return df.orderBy(F.col(PRIMARY_KEYS[table]).asc_nulls_last()).limit(rows)
+
+
 DEDUPE_CLAIMS_SQL = """
 select claim_id, any_value(food_id) as food_id, any_value(receiver_id) as receiver_id,
     any_value(status) as status, any_value("timestamp") as "timestamp", count(*) as copies

@@ -69,3 +69,12 @@ def test_positions_are_gap_free(spark, data_root):
     df = feeds.scan_claims_sorted(spark, f"{data_root}/sf0.01")
     stats = df.selectExpr("min(position)", "max(position)", "count(*)", "count(distinct position)").first()
     assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
+
+
+def test_preview_table_shows_first_rows_in_key_order(spark, data_root):
+    rows = profile.preview_table(spark, f"{data_root}/odd", "food_listings").collect()
+    keys = [r.food_id for r in rows]
+    assert len(rows) == 5 and keys == sorted(keys)
+    assert list(rows[0].asDict()) == [
+        "food_id", "food_name", "quantity", "expiry_date", "provider_id", "provider_type", "location",
+        "food_type", "meal_type"]
