@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pantry.operators.sessions import GAP_MINUTES, stitch_sessions
+from pantry.operators.lookups import flag_known
 from pantry.plans.loads import CLAIM_COLUMNS, EARLY_REASONS, check_claim_lines, known_food_ids
 from pantry.schemas import CLAIM_UPLOAD, CLAIMS
 from pantry.session import new_work_dir
@@ -151,26 +152,66 @@ def _snapshot(spark: SparkSession, path: str, build) -> DataFrame:
         return write_table(build(), path)
 
 
-_CHECKED = T.StructType([*CLAIMS.fields, T.StructField("upload_line", T.LongType()),
+# One checked upload line: typed claim columns, the result of the per-line
+# checks (an early reason or orphan_reference, NULL when both pass) and
+# whether the claim_id was stored before the stream began.
+_CHECKED = T.StructType([
+    T.StructField("upload_line", T.LongType()), *CLAIMS.fields,
+    T.StructField("check", T.StringType()), T.StructField("stored", T.BooleanType()),
+])
+# The decision for one upload line: its claim columns and its reason (NULL = accepted).
+_DECIDED = T.StructType([T.StructField("upload_line", T.LongType()), *CLAIMS.fields,
                          T.StructField("reason", T.StringType())])
 
 
+def _early_ok(check: F.Column) -> F.Column:
+    return ~F.coalesce(check.isin(*EARLY_REASONS), F.lit(False))
+
+
+def decide_claim_lines(lines: DataFrame) -> DataFrame:
+    """Reasons for early-passing lines from their claim_id group.
+
+    The smallest upload_line of a claim_id wins; it is refused as
+    duplicate_key when the claim was stored before, as orphan_reference
+    when a reference is unknown, else accepted. Every other line of the
+    group is a duplicate_key. ``min`` per claim_id is an aggregate joined
+    back, so a claim_id repeated on many lines spreads over tasks.
+    """
+    firsts = lines.groupBy("claim_id").agg(F.min("upload_line").alias("_first"))
+    reason = (
+        F.when(F.col("stored") | (F.col("upload_line") > F.col("_first")), F.lit("duplicate_key"))
+        .when(F.col("check") == "orphan_reference", F.lit("orphan_reference"))
+    )
+    return lines.join(firsts, on="claim_id", how="inner").select(
+        "upload_line", *CLAIM_COLUMNS, reason.alias("reason")
+    )
+
+
 def stream_claim_upload(
     spark: SparkSession, path: str, output: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Ingest claim_upload as a stream into a claims table and a quarantine table.
 
-    Lines are deduplicated on upload_line with streaming state (copies of a
-    line may land in different batches). Each micro-batch is checked like
-    the batch loader, where "key already taken" covers the claims stored
-    when the stream first started (a snapshot of their ids) plus claim_id
-    taken by early-passing lines of earlier batches, read from the
-    checked-lines log. Each batch joins only its own distinct keys against
-    those two key lists. Accepted rows go to ``<output>/claims``, rejects to
-    ``<output>/quarantine``, both one folder per batch id, so restarting
-    after a stop at any point neither loses nor duplicates a row. Lines
-    are expected to arrive in upload order (earlier lines in earlier or
-    the same batches), as an upload appended in file order does.
+    Lines are deduplicated on upload_line with streaming state (copies of
+    a line may land in different batches). Each micro-batch
+
+    1. runs the per-line checks (integer and timestamp text, known
+       references, claim_id stored when the stream first started: both
+       lists are snapshots taken at the first start, so replays judge
+       alike) and writes them to the checked-lines log;
+    2. re-decides every claim_id the batch touches over all its
+       early-passing lines seen so far (this batch and earlier ones, read
+       from the log with a semi join on the touched ids): the smallest
+       upload_line wins, whatever order lines arrive in;
+    3. writes the decisions of those lines (and the early rejects of the
+       batch) to the decisions log.
+
+    Both logs keep one folder per batch id, overwritten when a batch is
+    replayed, so a stop at any point loses and duplicates nothing. The
+    claims table is the latest decision per upload_line that accepts it,
+    the quarantine the latest that refuses it (merge on read); a line that
+    arrives late with a smaller upload_line thus takes its claim_id over
+    from a line accepted before it.
     """
     out = output or new_work_dir(spark, "claim-upload-stream")
     t = Tables(spark, path)
@@ -178,25 +219,33 @@ def stream_claim_upload(
     # replay after a restart) judges against the same stored state.
     known = _snapshot(spark, f"{out}/known_foods", lambda: known_food_ids(t).distinct())
     stored_ids = _snapshot(spark, f"{out}/stored_claim_ids", lambda: t.claims.select("claim_id").distinct())
-    checked_log, claims_log, quarantine_log = (
-        BatchLog(f"{out}/checked"), BatchLog(f"{out}/claims"), BatchLog(f"{out}/quarantine")
-    )
+    checked_log, decisions_log = BatchLog(f"{out}/checked"), BatchLog(f"{out}/decisions")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = (
+        checked = check_claim_lines(batch, t, known, refuse_stored_keys=False)
+        checked = flag_known(checked, "claim_id", stored_ids, "stored").withColumnRenamed("reason", "check")
+        checked_log.write(checked.select(*_CHECKED.fieldNames()), batch_id)
+        current = spark.read.schema(_CHECKED).parquet(checked_log.path(batch_id))
+        touched = current.where(_early_ok(F.col("check"))).select("claim_id").distinct()
+        history = (
             checked_log.read(spark, _CHECKED)
-            .where((F.col("batch") < batch_id) & ~F.coalesce(F.col("reason").isin(*EARLY_REASONS), F.lit(False)))
-            .select("claim_id")
+            .where((F.col("batch") <= batch_id) & _early_ok(F.col("check")))
+            .join(touched, on="claim_id", how="left_semi")
         )
-        checked = check_claim_lines(batch, t, known, earlier_keys=earlier, stored_keys=stored_ids)
-        checked_log.write(checked.select(*_CHECKED.fieldNames()), batch_id)
-        stored = spark.read.schema(_CHECKED).parquet(checked_log.path(batch_id))
-        claims_log.write(stored.where(F.col("reason").isNull()).select("upload_line", *CLAIM_COLUMNS), batch_id)
-        quarantine_log.write(stored.where(F.col("reason").isNotNull()).select("upload_line", "reason"), batch_id)
+        early_rejects = current.where(~_early_ok(F.col("check"))).select(
+            "upload_line", *CLAIM_COLUMNS, F.col("check").alias("reason")
+        )
+        decisions_log.write(decide_claim_lines(history).unionByName(early_rejects), batch_id)
 
     lines = table_stream(spark, path, "claim_upload", CLAIM_UPLOAD, max_files_per_trigger).dropDuplicates(
         ["upload_line"]
     )
     run_to_completion(lines, f"{out}/checkpoint", process, output_mode="append", name="claim_upload_ingest")
-    schema = T.StructType([T.StructField("upload_line", T.LongType()), *CLAIMS.fields])
-    return claims_log.read(spark, schema).drop("batch")
+    latest = decisions_log.latest(spark, _DECIDED, ["upload_line"])
+    return latest.where(F.col("reason").isNull()).drop("reason")
+
+
+def stream_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Refused lines of a claim upload stream written below ``output``, with their reasons."""
+    latest = BatchLog(f"{output}/decisions").latest(spark, _DECIDED, ["upload_line"])
+    return latest.where(F.col("reason").isNotNull()).select("upload_line", "reason")

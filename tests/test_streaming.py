@@ -157,11 +157,29 @@ def test_claim_upload_stream_equals_batch_load(spark, data_root, scratch_dir):
     got = streams.stream_claim_upload(spark, src, output=out, max_files_per_trigger=1)
     want = loads.check_claim_upload(Tables(spark, folder)).where("reason is null").drop("reason")
     assert _rows(got) == _rows(want)
-    quarantined = spark.read.parquet(f"{out}/quarantine").select("upload_line", "reason")
+    quarantined = streams.stream_quarantine(spark, out)
     want_q = loads.check_claim_upload(Tables(spark, folder)).where("reason is not null").select("upload_line", "reason")
     assert _rows(quarantined) == _rows(want_q)
 
 
+def test_claim_upload_stream_any_arrival_order(spark, data_root, scratch_dir):
+    """Lines arrive shuffled across batches: the smallest upload_line still wins its claim_id."""
+    folder = f"{data_root}/odd"
+    src, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
+    os.makedirs(src)
+    for name in ("claims", "food_listings", "listing_upload", "receivers", "providers"):
+        os.symlink(f"{folder}/{name}.parquet", f"{src}/{name}.parquet")
+    upload = pq.read_table(f"{folder}/claim_upload.parquet")
+    order = pa.array(sorted(range(upload.num_rows), key=lambda i: (i * 7919) % upload.num_rows))
+    for i, chunk in enumerate(_split(upload.take(order), 6)):
+        _write_part(src, "claim_upload", i, chunk)
+    got = streams.stream_claim_upload(spark, src, output=out, max_files_per_trigger=2)
+    want = loads.check_claim_upload(Tables(spark, folder)).where("reason is null").drop("reason")
+    assert _rows(got) == _rows(want)
+    want_q = loads.check_claim_upload(Tables(spark, folder)).where("reason is not null").select("upload_line", "reason")
+    assert _rows(streams.stream_quarantine(spark, out)) == _rows(want_q)
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [
