@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantry.functions.measures import exact_avg, null_safe_differs
+from pantry.functions.text import normalize_text
 from pantry.operators.topk import dense_rank_desc
 from pantry.plans.reports import claims_by_day, claims_per_food, claims_per_food_status
 from pantry.schemas import CANCELLED, COMPLETED, PENDING
@@ -632,3 +633,39 @@ def local_claim_share_by_city(spark: SparkSession, path: str) -> DataFrame:
         )
         .withColumn("local_share", F.col("local_claims") / F.col("claims"))
     )
+
+
+FOOD_NAME_VARIANTS_SQL = """
+with n as (
+    select food_name, lower(trim(regexp_replace(food_name, '\\s+', ' ', 'g'))) as normalized_name
+    from food_listings where food_name is not null
+),
+v as (select normalized_name, food_name, count(*) as listings from n group by normalized_name, food_name),
+g as (select normalized_name, count(*) as spellings from v group by normalized_name having count(*) >= 2)
+select v.normalized_name, v.food_name, v.listings, g.spellings
+from v join g on g.normalized_name = v.normalized_name
+"""
+
+
+def food_name_variants(spark: SparkSession, path: str) -> DataFrame:
+    """Food names that differ only by case or spacing, one row per stored spelling.
+
+    Exact-text reports count 'Veg Soup', 'veg soup' and ' Veg  Soup' as
+    different foods; this lists every spelling of a name that has more
+    than one, with its listing count and the number of spellings, so the
+    data can be cleaned at the source. Two aggregates and a join; no
+    per-name lists are built.
+    """
+    t = Tables(spark, path)
+    spelled = t.food_listings.where(F.col("food_name").isNotNull()).select(
+        "food_name", normalize_text(F.col("food_name")).alias("normalized_name")
+    )
+    per_spelling = spelled.groupBy("normalized_name", "food_name").agg(F.count(F.lit(1)).alias("listings"))
+    multi = (
+        per_spelling.groupBy("normalized_name")
+        .agg(F.count(F.lit(1)).alias("spellings"))
+        .where(F.col("spellings") >= 2)
+    )
+    return per_spelling.join(multi, on="normalized_name", how="inner").select(
+        "normalized_name", "food_name", "listings", "spellings"
+    )

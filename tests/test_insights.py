@@ -26,6 +26,7 @@ CASES = [
     (insights.demand_by_receiver_type, insights.DEMAND_BY_RECEIVER_TYPE_SQL),
     (insights.claim_lead_time_by_food_type, insights.CLAIM_LEAD_TIME_BY_FOOD_TYPE_SQL),
     (insights.local_claim_share_by_city, insights.LOCAL_CLAIM_SHARE_BY_CITY_SQL),
+    (insights.food_name_variants, insights.FOOD_NAME_VARIANTS_SQL),
     (feeds.claim_status_share, feeds.CLAIM_STATUS_SHARE_SQL),
     (feeds.provider_quantity_bars, feeds.PROVIDER_QUANTITY_BARS_SQL),
     (feeds.provider_status_pivot, feeds.PROVIDER_STATUS_PIVOT_SQL),
