@@ -158,22 +158,48 @@ def utc_instant(local: F.Column) -> F.Column:
 
 
 def receiver_sessions_stream(
-    spark: SparkSession, path: str, output: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
+    allowed_lateness: str | None = None,
 ) -> DataFrame:
     """Claiming sessions per receiver (gaps over thirty minutes split sessions).
 
     The stream maintains per (receiver, 30-minute bucket) summaries with a
     streaming aggregation; sessions are stitched from the current
     summaries, so a late claim that bridges two sessions merges them.
+    ``allowed_lateness`` bounds the state as in ``hourly_window_counts_stream``
+    (claims later than the bound are then left out).
     """
     out = output or new_work_dir(spark, "receiver-sessions-stream")
-    bucket = F.window("timestamp", f"{GAP_MINUTES} minutes")
+    claims = table_stream(spark, path, "claims", CLAIMS, max_files_per_trigger).where(
+        F.col("receiver_id").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    ts = F.col("timestamp")
+    if allowed_lateness is None:
+        claims = claims.dropDuplicates(["claim_id"])
+        keys = [F.col("receiver_id"), F.window(ts, f"{GAP_MINUTES} minutes").start.alias("bucket_start")]
+    else:
+        claims = (
+            claims.withColumn("_event", utc_instant(ts))
+            .withWatermark("_event", allowed_lateness)
+            .dropDuplicatesWithinWatermark(["claim_id"])
+        )
+        start = F.make_timestamp_ntz(
+            F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+            F.floor(F.minute(ts) / GAP_MINUTES) * GAP_MINUTES, F.lit(0),
+        )
+        keys = [
+            F.col("receiver_id"),
+            F.window("_event", f"{GAP_MINUTES} minutes").alias("_event_window"),
+            start.alias("bucket_start"),
+        ]
     buckets = (
-        claims_stream(spark, path, max_files_per_trigger)
-        .where(F.col("receiver_id").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("receiver_id", bucket.start.alias("bucket_start"))
+        claims.groupBy(*keys)
         .agg(F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"),
              F.count(F.lit(1)).alias("n"))
+        .select("receiver_id", "bucket_start", "first_at", "last_at", "n")
     )
     current = _run_update_aggregate(spark, buckets, ["receiver_id", "bucket_start"], out, "receiver_sessions")
     return stitch_sessions(current, "receiver_id").select("receiver_id", "session_start", "session_end", "claims")

@@ -220,3 +220,14 @@ def test_hourly_windows_with_tight_lateness_only_drop_late_claims(spark, data_ro
     assert set(tight) <= set(full)
     assert all(tight[k] <= full[k] for k in tight)
     assert sum(tight.values()) < sum(full.values())  # the shuffled batches hold claims later than an hour
+
+
+def test_sessions_with_generous_lateness_match(spark, data_root, scratch_dir):
+    src = f"{scratch_dir}/src"
+    for i, chunk in enumerate(_claim_chunks(data_root)):
+        _write_part(src, "claims", i, chunk)
+    unbounded = streams.receiver_sessions_stream(spark, src, output=f"{scratch_dir}/a", max_files_per_trigger=2)
+    bounded = streams.receiver_sessions_stream(
+        spark, src, output=f"{scratch_dir}/b", max_files_per_trigger=2, allowed_lateness="3650 days"
+    )
+    assert _rows(bounded) == _rows(unbounded)
