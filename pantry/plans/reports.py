@@ -185,7 +185,7 @@ def providers_in_city_search(spark: SparkSession, path: str, text: str = "harbor
     if text == "":
         return t.providers.where(F.lit(False))
     pattern = "%" + text.replace("\\", "\\\\") + "%"
-    return t.providers.where(F.like(F.lower("city"), F.lower(F.lit(pattern)))).orderBy("provider_id")
+    return t.providers.where(F.like(F.lower("city"), F.lower(F.lit(pattern))))
 
 
 TOP_RECEIVERS_BY_CLAIMS_SQL = """
