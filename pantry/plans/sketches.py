@@ -67,13 +67,6 @@ def approx_daily_active_receivers(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-APPROX_QUANTITY_QUANTILES_BY_FOOD_TYPE_SQL = """
-select food_type, cast(quantile_disc(quantity, 0.5) as integer) as q50,
-    cast(quantile_disc(quantity, 0.9) as integer) as q90
-from food_listings where quantity is not null group by food_type
-"""
-
-
 def approx_quantity_quantiles_by_food_type(spark: SparkSession, path: str) -> DataFrame:
     """Approximate median and 90th percentile of listed quantity per food type, one pass."""
     t = Tables(spark, path)

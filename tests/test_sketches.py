@@ -66,7 +66,9 @@ def test_heavy_hitters_within_bounds(spark, data_root, dataset):
     exact = dict(exact_rows)
     n = sum(exact.values())
     got = {r.food_id: r.est_claims for r in sketches.heavy_hitter_foods(spark, folder).collect()}
-    must = {f for f, c in exact.items() if c >= 0.001 * n}
+    _, must_rows = duckdb_rows(folder, sketches.HEAVY_HITTER_FOODS_SQL)
+    must = {f for f, _ in must_rows}
+    assert must == {f for f, c in exact.items() if c >= 0.001 * n}
     assert must and must <= set(got)
     assert all(exact[f] >= 0.0009 * n for f in got)
     assert all(abs(got[f] - exact[f]) <= 0.0001 * n for f in got)
