@@ -241,3 +241,14 @@ def receiver_segments(spark: SparkSession, path: str, k: int = SEGMENTS, seed: i
     return model.transform(feats).select(
         "receiver_id", F.col("segment").cast("int").alias("segment"), "claims", "completion_rate", "mean_hour"
     )
+
+
+def segment_profiles(segments: DataFrame) -> DataFrame:
+    """Per segment: receivers, total claims and mean behaviour, to name the segments."""
+    return segments.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("receivers"),
+        F.sum("claims").alias("claims"),
+        F.avg("claims").alias("mean_claims"),
+        F.avg("completion_rate").alias("mean_completion_rate"),
+        F.avg("mean_hour").alias("mean_claim_hour"),
+    )

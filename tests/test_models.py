@@ -83,6 +83,9 @@ def test_segments_cover_active_receivers(spark, data_root):
     assert {r.segment for r in rows} <= set(range(models.SEGMENTS))
     again = {r.receiver_id: r.segment for r in models.receiver_segments(spark, folder).collect()}
     assert again == {r.receiver_id: r.segment for r in rows}
+    profiles = {p.segment: p for p in models.segment_profiles(seg).collect()}
+    assert sum(p.receivers for p in profiles.values()) == len(rows)
+    assert sum(p.claims for p in profiles.values()) == sum(r.claims for r in rows)
 
 
 def test_named_report_runs_the_titled_report(spark, data_root):
