@@ -22,6 +22,7 @@ from pantry.schemas import (
     MAX_QUANTITY,
     MEAL_TYPES,
     PROVIDER_TYPES,
+    RECEIVER_TYPES,
 )
 from pantry.session import new_work_dir
 from pantry.sources.files import write_table
@@ -72,6 +73,57 @@ def claim_spec(t: Tables) -> ChangeSpec:
     )
 
 
+PROVIDER_VALUE_COLUMNS = ["name", "type", "address", "city", "contact"]
+RECEIVER_VALUE_COLUMNS = ["name", "type", "city", "contact"]
+
+
+def provider_spec(t: Tables) -> ChangeSpec:
+    """Form rules for providers requests: type from the form list; deletes refused while listed."""
+    return ChangeSpec(
+        key="provider_id",
+        columns=PROVIDER_VALUE_COLUMNS,
+        violations={"type": _outside(PROVIDER_TYPES)},
+        referenced_keys=t.food_listings.where(F.col("provider_id").isNotNull()).select("provider_id"),
+    )
+
+
+def receiver_spec(t: Tables) -> ChangeSpec:
+    """Form rules for receivers requests: type from the form list; deletes refused while claiming."""
+    return ChangeSpec(
+        key="receiver_id",
+        columns=RECEIVER_VALUE_COLUMNS,
+        violations={"type": _outside(RECEIVER_TYPES)},
+        referenced_keys=t.claims.where(F.col("receiver_id").isNotNull()).select("receiver_id"),
+    )
+
+
+_SPECS = {
+    "providers": provider_spec,
+    "receivers": receiver_spec,
+    "food_listings": listing_spec,
+    "claims": claim_spec,
+}
+
+
+def apply_changes(
+    spark: SparkSession, path: str, table: str, requests: DataFrame, output: str | None = None
+) -> DataFrame:
+    """Apply a batch of text requests to any of the four stored tables; returns the new table.
+
+    ``requests`` has op_seq, action, the key and value columns as text and
+    set_columns (the columns an update sets). The same rules as the
+    listing and claim batches apply: form checks first, then duplicate
+    keys, unknown references and deletes of referenced rows, one request
+    at a time in op_seq order. Writes ``<output>/table`` and
+    ``<output>/rejects``.
+    """
+    t = Tables(spark, path)
+    spec = _SPECS[table](t)
+    current = t.claims_once(*CLAIM_VALUE_COLUMNS) if table == "claims" else t.read(table)
+    out = output or new_work_dir(spark, f"{table}-changes")
+    return _apply(evaluate_changes(requests, current, spec), current, spec, out)
+
+
 def evaluated_listing_changes(t: Tables) -> DataFrame:
     return evaluate_changes(t.listing_changes, t.food_listings, listing_spec(t))
 
