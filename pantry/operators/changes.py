@@ -175,11 +175,12 @@ def apply_evaluated(evaluated: DataFrame, table: DataFrame, spec: ChangeSpec) ->
     act = F.col("action")
     applied = evaluated.where(F.col("applied"))
     is_insert = act == "insert"
+    setter_seq = F.when(is_insert | (act == "delete"), F.col("op_seq"))  # requests that set presence
+    insert_seq = F.when(is_insert, F.col("op_seq"))
     per_key = applied.groupBy(key).agg(
-        F.max_by(F.when(is_insert, F.lit(True)).when(act == "delete", F.lit(False)), F.when(
-            is_insert | (act == "delete"), F.col("op_seq"))).alias("_last_set"),
-        F.max(F.when(is_insert, F.col("op_seq"))).alias("_base_seq"),
-        F.max_by(F.struct(*cols), F.when(is_insert, F.col("op_seq"))).alias("_base"),
+        F.max_by(is_insert, setter_seq).alias("_last_set"),  # present after an insert, absent after a delete
+        F.max(insert_seq).alias("_base_seq"),
+        F.max_by(F.struct(*cols), insert_seq).alias("_base"),
         *[
             F.max_by(F.struct(F.col(c).alias("v"), F.col("op_seq").alias("s")),
                      F.when((act == "update") & uses(c), F.col("op_seq"))).alias(f"_upd_{c}")
