@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pantry.operators.sessions import GAP_MINUTES, stitch_sessions
+from pantry.operators.sessions import GAP_MINUTES, session_buckets, stitch_sessions
 from pantry.operators.lookups import flag_known
 from pantry.plans.loads import CLAIM_COLUMNS, EARLY_REASONS, check_claim_lines, known_food_ids
 from pantry.schemas import CLAIM_UPLOAD, CLAIMS
@@ -218,6 +218,20 @@ def _snapshot(spark: SparkSession, path: str, build) -> DataFrame:
 # One checked upload line: typed claim columns, the result of the per-line
 # checks (an early reason or orphan_reference, NULL when both pass) and
 # whether the claim_id was stored before the stream began.
+def receiver_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Claiming sessions per receiver over the stored claims, as a batch job.
+
+    The same 30-minute buckets and stitching as ``receiver_sessions_stream``;
+    use it when no stream is running.
+    """
+    claims = Tables(spark, path).claims_once("receiver_id", "timestamp").where(
+        F.col("receiver_id").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    return stitch_sessions(session_buckets(claims, "receiver_id", "timestamp"), "receiver_id").select(
+        "receiver_id", "session_start", "session_end", "claims"
+    )
+
+
 _CHECKED = T.StructType([
     T.StructField("upload_line", T.LongType()), *CLAIMS.fields,
     T.StructField("check", T.StringType()), T.StructField("stored", T.BooleanType()),

@@ -121,6 +121,7 @@ def test_receiver_sessions_stream_matches_python(spark, data_root, scratch_dir):
         if r["receiver_id"] is not None and r["timestamp"] is not None:
             once[r["claim_id"]] = r
     assert _rows(got) == normalized(_python_sessions(once.values()))
+    assert _rows(streams.receiver_sessions(spark, f"{data_root}/odd")) == _rows(got)
 
 
 def test_sessions_on_made_up_times(spark):
