@@ -31,6 +31,10 @@ def claims_once(claims: DataFrame, *columns: str) -> DataFrame:
 # can skip their own deduplication shuffle.
 CLAIMS_DEDUPLICATED_CONF = "pantry.claims.deduplicated"
 
+# Session setting prefix: "pantry.table.<name>" = a location that replaces
+# <path>/<name>.parquet for that table (for example a cleaned claims table).
+TABLE_LOCATION_CONF = "pantry.table."
+
 
 class Tables:
     """Lazy handles on the tables below one folder."""
@@ -41,12 +45,16 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
         self.claims_deduplicated = spark.conf.get(CLAIMS_DEDUPLICATED_CONF, "false").lower() == "true"
 
+    def location(self, name: str) -> str:
+        """Where table ``name`` is read from: a session override or ``<path>/<name>.parquet``."""
+        return self.spark.conf.get(TABLE_LOCATION_CONF + name, None) or f"{self.path}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         if name not in self._cache:
             reader = self.spark.read
             if name in SCHEMAS:
                 reader = reader.schema(SCHEMAS[name])
-            self._cache[name] = reader.parquet(f"{self.path}/{name}.parquet")
+            self._cache[name] = reader.parquet(self.location(name))
         return self._cache[name]
 
     @property

@@ -64,3 +64,21 @@ def test_clean_claims_skip_deduplication(spark, data_root, scratch_dir):
         assert_same(r.claim_status_percentage(spark, clean), folder, r.CLAIM_STATUS_PERCENTAGE_SQL)
     finally:
         spark.conf.unset(CLAIMS_DEDUPLICATED_CONF)
+
+
+def test_table_location_override(spark, data_root, scratch_dir):
+    """A session setting points the claims table at a cleaned copy; results are unchanged."""
+    from pantry.plans import profile
+    from pantry.sources.tables import CLAIMS_DEDUPLICATED_CONF, TABLE_LOCATION_CONF
+
+    folder = f"{data_root}/sf0.01"
+    clean = profile.dedupe_claims(spark, folder, output=f"{scratch_dir}/clean_claims")
+    assert clean.count() == clean.select("claim_id").distinct().count()
+    spark.conf.set(TABLE_LOCATION_CONF + "claims", f"{scratch_dir}/clean_claims")
+    spark.conf.set(CLAIMS_DEDUPLICATED_CONF, "true")
+    try:
+        assert_same(r.claims_per_food_name(spark, folder), folder, r.CLAIMS_PER_FOOD_NAME_SQL)
+        assert_same(r.top_receivers_by_claims(spark, folder), folder, r.TOP_RECEIVERS_BY_CLAIMS_SQL)
+    finally:
+        spark.conf.unset(TABLE_LOCATION_CONF + "claims")
+        spark.conf.unset(CLAIMS_DEDUPLICATED_CONF)
