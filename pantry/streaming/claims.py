@@ -274,7 +274,7 @@ def stream_claim_upload(
 
     1. runs the per-line checks (integer and timestamp text, known
        references, claim_id stored when the stream first started: both
-       lists are snapshots taken at the first start, so replays judge
+       lists are snapshots taken at the first start, so replays decide
        alike) and writes them to the checked-lines log;
     2. re-decides every claim_id the batch touches over all its
        early-passing lines seen so far (this batch and earlier ones, read
@@ -293,7 +293,7 @@ def stream_claim_upload(
     out = output or new_work_dir(spark, "claim-upload-stream")
     t = Tables(spark, path)
     # Snapshots taken when the stream first starts, so every batch (and any
-    # replay after a restart) judges against the same stored state.
+    # replay after a restart) decides against the same stored state.
     known = _snapshot(spark, f"{out}/known_foods", lambda: known_food_ids(t).distinct())
     stored_ids = _snapshot(spark, f"{out}/stored_claim_ids", lambda: t.claims.select("claim_id").distinct())
     checked_log, decisions_log = BatchLog(f"{out}/checked"), BatchLog(f"{out}/decisions")
