@@ -35,6 +35,14 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "Stock at risk of expiring": insights.expiring_unclaimed_stock,
     "Provider scorecard": insights.provider_scorecard,
     "Claim status shares": feeds.claim_status_share,
+    "Waste per provider type": insights.waste_by_provider_type,
+    "Receiver activity": insights.receiver_activity,
+    "City supply and demand": insights.city_supply_demand_balance,
+    "Listings that drew claims, per provider type": insights.listing_claim_coverage,
+    "Demand per receiver type": insights.demand_by_receiver_type,
+    "Claim lead time before expiry": insights.claim_lead_time_by_food_type,
+    "Local claims per city": insights.local_claim_share_by_city,
+    "Food name spelling variants": insights.food_name_variants,
 }
 
 DEFAULT_TITLE = "Provider with the most completed claims"

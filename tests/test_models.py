@@ -115,3 +115,9 @@ def test_backtest_scores_a_weekly_pattern_exactly(spark, scratch_dir):
     fc = models.daily_claims_forecast(spark, scratch_dir).collect()
     vale_monday = [r.forecast for r in fc if r.city == "Vale" and r.forecast_date.weekday() == 0]
     assert vale_monday and all(v == 3.0 for v in vale_monday)
+
+
+def test_every_named_report_runs(spark, data_root):
+    for title, report in named.REPORTS.items():
+        assert named.run_named_report(spark, f"{data_root}/sf0.001", title).columns == report(
+            spark, f"{data_root}/sf0.001").columns, title

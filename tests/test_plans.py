@@ -56,3 +56,14 @@ def test_rank_window_sees_distinct_counts_only(spark, data_root):
     feeding = after_window[after_window.index("Exchange SinglePartition"):]
     # The single partition receives a DISTINCT over the counts (keys = the count only).
     assert re.search(r"HashAggregate\(keys=\[no_of_claimed_food#\d+L\], functions=\[\]", feeding)
+
+
+def test_heavy_hitters_shuffle_only_candidate_rows(spark, data_root):
+    """The exchange that deduplicates claims sits above the broadcast semi join with the candidates."""
+    from pantry.plans import sketches
+
+    plan = _final_plan(sketches.heavy_hitter_foods(spark, f"{data_root}/sf0.01"))
+    semi = plan.index("LeftSemi")
+    exchange = re.search(r"Exchange hashpartitioning\((claim_id|food_id)#\d+L, (claim_id|food_id)#\d+L", plan)
+    assert exchange and exchange.start() < semi  # printed above, so it consumes the join's output
+    assert "BroadcastExchange" in plan
