@@ -407,6 +407,18 @@ def shared_provider_names(spark: SparkSession, path: str) -> DataFrame:
     return shared.join(lists, on="name", how="inner")
 
 
+def shared_provider_name_members(spark: SparkSession, path: str) -> DataFrame:
+    """The members of shared provider names, one row per (name, provider_id).
+
+    Same content as ``shared_provider_names`` without the per-name id list,
+    so rows stay small however many providers share a name.
+    """
+    t = Tables(spark, path)
+    named = t.providers.where(F.col("name").isNotNull()).select("name", "provider_id")
+    shared = named.groupBy("name").agg(F.count(F.lit(1)).alias("providers")).where(F.col("providers") >= 2)
+    return named.join(shared, on="name", how="inner").select("name", "providers", "provider_id")
+
+
 HOURLY_CLAIMS_PROFILE_SQL = """
 with c as (select distinct * from claims)
 select cast(hour("timestamp") as integer) as hour, status, count(*) as claims

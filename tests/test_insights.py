@@ -79,3 +79,12 @@ def test_preview_table_shows_first_rows_in_key_order(spark, data_root):
     assert list(rows[0].asDict()) == [
         "food_id", "food_name", "quantity", "expiry_date", "provider_id", "provider_type", "location",
         "food_type", "meal_type"]
+
+
+def test_shared_name_members_match_the_lists(spark, data_root):
+    folder = f"{data_root}/odd"
+    lists = {r.name: (r.providers, list(r.provider_ids)) for r in insights.shared_provider_names(spark, folder).collect()}
+    members = {}
+    for r in insights.shared_provider_name_members(spark, folder).collect():
+        members.setdefault(r.name, (r.providers, []))[1].append(r.provider_id)
+    assert {k: (n, sorted(ids)) for k, (n, ids) in members.items()} == lists
