@@ -28,3 +28,15 @@ def test_two_step_dense_rank(spark, rows):
         r = _dense([n for _, n in members])
         want.update({name: r[n] for name, n in members})
     assert within == want
+
+
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(-3, 5)), min_size=0, max_size=30))
+def test_top_with_ties_keeps_every_maximum(spark, values):
+    from pantry.operators.topk import top_with_ties
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "g int, v long")
+    got = sorted(r.g for r in top_with_ties(df, "v").collect())
+    known = [v for v in values if v is not None]
+    want = sorted(i for i, v in enumerate(values) if known and v == max(known))
+    assert got == want
