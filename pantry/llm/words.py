@@ -54,10 +54,16 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 @dataclass
 class Words:
-    """The words of some texts in order; text i has words first[i] to first[i + 1]."""
+    """The words of some texts in order; text i has words first[i] to first[i + 1].
+
+    Word j is the bytes starts[j] to ends[j] of ``raw``, the texts' UTF-8.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    raw: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -74,8 +80,6 @@ class Words:
 def split_words(texts: pa.Array) -> Words:
     """Words of a string column; a null text has none."""
     texts = texts.cast(pa.large_string()).fill_null("")
-    if not len(texts):
-        return Words(np.zeros(0, np.uint64), np.zeros(1, np.int64))
     edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     raw = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]] if data and edges[-1] > edges[0] else np.zeros(0, np.uint8)
@@ -90,7 +94,7 @@ def split_words(texts: pa.Array) -> Words:
     begins[inner] = inside[inner]  # a word never runs on into the next text
     stops[inner] = inside[inner - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
-    return Words(_range_hashes(_BYTE[raw], starts, ends), np.searchsorted(starts, edges))
+    return Words(_range_hashes(_BYTE[raw], starts, ends), np.searchsorted(starts, edges), starts, ends, raw)
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
