@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20  # text handled at once; the arrays below take about 40 times this
 SEPARATORS = b" \t\n\x0b\x0c\r"
@@ -23,6 +24,8 @@ _random = np.random.default_rng(20240229)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SEPARATORS)] = False
+_PLAIN_WORD = np.zeros(256, bool)
+_PLAIN_WORD[[c for c in range(256) if chr(c).isalnum() and c < 128 or c >= 128]] = True
 _BASE = 0x9E3779B97F4A7C15
 _powers: dict[str, np.ndarray] = {}
 
@@ -77,15 +80,22 @@ class Words:
         return _range_hashes(self.hashes, start, start + n), text, at
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Words of a string column; a null text has none."""
+def split_words(texts: pa.Array, plain: bool = False) -> Words:
+    """Words of a string column; a null text has none.
+
+    With ``plain``, ASCII punctuation separates words too, and upper and
+    lower case count the same.
+    """
+    is_word = _PLAIN_WORD if plain else _IS_WORD
     texts = texts.cast(pa.large_string()).fill_null("")
+    if plain:
+        texts = pc.utf8_lower(texts)
     edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     raw = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]] if data and edges[-1] > edges[0] else np.zeros(0, np.uint8)
     edges = edges - edges[0]
     inside = np.zeros(len(raw) + 1, bool)
-    inside[:-1] = _IS_WORD[raw]
+    inside[:-1] = is_word[raw]
     begins, stops = inside.copy(), np.zeros(len(raw) + 1, bool)
     begins[1:] &= ~inside[:-1]
     stops[1:] = inside[:-1] & ~inside[1:]
