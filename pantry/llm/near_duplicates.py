@@ -12,11 +12,16 @@ greater ones.
   shingle's weight. A register keeps its earliest point. Points come in
   order of time, so a process stops once it is later than every register,
   which is after one or two points for most shingles.
-* Signatures are cut into bands. Documents that agree in a band are
-  compared with the smallest id of that band only, by exact overlap.
-  Documents that are still in different classes then, but share a band, are
-  compared with each other. A link between two documents of one class
-  couldn't change the classes, so nothing is lost by leaving those out.
+* Signatures are cut into bands, and documents that agree in a band are
+  candidates. A band that many share isn't taken pair by pair: its members
+  are compared, by exact overlap, with the one whose bands are the most
+  popular, which is at the centre of a group of edited copies. Only members
+  that are still in different classes then meet again, with 64 times as
+  many centres, and so on until each band is one class or every pair across
+  its classes was compared. A link within a class couldn't change the
+  classes, so nothing is lost by leaving those out. Nor is it by leaving out
+  documents with so many shingles of their own that no partner of the sizes
+  in the band could overlap them enough.
 * Equal texts are one document throughout.
 """
 
@@ -26,16 +31,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pantry.llm.words import mix, split_words, text_chunks
+from pantry.llm.words import mix, pack, split_words, text_chunks, unpack
 from pantry.operators.graph import connected_components
-from pantry.session import checkpoint_root
+from pantry.session import new_work_dir
+from pantry.sources.files import write_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 20
+_MORE_CENTRES = 64
 ROWS = 4  # registers a band: a pair at 0.8 shares no band in 3 of 100,000 cases
 
 
@@ -136,16 +143,97 @@ def _overlaps(similarity: float):
     return run
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
+def _stored(df: DataFrame) -> DataFrame:
+    """Written to the shared checkpoint folder and read back: later steps are planned from real sizes."""
+    return write_table(df, new_work_dir(df.sparkSession, "near-duplicates"))
+
+
+def _verify(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """The pairs (src, dst) whose bags overlap enough."""
-    needed = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    texts = docs.join(needed, "doc_id", "left_semi").select("doc_id", "text")
-    bags = texts.mapInArrow(_bags(shingle), "doc_id long, bag binary").checkpoint(eager=True)
     joined = pairs.join(bags.select(F.col("doc_id").alias("src"), F.col("bag").alias("a_bag")), "src").join(
         bags.select(F.col("doc_id").alias("dst"), F.col("bag").alias("b_bag")), "dst"
     )
     checked = joined.select("src", "dst", "a_bag", "b_bag").mapInArrow(_overlaps(similarity), "src long, dst long, alike boolean")
-    return checked.where("alike").select("src", "dst").checkpoint(eager=True)
+    return checked.where("alike").select("src", "dst")
+
+
+def _count_alone(blocks: int):
+    """Bags to blocks of their elements, each element once for a whole batch; -1 stands for several documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 1024):
+                part = batch.slice(low, 1024)
+                bags = [np.frombuffer(bag.as_buffer(), np.uint64) for bag in part.column("bag")]
+                elements, first, times = np.unique(np.concatenate(bags), return_index=True, return_counts=True)
+                docs = np.where(times == 1, np.repeat(part.column("doc_id").to_numpy(), [len(b) for b in bags])[first], -1)
+                block = (mix(elements) % np.uint64(blocks)).astype(np.int64)
+                for b in np.unique(block):
+                    yield pa.record_batch(
+                        [pa.array([b]), pa.array([elements[block == b].tobytes()], pa.binary()), pa.array([pack(docs[block == b])], pa.binary())],
+                        names=["block", "elements", "docs"],
+                    )
+
+    return run
+
+
+def _alone_in_block(table: pa.Table) -> pa.Table:
+    elements = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("elements")])
+    docs = np.concatenate([unpack(x.as_py(), np.int64) for x in table.column("docs")])
+    _, first, times = np.unique(elements, return_index=True, return_counts=True)
+    docs, alone = np.unique(docs[first[times == 1]], return_counts=True)
+    return pa.table({"doc_id": docs[docs >= 0], "alone": alone[docs >= 0]})
+
+
+def _sizes(members: DataFrame, bags: DataFrame) -> DataFrame:
+    """(doc_id, size, alone): elements of each member's bag, and how many of them no other member has."""
+    spark = members.sparkSession
+    bags = bags.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    blocks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 16)
+    dealt = bags.mapInArrow(_count_alone(blocks), "block long, elements binary, docs binary")
+    alone = dealt.groupBy("block").applyInArrow(_alone_in_block, "doc_id long, alone long").groupBy("doc_id").agg(F.sum("alone").alias("alone"))
+    return bags.select("doc_id", (F.octet_length("bag") / 8).alias("size")).join(alone, "doc_id", "left").fillna(0, ["alone"])
+
+
+def _able(members: DataFrame, similarity: float) -> DataFrame:
+    """Members that could overlap enough with the smallest other member of their band."""
+    least = members.groupBy("band").agg(F.min("size").alias("_least"))
+    # Of a's elements at most size - alone are shared, so the union has alone more than the partner at least.
+    possible = F.col("size") - F.col("alone") >= similarity * (F.greatest("_least", similarity * F.col("size")) + F.col("alone")) - 1e-9
+    return members.join(least, "band").where(possible).drop("_least")
+
+
+def _link(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """(node, component) of the documents in ``members`` (band, doc_id, reach) that near-duplicate links connect."""
+    spark = members.sparkSession
+    classes = spark.createDataFrame([], "node long, component long")
+    tested = spark.createDataFrame([], "src long, dst long")
+    centres = 1
+    while True:
+        if centres == _MORE_CENTRES:
+            members = _stored(members.join(_stored(_sizes(members, bags)), "doc_id"))
+        if centres > 1:
+            members = _able(members, similarity)
+        placed = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        split = placed.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b").select("band")
+        placed = _stored(placed.join(split, "band").select(*members.columns, "component"))
+        if placed.isEmpty():
+            return classes
+        order = Window.partitionBy("band").orderBy(F.col("reach").desc(), "doc_id")
+        centre = placed.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= centres)
+        about = {"doc_id": "_centre", "component": "_class", "size": "_size", "alone": "_alone"}
+        centre = centre.select("band", *[F.col(name).alias(new) for name, new in about.items() if name in centre.columns])
+        met = placed.join(centre, "band").where("component != _class")
+        if centres > 1:
+            shared = F.least(F.col("size") - F.col("alone"), F.col("_size") - F.col("_alone"))
+            met = met.where(shared >= similarity * (F.col("size") + F.col("_size") - shared) - 1e-9)
+        pairs = met.select(F.least("doc_id", "_centre").alias("src"), F.greatest("doc_id", "_centre").alias("dst")).distinct()
+        pairs = _stored(pairs.join(tested, ["src", "dst"], "left_anti"))
+        known = classes.where("node != component").select(F.col("component").alias("src"), F.col("node").alias("dst"))
+        classes = connected_components(_verify(pairs, bags, similarity).unionByName(known))
+        tested = tested.unionByName(pairs)
+        members = placed.join(centre, (placed["band"] == centre["band"]) & (placed["doc_id"] == centre["_centre"]), "left_anti").drop("component")
+        centres *= _MORE_CENTRES
 
 
 def near_duplicate_classes(
@@ -160,29 +248,16 @@ def near_duplicate_classes(
     ids are taken to be one document where their texts agree; where they
     don't, the id joins the classes of its texts.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     named = texts.select("doc_id", F.md5("text").alias("copy_of"), "text")
-    signed = named.mapInArrow(_band(bands, rows, shingle), "doc_id long, copy_of string, bands array<long>").checkpoint(eager=True)
+    signed = _stored(named.mapInArrow(_band(bands, rows, shingle), "doc_id long, copy_of string, bands array<long>"))
     first = signed.groupBy("copy_of").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("first"))
     keys = first.where("first is not null").select(F.col("first").alias("doc_id"), F.explode("bands").alias("band"))
-    leads = keys.groupBy("band").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("_last")).where("lead < _last")
-    shared = keys.join(leads, "band").select("band", "doc_id", "lead").checkpoint(eager=True)
-    pairs = shared.where("lead < doc_id").select(F.col("lead").alias("src"), F.col("doc_id").alias("dst")).distinct().checkpoint(eager=True)
-    links = _verify(pairs, texts, shingle, similarity)
-    classes = connected_components(links)
-
-    placed = shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b").select("band")
-    mixed = placed.join(split, "band").checkpoint(eager=True)
-    other = mixed.select("band", F.col("doc_id").alias("dst"), F.col("component").alias("_other"))
-    across = mixed.join(other, "band").where("component != _other and doc_id < dst").select(F.col("doc_id").alias("src"), "dst").distinct()
-    across = across.join(pairs, ["src", "dst"], "left_anti").checkpoint(eager=True)
-    if not across.isEmpty():
-        links = links.unionByName(_verify(across, texts, shingle, similarity))
-        classes = connected_components(links)
+    sizes = keys.groupBy("band").agg(F.count("*").alias("_size")).where("_size > 1")
+    shared = _stored(keys.join(sizes, "band"))
+    reach = shared.groupBy("doc_id").agg(F.sum("_size").alias("reach"))
+    bags = _stored(texts.join(reach, "doc_id", "left_semi").mapInArrow(_bags(shingle), "doc_id long, bag binary"))
+    classes = _link(shared.join(reach, "doc_id").select("band", "doc_id", "reach"), bags, similarity)
     classes = classes.select(F.col("node").alias("first"), "component")
     known = first.select("copy_of", "first").join(classes, "first", "left")
     return signed.select("doc_id", "copy_of").join(known, "copy_of").select(
