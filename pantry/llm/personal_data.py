@@ -44,7 +44,12 @@ _SPELLED = re.compile(rf"\b(?:plus[\s-]+)?(?:(?:{'|'.join(_DIGITS)}|[0-9])[\s-]+
 _SPELLED_WORD = re.compile(rf"plus|{'|'.join(_DIGITS)}|[0-9]", re.I)
 _BRACKETED = re.compile(r"\s{0,3}(?:\(\s?(at|dot)\s?\)|\[\s?(at|dot)\s?\]|\{\s?(at|dot)\s?\}|<\s?(at|dot)\s?>)\s{0,3}", re.I)
 _PLAIN = re.compile(r"(?<= )(?:at|dot)(?= )", re.I)
-_PLAIN_ADDRESS = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?: at |@)[A-Za-z0-9-]{2,}(?:(?: dot |\.)[A-Za-z0-9-]{2,})+", re.I)
+# Endings that tell an address in plain words from a sentence about dots.
+_ENDINGS = "com net org edu gov info io co uk de fr es eu"
+_PLAIN_ADDRESS = re.compile(
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?: at |@)[A-Za-z0-9-]+(?:(?: dot |\.)[A-Za-z0-9-]+)*(?: dot |\.)"
+    rf"(?:{_ENDINGS.replace(' ', '|')})\b", re.I
+)
 _SIGNS = re.compile(rf"\bdot\b|[(\[{{<]\s?at\s?[)\]}}>]|\b(?:{'|'.join(_DIGITS)})[\s-]+(?:{'|'.join(_DIGITS)}|[0-9])\b", re.I)
 
 Span = tuple[int, int, str]

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20  # text handled at once; the arrays below take about 40 times this
+CHUNK_BYTES = 2 << 20  # text handled at once; the arrays below take about 40 times this
 SEPARATORS = b" \t\n\x0b\x0c\r"
 
 _random = np.random.default_rng(20240229)
