@@ -70,7 +70,7 @@ def completion_pipeline() -> Pipeline:
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     # LogisticRegression standardises internally, so no separate scaling pass is needed.
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, tol=1e-4)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=1000, regParam=0.01)
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
@@ -109,7 +109,6 @@ def claim_completion_model(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily forecast
 
-HISTORY_WEEKS = 8
 HORIZON_DAYS = 28
 
 
@@ -133,13 +132,19 @@ def city_daily_claims(t: Tables) -> DataFrame:
     )
 
 
-def _forecast_after(daily: DataFrame, cutoff, horizon_days: int, history_weeks: int) -> DataFrame:
-    """(city, forecast_date, forecast): weekday means of the weeks up to ``cutoff``, for the days after it."""
-    first_day = F.date_sub(cutoff, 7 * history_weeks - 1)
-    recent = daily.where((F.col("day") >= first_day) & (F.col("day") <= cutoff))
-    by_weekday = recent.groupBy("city", F.dayofweek("day").alias("weekday")).agg(
-        (F.sum("n") / F.lit(history_weeks)).alias("forecast")
-    )
+def _forecast_after(daily: DataFrame, cutoff, horizon_days: int, history_weeks: int | None = None) -> DataFrame:
+    """(city, forecast_date, forecast): weekday means up to ``cutoff``, for the days after it.
+
+    A mean is taken over all days of that weekday since the first claim of
+    any city, or over the last ``history_weeks`` weeks.
+    """
+    recent = daily.where(F.col("day") <= cutoff)
+    if history_weeks is not None:
+        recent = recent.where(F.col("day") > F.date_sub(cutoff, 7 * history_weeks))
+    since = recent.agg(F.min("day").alias("first")).where("first is not null")
+    days = since.select(F.explode(F.sequence("first", cutoff)).alias("day")).groupBy(F.dayofweek("day").alias("weekday")).agg(F.count("*").alias("days"))
+    by_weekday = recent.groupBy("city", F.dayofweek("day").alias("weekday")).agg(F.sum("n").alias("n"))
+    by_weekday = by_weekday.join(days, "weekday").select("city", "weekday", (F.col("n") / F.col("days")).alias("forecast"))
     cities = daily.where(F.col("day") <= cutoff).select("city").distinct()
     future = cities.select(
         "city",
@@ -151,22 +156,21 @@ def _forecast_after(daily: DataFrame, cutoff, horizon_days: int, history_weeks:
 
 
 def daily_claims_forecast(
-    spark: SparkSession, path: str, horizon_days: int = HORIZON_DAYS, history_weeks: int = HISTORY_WEEKS
+    spark: SparkSession, path: str, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Forecast daily claims per receiver city for the days after the last claim day.
 
     Seasonal mean by weekday: the forecast for a future date is the mean
-    daily count on the same weekday over the last ``history_weeks`` weeks
-    of history (days without claims count as 0). Future dates come from
+    daily count on the same weekday over the whole history (days without claims count as 0). Future dates come from
     ``explode(sequence)`` per city, not a cross join.
     """
     daily = city_daily_claims(Tables(spark, path))
     last_day = daily.select(F.max("day")).scalar()
-    return _forecast_after(daily, last_day, horizon_days, history_weeks)
+    return _forecast_after(daily, last_day, horizon_days)
 
 
 def forecast_backtest(
-    spark: SparkSession, path: str, holdout_days: int = HORIZON_DAYS, history_weeks: int = HISTORY_WEEKS
+    spark: SparkSession, path: str, holdout_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Held-out error of the forecast: hide the last ``holdout_days``, forecast them, compare.
 
@@ -177,7 +181,7 @@ def forecast_backtest(
     """
     daily = city_daily_claims(Tables(spark, path))
     cutoff = F.date_sub(daily.select(F.max("day")).scalar(), holdout_days)
-    seasonal = _forecast_after(daily, cutoff, holdout_days, history_weeks)
+    seasonal = _forecast_after(daily, cutoff, holdout_days)
     naive = _forecast_after(daily, cutoff, holdout_days, 1)
     actual = daily.select("city", F.col("day").alias("forecast_date"), F.col("n").alias("actual"))
 
@@ -231,7 +235,7 @@ def receiver_segments(spark: SparkSession, path: str, k: int = SEGMENTS, seed: i
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
+            KMeans(k=k, seed=seed, maxIter=1000, featuresCol="features", predictionCol="segment"),
         ]
     )
     try:

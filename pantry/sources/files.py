@@ -22,6 +22,7 @@ def load_csv(
     in any case.
     """
     reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+    reader = reader.option("multiLine", True).option("escape", '"')
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     raw = reader.csv(path)
@@ -36,11 +37,18 @@ def upload_from_csv(
 ) -> DataFrame:
     """A CSV upload shaped like an upload table: text columns, typed line numbers.
 
-    Header names are matched case-insensitively to ``schema``; the line
-    number column (the first, ``upload_line``) is cast to its type.
+    Header names are matched case-insensitively to ``schema``. A file
+    without the line number column (the first, ``upload_line``) gets numbers
+    in file order: unique, rising, and the same whenever the same files are
+    read, but with gaps between files.
     """
-    text = load_csv(spark, path, columns=schema.fieldNames(), null_value=null_value)
-    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    line, *rest = schema.fields
+    text = load_csv(spark, path, null_value=null_value)
+    if line.name not in text.columns:
+        text = text.withColumn(line.name, F.monotonically_increasing_id() + 1)
+    if sorted(text.columns) != sorted(schema.fieldNames()):
+        raise ValueError(f"{path}: header {text.columns} does not match {schema.fieldNames()}")
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in [line, *rest]])
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -110,91 +110,41 @@ def hourly_window_counts_stream(
     path: str,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
-    allowed_lateness: str | None = None,
 ) -> DataFrame:
     """Distinct claims per one-hour event-time window and status.
 
-    By default no claim is dropped as late, so window and deduplication
-    state is kept for the life of the stream. ``allowed_lateness`` (for
-    example "21 days") bounds that state instead: a watermark of that
-    delay lets Spark drop deduplication keys and close windows once event
-    time has moved past them, and claims arriving later than that are not
-    counted.
+    No claim is dropped as late, so window and deduplication state is kept
+    for the life of the stream.
     """
     out = output or new_work_dir(spark, "hourly-window-stream")
     claims = table_stream(spark, path, "claims", CLAIMS, max_files_per_trigger).where(F.col("timestamp").isNotNull())
     hour = F.window("timestamp", "1 hour")
     keys = [hour.start.alias("window_start"), hour.end.alias("window_end"), F.col("status")]
-    if allowed_lateness is None:
-        claims = claims.dropDuplicates(["claim_id"])
-    else:
-        # Watermarks need a zoned timestamp: use the instant whose UTC wall clock is the
-        # stored time, so its hour windows match the stored hours one to one.
-        ts = F.col("timestamp")
-        claims = (
-            claims.withColumn("_event", utc_instant(ts))
-            .withWatermark("_event", allowed_lateness)
-            .dropDuplicatesWithinWatermark(["claim_id"])
-        )
-        start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-        keys = [
-            F.window("_event", "1 hour").alias("_event_window"),  # lets the watermark close windows
-            start.alias("window_start"),
-            (start + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-            F.col("status"),
-        ]
+    claims = claims.dropDuplicates(["claim_id"])
     counts = claims.groupBy(*keys).agg(F.count(F.lit(1)).alias("claims")).select(
         "window_start", "window_end", "status", "claims"
     )
     return _run_update_aggregate(spark, counts, ["window_start", "status"], out, "hourly_windows")
 
 
-def utc_instant(local: F.Column) -> F.Column:
-    """The instant whose UTC wall clock equals a zone-less timestamp (whole seconds)."""
-    return F.make_timestamp(
-        F.year(local), F.month(local), F.dayofmonth(local), F.hour(local), F.minute(local), F.second(local),
-        F.lit("UTC"),
-    )
-
-
 def receiver_sessions_stream(
     spark: SparkSession,
     path: str,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
-    allowed_lateness: str | None = None,
 ) -> DataFrame:
     """Claiming sessions per receiver (gaps over thirty minutes split sessions).
 
     The stream maintains per (receiver, 30-minute bucket) summaries with a
     streaming aggregation; sessions are stitched from the current
     summaries, so a late claim that bridges two sessions merges them.
-    ``allowed_lateness`` bounds the state as in ``hourly_window_counts_stream``
-    (claims later than the bound are then left out).
     """
     out = output or new_work_dir(spark, "receiver-sessions-stream")
     claims = table_stream(spark, path, "claims", CLAIMS, max_files_per_trigger).where(
         F.col("receiver_id").isNotNull() & F.col("timestamp").isNotNull()
     )
-    ts = F.col("timestamp")
-    if allowed_lateness is None:
-        claims = claims.dropDuplicates(["claim_id"])
-        keys = [F.col("receiver_id"), F.window(ts, f"{GAP_MINUTES} minutes").start.alias("bucket_start")]
-    else:
-        claims = (
-            claims.withColumn("_event", utc_instant(ts))
-            .withWatermark("_event", allowed_lateness)
-            .dropDuplicatesWithinWatermark(["claim_id"])
-        )
-        start = F.make_timestamp_ntz(
-            F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
-            F.floor(F.minute(ts) / GAP_MINUTES) * GAP_MINUTES, F.lit(0),
-        )
-        keys = [
-            F.col("receiver_id"),
-            F.window("_event", f"{GAP_MINUTES} minutes").alias("_event_window"),
-            start.alias("bucket_start"),
-        ]
+    claims = claims.dropDuplicates(["claim_id"])
+    keys = [F.col("receiver_id"), F.window("timestamp", f"{GAP_MINUTES} minutes").start.alias("bucket_start")]
     buckets = (
         claims.groupBy(*keys)
         .agg(F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"),

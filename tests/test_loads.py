@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 import pytest
 
 from pantry.plans import loads
@@ -106,3 +108,19 @@ def test_csv_upload_round_trip(spark, data_root, scratch_dir, table, loader):
     from_csv = run(spark, folder, output=f"{scratch_dir}/a", upload=upload)
     from_table = run(spark, folder, output=f"{scratch_dir}/b")
     assert sorted(map(tuple, from_csv.collect()), key=str) == sorted(map(tuple, from_table.collect()), key=str)
+
+
+def test_plain_csv_with_quotes_and_line_breaks(spark, scratch_dir):
+    """A file as spreadsheets write it: no line numbers, doubled quotes, a line break inside quotes (made up for the test)."""
+    from pantry.schemas import SCHEMAS
+    from pantry.sources.files import upload_from_csv
+
+    names = [n for n in SCHEMAS["listing_upload"].fieldNames() if n != "upload_line"]
+    dishes = ['Joe "Big" Pie, hot', "Soup\nof the day", "Bread"]
+    with open(f"{scratch_dir}/plain.csv", "w", newline="") as out:
+        writer = csv.DictWriter(out, [n.title() for n in names])
+        writer.writeheader()
+        writer.writerows({n.title(): dish if n == "food_name" else "1" for n in names} for dish in dishes)
+    rows = upload_from_csv(spark, f"{scratch_dir}/plain.csv", SCHEMAS["listing_upload"]).orderBy("upload_line").collect()
+    assert [r.food_name for r in rows] == dishes
+    assert [r.upload_line for r in rows] == [1, 2, 3]

@@ -58,7 +58,8 @@ def test_forecast_matches_weekday_means(spark, data_root):
             key = (city[r["receiver_id"]], r["timestamp"].date())
             daily[key] = daily.get(key, 0) + 1
     last = max(d for _, d in daily)
-    first = last - dt.timedelta(days=55)
+    first = min(d for _, d in daily)
+    weekdays = [(first + dt.timedelta(days=i)).weekday() for i in range((last - first).days + 1)]
     sums = {}
     for (c, d), n in daily.items():
         if first <= d <= last:
@@ -68,7 +69,7 @@ def test_forecast_matches_weekday_means(spark, data_root):
     for c in cities:
         for k in range(1, 29):
             d = last + dt.timedelta(days=k)
-            want.append((c, d, sums.get((c, d.weekday()), 0) / 8))
+            want.append((c, d, sums.get((c, d.weekday()), 0) / weekdays.count(d.weekday())))
     got = models.daily_claims_forecast(spark, folder).collect()
     assert normalized(got) == normalized(want)
 

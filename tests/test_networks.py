@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 
+from pantry.operators.graph import connected_components
 from pantry.plans import networks
 from pantry.schemas import PROVIDERS
 from tests import brute
@@ -91,3 +93,10 @@ def test_duplicate_groups_ignore_case_and_spaces(spark, scratch_dir):
     spark.createDataFrame(rows, PROVIDERS).write.parquet(f"{scratch_dir}/providers.parquet")
     got = sorted(tuple(r) for r in networks.duplicate_provider_groups(spark, scratch_dir).collect())
     assert got == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_long_chain_in_any_order_is_one_component(spark):
+    ids = list(range(3000))
+    random.Random(1).shuffle(ids)
+    chain = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    assert [tuple(r) for r in connected_components(chain).groupBy("component").count().collect()] == [(0, 3000)]

@@ -196,39 +196,3 @@ def test_stream_over_stored_file_matches_reference_sql(spark, data_root, scratch
 
     folder = f"{data_root}/sf0.01"
     assert_same(job(spark, folder, output=f"{scratch_dir}/out"), folder, sql)
-
-
-def test_hourly_windows_with_generous_lateness_match(spark, data_root, scratch_dir):
-    """A watermark wider than the data's lateness bounds state without changing the counts."""
-    src = f"{scratch_dir}/src"
-    for i, chunk in enumerate(_claim_chunks(data_root)):
-        _write_part(src, "claims", i, chunk)
-    unbounded = streams.hourly_window_counts_stream(spark, src, output=f"{scratch_dir}/a", max_files_per_trigger=2)
-    bounded = streams.hourly_window_counts_stream(
-        spark, src, output=f"{scratch_dir}/b", max_files_per_trigger=2, allowed_lateness="3650 days"
-    )
-    assert _rows(bounded) == _rows(unbounded)
-
-
-def test_hourly_windows_with_tight_lateness_only_drop_late_claims(spark, data_root, scratch_dir):
-    src = f"{scratch_dir}/src"
-    for i, chunk in enumerate(_claim_chunks(data_root)):
-        _write_part(src, "claims", i, chunk)
-    full = {(r.window_start, r.status): r.claims for r in streams.hourly_window_counts_stream(
-        spark, src, output=f"{scratch_dir}/a", max_files_per_trigger=1).collect()}
-    tight = {(r.window_start, r.status): r.claims for r in streams.hourly_window_counts_stream(
-        spark, src, output=f"{scratch_dir}/b", max_files_per_trigger=1, allowed_lateness="1 hour").collect()}
-    assert set(tight) <= set(full)
-    assert all(tight[k] <= full[k] for k in tight)
-    assert sum(tight.values()) < sum(full.values())  # the shuffled batches hold claims later than an hour
-
-
-def test_sessions_with_generous_lateness_match(spark, data_root, scratch_dir):
-    src = f"{scratch_dir}/src"
-    for i, chunk in enumerate(_claim_chunks(data_root)):
-        _write_part(src, "claims", i, chunk)
-    unbounded = streams.receiver_sessions_stream(spark, src, output=f"{scratch_dir}/a", max_files_per_trigger=2)
-    bounded = streams.receiver_sessions_stream(
-        spark, src, output=f"{scratch_dir}/b", max_files_per_trigger=2, allowed_lateness="3650 days"
-    )
-    assert _rows(bounded) == _rows(unbounded)
