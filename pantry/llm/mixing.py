@@ -46,7 +46,7 @@ def solve_exponent(totals: DataFrame, fits: Callable[[float, float], bool]) -> f
     entropy in nats and how often the scarcest source is repeated when the
     largest is used once. Both fall as the exponent rises.
     """
-    p = F.log("tokens") - F.log(totals.select(F.max("tokens")).scalar())
+    p = F.log(F.col("tokens") / (totals.agg(F.max("tokens")).first()[0] or 1))
     low, high = 0.0, 1.0
     for _ in range(_PASSES):
         tried = [low + (high - low) * i / (_POINTS + 1) for i in range(_POINTS + 1)]

@@ -90,15 +90,16 @@ def _descend(rows: list[np.ndarray], ratio: np.ndarray, good: np.ndarray, cost:
     weights, dual = np.zeros(_FEATURES), np.zeros(len(rows))
     sign = np.where(good, 1.0, -1.0)
     most = cost * len(good) / (2 * np.where(good, good.sum(), (~good).sum()))  # both classes weigh the same
-    scaled = [ratio[r] / np.sqrt(max(len(r), 1)) for r in rows]
-    norms = np.array([x @ x for x in scaled])
+    length = np.sqrt([max(len(r), 1) for r in rows])
+    norms = np.array([ratio[r] @ ratio[r] for r in rows]) / length**2
     random = np.random.default_rng(0)
     for _ in range(rounds):
         for i in random.permutation(np.flatnonzero(norms > 0)):
-            step = (1 - sign[i] * (weights[rows[i]] @ scaled[i])) / norms[i]
+            scaled = ratio[rows[i]] / length[i]
+            step = (1 - sign[i] * (weights[rows[i]] @ scaled)) / norms[i]
             new = min(max(dual[i] + step, 0.0), most[i])
             if new != dual[i]:
-                weights[rows[i]] += (new - dual[i]) * sign[i] * scaled[i]
+                weights[rows[i]] += (new - dual[i]) * sign[i] * scaled
                 dual[i] = new
     return weights * ratio
 
@@ -121,14 +122,16 @@ def fit(texts: pa.Array, good: np.ndarray, cost: float = 1.0, rounds: int = 12)
     rows: list[np.ndarray] = []
     for batch in text_chunks(iter(pa.table({"text": texts}).to_batches())):
         text, feature = features(batch.column("text"))
-        rows += np.split(feature, np.searchsorted(text, np.arange(1, batch.num_rows)))
+        rows += np.split(feature.astype(np.int32), np.searchsorted(text, np.arange(1, batch.num_rows)))
     held = np.arange(len(rows)) % 5 == 0
     if not (0 < good[held].sum() < held.sum() and 0 < good[~held].sum() < (~held).sum()):
         held = np.zeros(len(rows), bool)
 
     def counts(which: np.ndarray) -> np.ndarray:
-        picked = [rows[i] for i in np.flatnonzero(which)]
-        return (np.bincount(np.concatenate(picked), minlength=_FEATURES) + 1) / (len(picked) + 2)
+        total = np.ones(_FEATURES)
+        for i in np.flatnonzero(which):
+            total[rows[i]] += 1  # a text has each n-gram once
+        return total / (which.sum() + 2)
 
     ratio = np.log(counts(~held & good) / counts(~held & ~good))
     weights = _descend([r for r, h in zip(rows, held) if not h], ratio, good[~held], cost, rounds)
