@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 
 from pantry.functions.parsing import parse_int
 from pantry.operators.lookups import flag_known
+from pantry.session import new_work_dir
+from pantry.sources.files import write_table
 
 ACTIONS = ("insert", "update", "delete")
 CHUNK_SIZE = 100_000  # op_seq values per chunk in the presence scan
@@ -131,20 +133,22 @@ def evaluate_changes(changes: DataFrame, table: DataFrame, spec: ChangeSpec) ->
     """Every request with ``reason`` (NULL = not refused) and ``applied``.
 
     ``applied`` is true when the request changed the table; updates and
-    deletes of absent keys are neither refused nor applied.
+    deletes of absent keys are neither refused nor applied. Only the keys of
+    ``table`` are read, so it may repeat rows. The requests are written with
+    what was looked up for them, since several later steps read them.
     """
     key = spec.key
-    ev = typed_changes(changes, spec)
-    ev = flag_known(ev, key, table.select(key), "_present0")
+    typed = typed_changes(changes, spec)
+    ev = flag_known(typed, key, table.select(key), "_present0", wanted=typed)
     orphan = F.lit(False)
     for i, (column, keys) in enumerate(spec.references.items()):
-        ev = flag_known(ev, column, keys, f"_known{i}")
+        ev = flag_known(ev, column, keys, f"_known{i}", wanted=typed)
         orphan = orphan | (uses(column) & F.col(column).isNotNull() & ~F.col(f"_known{i}"))
     if spec.referenced_keys is not None:
-        ev = flag_known(ev, key, spec.referenced_keys, "_referenced")
+        ev = flag_known(ev, key, spec.referenced_keys, "_referenced", wanted=typed)
     else:
         ev = ev.withColumn("_referenced", F.lit(False))
-    ev = ev.withColumn("_orphan", orphan)
+    ev = write_table(ev.withColumn("_orphan", orphan), new_work_dir(ev.sparkSession, "change-lookups"))
 
     ok = F.col("form_reason").isNull()
     act = F.col("action")

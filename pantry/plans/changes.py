@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pantry.functions.parsing import parse_int, parse_iso_date, parse_iso_timestamp
 from pantry.operators.changes import ChangeSpec, apply_evaluated, evaluate_changes
+from pantry.plans.loads import as_parties
 from pantry.schemas import (
     CLAIM_STATUSES,
     FOOD_TYPES,
@@ -121,7 +122,24 @@ def apply_changes(
     spec = _SPECS[table](t)
     current = t.claims_once(*CLAIM_VALUE_COLUMNS) if table == "claims" else t.read(table)
     out = output or new_work_dir(spark, f"{table}-changes")
-    return _apply(evaluate_changes(requests, current, spec), current, spec, out)
+    return _apply(evaluate_changes(requests, t.read(table), spec), current, spec, out)
+
+
+def apply_provider_changes(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Apply provider_changes to providers and receiver_changes to receivers; returns both new tables as one.
+
+    The new tables and the refused requests with their reasons are written to
+    ``table`` and ``rejects`` below ``<output>/batch=<change table>``.
+    """
+    t = Tables(spark, path)
+    out = output or new_work_dir(spark, "provider-changes")
+    changed = [
+        as_parties(
+            apply_changes(spark, path, table, t.read(batch), f"{out}/batch={batch}"), table, F.lit(table).alias("table_name")
+        )
+        for batch, table in [("provider_changes", "providers"), ("receiver_changes", "receivers")]
+    ]
+    return changed[0].unionByName(changed[1])
 
 
 def evaluated_listing_changes(t: Tables) -> DataFrame:
@@ -129,7 +147,7 @@ def evaluated_listing_changes(t: Tables) -> DataFrame:
 
 
 def evaluated_claim_changes(t: Tables) -> DataFrame:
-    return evaluate_changes(t.claim_changes, t.claims_once(*CLAIM_VALUE_COLUMNS), claim_spec(t))
+    return evaluate_changes(t.claim_changes, t.claims, claim_spec(t))
 
 
 def _apply(evaluated: DataFrame, table: DataFrame, spec: ChangeSpec, output: str) -> DataFrame:
@@ -157,7 +175,7 @@ def apply_claim_changes(spark: SparkSession, path: str, output: str | None = Non
     spec = claim_spec(t)
     out = output or new_work_dir(spark, "claim-changes")
     table = t.claims_once(*CLAIM_VALUE_COLUMNS)
-    evaluated = evaluate_changes(t.claim_changes, table, spec)
+    evaluated = evaluate_changes(t.claim_changes, t.claims, spec)
     return _apply(evaluated, table, spec, out)
 
 

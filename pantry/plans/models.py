@@ -3,10 +3,8 @@
 Features are built with DataFrame aggregates and joins (claims are
 rolled up per listing or per receiver before they meet other tables);
 training and scoring use Spark ML, which fits on partitioned data
-without collecting it. The feature frame is persisted (memory, spilling
-to disk) only while a model is fitted, because every fit stage and
-every optimiser iteration reads it again; a lost block is recomputed
-from lineage.
+without collecting it. Features are written to the shared checkpoint
+folder once; fitting and scoring both read them from there.
 """
 
 from __future__ import annotations
@@ -17,21 +15,29 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.schemas import CANCELLED, COMPLETED, FOOD_TYPES, MEAL_TYPES, PENDING
+from pantry.schemas import CANCELLED, COMPLETED, FOOD_TYPES, MEAL_TYPES, PENDING, PROVIDER_TYPES, RECEIVER_TYPES
+from pantry.session import new_work_dir
+from pantry.sources.files import write_table
 from pantry.sources.tables import Tables
 
 # ---------------------------------------------------------------- completion model
 
 CATEGORICAL = ["food_type", "meal_type", "provider_type", "provider_kind", "receiver_kind", "same_city"]
 NUMERIC = ["quantity", "claim_hour", "days_to_expiry"]
+MISSING = [f"{c}_missing" for c in NUMERIC]
+PLACEHOLDER_DATES = ("1900-01-01", "2099-12-31")  # stand for "no expiry date known"
 
 
 def claim_features(t: Tables) -> DataFrame:
-    """One row per distinct claim with listing, provider and receiver attributes."""
+    """One row per distinct claim with listing, provider and receiver attributes.
+
+    Categories outside the form lists are one level, "(other)", so the number
+    of features doesn't grow with the spellings in the data. A missing number
+    is 0 with a flag of its own.
+    """
     listings = t.food_listings.select(
         "food_id", "quantity", "expiry_date", "provider_id", "provider_type", "location", "food_type", "meal_type"
     )
@@ -40,25 +46,24 @@ def claim_features(t: Tables) -> DataFrame:
         "receiver_id", F.col("type").alias("receiver_kind"), F.col("city").alias("receiver_city")
     )
     claims = t.claims_once("food_id", "receiver_id", "status", "timestamp")
-    joined = (
-        claims.join(listings, on="food_id", how="left")
-        .join(providers, on="provider_id", how="left")
-        .join(receivers, on="receiver_id", how="left")
-    )
-    # Missing and blank categories become one explicit level each (the encoder needs non-empty labels).
+    listings = listings.join(providers, on="provider_id", how="left")  # before the claims, which are many more
+    joined = claims.join(listings, on="food_id", how="left").join(receivers, on="receiver_id", how="left")
+    lists = {"food_type": FOOD_TYPES, "meal_type": MEAL_TYPES, "provider_type": PROVIDER_TYPES,
+             "provider_kind": PROVIDER_TYPES, "receiver_kind": RECEIVER_TYPES}
     text = [
-        F.when(F.col(c).isNull(), F.lit("(missing)")).when(F.trim(F.col(c)) == "", F.lit("(blank)"))
-        .otherwise(F.col(c)).alias(c)
-        for c in ["food_type", "meal_type", "provider_type", "provider_kind", "receiver_kind"]
+        F.when(F.col(c).isNull(), "(missing)").when(F.col(c).isin(*allowed), F.col(c)).otherwise("(other)").alias(c)
+        for c, allowed in lists.items()
     ]
+    expiry = F.when(~F.col("expiry_date").cast("string").isin(*PLACEHOLDER_DATES), F.col("expiry_date"))
+    numbers = {"quantity": F.col("quantity"), "claim_hour": F.hour("timestamp"),
+               "days_to_expiry": F.datediff(expiry, F.to_date("timestamp"))}
     return joined.select(
         "claim_id",
         "status",
         *text,
         F.when(F.col("location") == F.col("receiver_city"), "yes").otherwise("no").alias("same_city"),
-        F.coalesce(F.col("quantity"), F.lit(0)).cast("double").alias("quantity"),
-        F.coalesce(F.hour("timestamp"), F.lit(12)).cast("double").alias("claim_hour"),
-        F.coalesce(F.datediff("expiry_date", F.to_date("timestamp")), F.lit(0)).cast("double").alias("days_to_expiry"),
+        *[F.coalesce(number, F.lit(0)).cast("double").alias(c) for c, number in numbers.items()],
+        *[number.isNull().cast("double").alias(f"{c}_missing") for c, number in numbers.items()],
     )
 
 
@@ -68,7 +73,7 @@ def completion_pipeline() -> Pipeline:
     )
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC + MISSING, outputCol="features")
     # LogisticRegression standardises internally, so no separate scaling pass is needed.
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=1000, regParam=0.01)
     return Pipeline(stages=[indexer, encoder, assembler, lr])
@@ -98,11 +103,8 @@ def claim_completion_model(spark: SparkSession, path: str) -> DataFrame:
     Returns one row per Pending claim: claim_id and the predicted
     probability that it will be completed.
     """
-    features = claim_features(Tables(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = fit_completion_model(features)
-    finally:
-        features.unpersist()
+    features = write_table(claim_features(Tables(spark, path)), new_work_dir(spark, "claim-features"))
+    model = fit_completion_model(features)
     scored = model.transform(features.where(F.col("status") == PENDING))
     return scored.select("claim_id", vector_to_array(F.col("probability"))[1].alias("completion_probability"))
 
@@ -229,7 +231,7 @@ def receiver_features(t: Tables) -> DataFrame:
 
 def receiver_segments(spark: SparkSession, path: str, k: int = SEGMENTS, seed: int = 11) -> DataFrame:
     """Cluster receivers by claiming behaviour with k-means on standardised features."""
-    feats = receiver_features(Tables(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = write_table(receiver_features(Tables(spark, path)), new_work_dir(spark, "receiver-features"))
     inputs = [c for c in feats.columns if c not in ("receiver_id", "claims")]
     pipeline = Pipeline(
         stages=[
@@ -238,11 +240,7 @@ def receiver_segments(spark: SparkSession, path: str, k: int = SEGMENTS, seed: i
             KMeans(k=k, seed=seed, maxIter=1000, featuresCol="features", predictionCol="segment"),
         ]
     )
-    try:
-        model = pipeline.fit(feats)
-    finally:
-        feats.unpersist()
-    return model.transform(feats).select(
+    return pipeline.fit(feats).transform(feats).select(
         "receiver_id", F.col("segment").cast("int").alias("segment"), "claims", "completion_rate", "mean_hour"
     )
 

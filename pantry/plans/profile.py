@@ -59,7 +59,7 @@ def column_types(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = []
     for table in STORED_TABLES:
-        schema = spark.read.parquet(f"{path.rstrip('/')}/{table}.parquet").schema
+        schema = spark.read.parquet(Tables(spark, path).location(table)).schema
         for position, field in enumerate(schema.fields, start=1):
             name = type_name(field.dataType)
             rows.append((table, field.name, position, _TYPE_NAMES.get(name, name), position == 1))

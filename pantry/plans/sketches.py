@@ -1,17 +1,15 @@
 """Bounded-memory estimates: distinct counts, quantiles, heavy hitters.
 
-* Distinct receivers use HyperLogLog sketches (``hll_sketch_agg``), which
-  merge: per-listing sketches are built first (one row per listing, so the
-  listing join is one-to-one however hot a listing is) and unioned per
-  location (``hll_union_agg``). lg_k = 14 gives about 0.8 % relative
+* Distinct receivers use HyperLogLog sketches (``hll_sketch_agg``), one per
+  location or day: each task sketches its own rows and only sketches are
+  merged. Repeated pairs of listing and receiver are dropped before listings
+  are joined, so a hot listing brings each receiver once. lg_k = 14 gives about 0.8 % relative
   standard error, and small sets are counted almost exactly.
 * Quantiles use ``percentile_approx`` (a Greenwald-Khanna style summary)
   with accuracy 10 000, i.e. a rank error of at most n / 10 000.
-* Heavy hitters use the frequent-items algorithm of Karp, Schenker and
-  Papadimitriou (``DataFrame.stat.freqItems``): one pass with at most
-  1 / support counters per partition, no false negatives above the
-  support. The at most 1 / support candidates are then counted exactly;
-  no step shuffles all claims.
+* Heavy hitters are picked by their raw row counts, which each task sums
+  for its own rows first. The few candidates are then counted exactly; no
+  step shuffles all claims.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.001  # a heavy listing has at least 0.1 % of all claims
 DISTINCT_RSD = 0.005  # relative standard error of the distinct-claims estimate
 DISTINCT_MARGIN = 0.05  # ten standard errors: N >= estimate / (1 + margin)
-CANDIDATE_MARGIN = 0.9  # frequent-items support sits 10 % below the smallest heavy share
 
 APPROX_DISTINCT_RECEIVERS_PER_LOCATION_SQL = """
 select f.location, count(distinct c.receiver_id) as receivers
@@ -38,15 +35,11 @@ group by f.location
 def approx_distinct_receivers_per_location(spark: SparkSession, path: str) -> DataFrame:
     """Estimated distinct receivers per listing location (HLL sketches, merged)."""
     t = Tables(spark, path)
-    per_food = (
-        t.claims.where(F.col("food_id").isNotNull())
-        .groupBy("food_id")
-        .agg(F.hll_sketch_agg("receiver_id", HLL_LG_K).alias("sketch"))
-    )
+    pairs = t.claims.where(F.col("food_id").isNotNull()).select("food_id", "receiver_id").distinct()
     return (
-        per_food.join(t.food_listings.select("food_id", "location"), on="food_id", how="inner")
+        pairs.join(t.food_listings.select("food_id", "location"), on="food_id", how="inner")
         .groupBy("location")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("receivers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("receiver_id", HLL_LG_K)).alias("receivers"))
     )
 
 
@@ -91,11 +84,10 @@ def heavy_hitter_foods(spark: SparkSession, path: str) -> DataFrame:
 
     1. One scan counts claim rows with a food_id and estimates the number
        N of distinct claims among them (HLL, relative error 0.5 %).
-    2. The frequent-items pass runs over the raw rows. Copies of a claim
-       only raise a listing's raw count, so any listing with 0.1 % of the
-       distinct claims has a raw share of at least 0.1 % x N / rows; the
-       support is set a margin below that. It yields at most 1 / support
-       candidates, a proven bound, so they are broadcast.
+    2. Rows are counted per listing. Copies of a claim only raise a listing's
+       count, so every listing with 0.1 % of the distinct claims has at least
+       0.1 % x N rows. No more than 1000 x rows / N listings can have that
+       many, a proven bound, so these candidates are broadcast.
     3. Only the candidates' rows are deduplicated and counted exactly.
 
     est_claims is exact. The cut is 0.1 % of a lower bound on N (N
@@ -112,10 +104,8 @@ def heavy_hitter_foods(spark: SparkSession, path: str) -> DataFrame:
     if not stats["rows"]:
         return spark.createDataFrame([], schema)
     n_low = stats["distinct"] / (1 + DISTINCT_MARGIN)
-    support = CANDIDATE_MARGIN * HEAVY_SHARE * n_low / stats["rows"]
-    candidates = with_food.stat.freqItems(["food_id"], support=support).select(
-        F.explode("food_id_freqItems").alias("food_id")
-    )
+    rows = with_food.groupBy("food_id").agg(F.count(F.lit(1)).alias("rows"))
+    candidates = rows.where(F.col("rows") >= F.lit(HEAVY_SHARE * n_low)).select("food_id")
     counts = (
         with_food.join(F.broadcast(candidates), on="food_id", how="left_semi")
         .distinct()

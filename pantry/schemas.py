@@ -31,6 +31,12 @@ CLAIM_UPLOAD = _schema(
     ("upload_line", _L), ("claim_id", _S), ("food_id", _S), ("receiver_id", _S), ("status", _S),
     ("timestamp", _S),
 )
+PROVIDER_UPLOAD = _schema(
+    ("upload_line", _L), ("provider_id", _S), ("name", _S), ("type", _S), ("address", _S), ("city", _S), ("contact", _S)
+)
+RECEIVER_UPLOAD = _schema(
+    ("upload_line", _L), ("receiver_id", _S), ("name", _S), ("type", _S), ("city", _S), ("contact", _S)
+)
 
 # Form change requests: text values plus the list of columns an update sets.
 LISTING_CHANGES = _schema(
@@ -50,6 +56,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "claims": CLAIMS,
     "listing_upload": LISTING_UPLOAD,
     "claim_upload": CLAIM_UPLOAD,
+    "provider_upload": PROVIDER_UPLOAD,
+    "receiver_upload": RECEIVER_UPLOAD,
     "listing_changes": LISTING_CHANGES,
     "claim_changes": CLAIM_CHANGES,
 }

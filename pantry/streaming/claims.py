@@ -23,13 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pantry.operators.sessions import GAP_MINUTES, session_buckets, stitch_sessions
-from pantry.operators.lookups import flag_known
-from pantry.plans.loads import CLAIM_COLUMNS, EARLY_REASONS, check_claim_lines, known_food_ids
+from pantry.plans.loads import CLAIM_COLUMNS, check_claim_upload
 from pantry.schemas import CLAIM_UPLOAD, CLAIMS
 from pantry.session import new_work_dir
-from pantry.sources.files import write_table
 from pantry.sources.tables import Tables
-from pantry.streaming.io import BatchLog, run_to_completion, table_stream
+from pantry.streaming.io import BatchLog, VersionedTable, run_to_completion, table_stream
 
 
 CLAIMS_PER_DAY_STREAM_SQL = """
@@ -155,19 +153,6 @@ def receiver_sessions_stream(
     return stitch_sessions(current, "receiver_id").select("receiver_id", "session_start", "session_end", "claims")
 
 
-def _snapshot(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read the table at ``path``, writing ``build()`` there first if it does not exist yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # not written yet: this is the first start
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return write_table(build(), path)
-
-
-# One checked upload line: typed claim columns, the result of the per-line
-# checks (an early reason or orphan_reference, NULL when both pass) and
-# whether the claim_id was stored before the stream began.
 def receiver_sessions(spark: SparkSession, path: str) -> DataFrame:
     """Claiming sessions per receiver over the stored claims, as a batch job.
 
@@ -182,97 +167,49 @@ def receiver_sessions(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-_CHECKED = T.StructType([
-    T.StructField("upload_line", T.LongType()), *CLAIMS.fields,
-    T.StructField("check", T.StringType()), T.StructField("stored", T.BooleanType()),
-])
-# The decision for one upload line: its claim columns and its reason (NULL = accepted).
-_DECIDED = T.StructType([T.StructField("upload_line", T.LongType()), *CLAIMS.fields,
-                         T.StructField("reason", T.StringType())])
-
-
-def _early_ok(check: F.Column) -> F.Column:
-    return ~F.coalesce(check.isin(*EARLY_REASONS), F.lit(False))
-
-
-def decide_claim_lines(lines: DataFrame) -> DataFrame:
-    """Reasons for early-passing lines from their claim_id group.
-
-    The smallest upload_line of a claim_id wins; it is refused as
-    duplicate_key when the claim was stored before, as orphan_reference
-    when a reference is unknown, else accepted. Every other line of the
-    group is a duplicate_key. ``min`` per claim_id is an aggregate joined
-    back, so a claim_id repeated on many lines spreads over tasks.
-    """
-    firsts = lines.groupBy("claim_id").agg(F.min("upload_line").alias("_first"))
-    reason = (
-        F.when(F.col("stored") | (F.col("upload_line") > F.col("_first")), F.lit("duplicate_key"))
-        .when(F.col("check") == "orphan_reference", F.lit("orphan_reference"))
-    )
-    return lines.join(firsts, on="claim_id", how="inner").select(
-        "upload_line", *CLAIM_COLUMNS, reason.alias("reason")
-    )
-
-
 def stream_claim_upload(
     spark: SparkSession, path: str, output: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Ingest claim_upload as a stream into a claims table and a quarantine table.
-
-    Lines are deduplicated on upload_line with streaming state (copies of
-    a line may land in different batches). Each micro-batch
-
-    1. runs the per-line checks (integer and timestamp text, known
-       references, claim_id stored when the stream first started: both
-       lists are snapshots taken at the first start, so replays decide
-       alike) and writes them to the checked-lines log;
-    2. re-decides every claim_id the batch touches over all its
-       early-passing lines seen so far (this batch and earlier ones, read
-       from the log with a semi join on the touched ids): the smallest
-       upload_line wins, whatever order lines arrive in;
-    3. writes the decisions of those lines (and the early rejects of the
-       batch) to the decisions log.
-
-    Both logs keep one folder per batch id, overwritten when a batch is
-    replayed, so a stop at any point loses and duplicates nothing. The
-    claims table is the latest decision per upload_line that accepts it,
-    the quarantine the latest that refuses it (merge on read); a line that
-    arrives late with a smaller upload_line thus takes its claim_id over
-    from a line accepted before it.
+    """Ingest claim_upload as a stream into a claims table and a quarantine table; returns the accepted lines.
+
+    The stream adds each arriving batch of lines to a log, one folder a batch,
+    which a replay overwrites: a stop at any point loses and repeats nothing.
+    When all lines that are there have been taken in, the whole log is checked
+    by the rules of ``load_claim_upload``. So a smaller upload_line that comes
+    late takes its claim_id over, and a claim is accepted once its listing and
+    receiver are known, even if they were stored after it had arrived.
+
+    Claims stored when the stream first started keep their claim_id: they are
+    copied once. Every run publishes its decisions as a new version, and
+    ``stream_claims`` and ``stream_quarantine`` read the last finished one.
     """
     out = output or new_work_dir(spark, "claim-upload-stream")
     t = Tables(spark, path)
-    # Snapshots taken when the stream first starts, so every batch (and any
-    # replay after a restart) decides against the same stored state.
-    known = _snapshot(spark, f"{out}/known_foods", lambda: known_food_ids(t).distinct())
-    stored_ids = _snapshot(spark, f"{out}/stored_claim_ids", lambda: t.claims.select("claim_id").distinct())
-    checked_log, decisions_log = BatchLog(f"{out}/checked"), BatchLog(f"{out}/decisions")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        checked = check_claim_lines(batch, t, known, refuse_stored_keys=False)
-        checked = flag_known(checked, "claim_id", stored_ids, "stored").withColumnRenamed("reason", "check")
-        checked_log.write(checked.select(*_CHECKED.fieldNames()), batch_id)
-        current = spark.read.schema(_CHECKED).parquet(checked_log.path(batch_id))
-        touched = current.where(_early_ok(F.col("check"))).select("claim_id").distinct()
-        history = (
-            checked_log.read(spark, _CHECKED)
-            .where((F.col("batch") <= batch_id) & _early_ok(F.col("check")))
-            .join(touched, on="claim_id", how="left_semi")
-        )
-        early_rejects = current.where(~_early_ok(F.col("check"))).select(
-            "upload_line", *CLAIM_COLUMNS, F.col("check").alias("reason")
-        )
-        decisions_log.write(decide_claim_lines(history).unionByName(early_rejects), batch_id)
-
-    lines = table_stream(spark, path, "claim_upload", CLAIM_UPLOAD, max_files_per_trigger).dropDuplicates(
-        ["upload_line"]
-    )
-    run_to_completion(lines, f"{out}/checkpoint", process, output_mode="append", name="claim_upload_ingest")
-    latest = decisions_log.latest(spark, _DECIDED, ["upload_line"])
-    return latest.where(F.col("reason").isNull()).drop("reason")
+    before = VersionedTable(spark, f"{out}/stored_claims", CLAIMS)
+    if before.latest() is None:
+        before.publish(t.claims_once(*CLAIM_COLUMNS[1:]))
+    log = BatchLog(f"{out}/lines")
+    arriving = table_stream(spark, path, "claim_upload", CLAIM_UPLOAD, max_files_per_trigger)
+    run_to_completion(arriving, f"{out}/checkpoint", log.write, output_mode="append", name="claim_upload_ingest")
+    checked = check_claim_upload(t, upload=log.read(spark, CLAIM_UPLOAD).drop("batch"), stored_keys=before.latest())
+    decided = _decided(spark, out).publish(checked.withColumn("refused", F.col("reason").isNotNull()), "refused")
+    return decided.where(~F.col("refused")).select("upload_line", *CLAIM_COLUMNS)
+
+
+def _decided(spark: SparkSession, output: str) -> VersionedTable:
+    """The decision for each upload line: its claim columns and its reason (NULL = accepted)."""
+    line, reason, refused = (T.StructField(*f) for f in [
+        ("upload_line", T.LongType()), ("reason", T.StringType()), ("refused", T.BooleanType())
+    ])
+    return VersionedTable(spark, f"{output}/decided", T.StructType([line, *CLAIMS.fields, reason, refused]))
+
+
+def stream_claims(spark: SparkSession, output: str) -> DataFrame:
+    """The claims table of a claim upload stream: the claims stored before it and the accepted lines."""
+    accepted = _decided(spark, output).latest().where(~F.col("refused"))
+    return VersionedTable(spark, f"{output}/stored_claims", CLAIMS).latest().unionByName(accepted.select(*CLAIM_COLUMNS))
 
 
 def stream_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """Refused lines of a claim upload stream written below ``output``, with their reasons."""
-    latest = BatchLog(f"{output}/decisions").latest(spark, _DECIDED, ["upload_line"])
-    return latest.where(F.col("reason").isNotNull()).select("upload_line", "reason")
+    return _decided(spark, output).latest().where(F.col("refused")).select("upload_line", "reason")

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pantry.sources.tables import Tables
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+
+def _matching(spark: SparkSession, pattern: str) -> list:
+    """Status of the files and folders that match ``pattern`` on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    return list(fs.globStatus(hpath) or [])
 
 
 def table_stream(
@@ -21,17 +23,18 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` below ``path`` with an explicit schema.
 
-    ``<path>/<name>.parquet`` may be a folder that receives new files (the
+    The table's location may be a folder that receives new files (the
     usual landing zone) or a single file, streamed from its folder through
     a file-name filter.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    location = f"{path.rstrip('/')}/{name}.parquet"
-    if _is_directory(spark, location):
+    location = Tables(spark, path).location(name)
+    if any(found.isDirectory() for found in _matching(spark, location)):
         return reader.parquet(location)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path.rstrip("/"))
+    folder, file = location.rsplit("/", 1)
+    return reader.option("pathGlobFilter", file).parquet(folder)
 
 
 class BatchLog:
@@ -71,6 +74,34 @@ class BatchLog:
         )
 
 
+class VersionedTable:
+    """A table that is published whole, each version in a folder of its own.
+
+    Readers get the last finished version, told by the ``_SUCCESS`` file that
+    Spark writes last, so one that was cut short is never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _last(self, pattern: str) -> int:
+        found = [str(status.getPath()) for status in _matching(self.spark, f"{self.root}/{pattern}")]
+        return max((int(path.rsplit("version=", 1)[1].split("/")[0]) for path in found), default=0)
+
+    def _read(self, version: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/version={version}")
+
+    def latest(self) -> DataFrame | None:
+        """The last finished version, or None if there is none."""
+        version = self._last("version=*/_SUCCESS")
+        return self._read(version) if version else None
+
+    def publish(self, df: DataFrame, *partition_by: str) -> DataFrame:
+        version = self._last("version=*") + 1
+        df.select(*self.schema.fieldNames()).write.partitionBy(*partition_by).parquet(f"{self.root}/version={version}")
+        return self._read(version)
+
+
 def run_to_completion(
     stream: DataFrame,
     checkpoint: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 
 import pytest
 
@@ -124,3 +125,44 @@ def test_plain_csv_with_quotes_and_line_breaks(spark, scratch_dir):
     rows = upload_from_csv(spark, f"{scratch_dir}/plain.csv", SCHEMAS["listing_upload"]).orderBy("upload_line").collect()
     assert [r.food_name for r in rows] == dishes
     assert [r.upload_line for r in rows] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_provider_and_receiver_loads_match_replay(spark, data_root, dataset, scratch_dir):
+    folder = f"{data_root}/{dataset}"
+    want, refused = [], []
+    for source, table in loads.PARTY_UPLOADS.items():
+        key = table[:-1] + "_id"
+        taken = {r[key] for r in brute.rows(folder, table)}
+        for r in sorted(brute.rows(folder, source), key=lambda r: r["upload_line"]):
+            number = brute.parse_int(r[key])
+            if number is None or number in taken:
+                refused.append((source, r["upload_line"], "bad_key" if number is None else "duplicate_key"))
+                continue
+            taken.add(number)
+            want.append((source, r["upload_line"], number, r["name"], r["type"], r.get("address"), r["city"], r["contact"]))
+    got = loads.load_provider_upload(spark, folder, output=f"{scratch_dir}/out")
+    assert got.columns == ["source", "upload_line", "id", "name", "type", "address", "city", "contact"]
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+    quarantine = [
+        (source, r.upload_line, r.reason)
+        for source in loads.PARTY_UPLOADS
+        for r in spark.read.parquet(f"{scratch_dir}/out/source={source}/quarantine").collect()
+    ]
+    assert sorted(quarantine) == sorted(refused)
+
+
+def test_each_upload_is_scanned_a_few_times(spark, data_root):
+    from pantry.plans import changes
+
+    def scans(df, *columns):
+        """Reads of the table that begins with a number and then these text columns."""
+        start = r"Relation \[\w+#\d+L," + ",".join(rf"{c}#\d+" for c in columns) + ","
+        return len(re.findall(start, df._jdf.queryExecution().optimizedPlan().toString()))
+
+    folder = f"{data_root}/odd"
+    rejects = loads.upload_rejects(spark, folder)
+    # Once as it is, for its first lines, for its claim and receiver ids, and for its food ids in both listing tables.
+    assert scans(rejects, "claim_id", "food_id") == 6
+    assert scans(rejects, "food_id", "food_name") == 0  # the listings are checked and written before
+    assert scans(changes.change_rejects(spark, folder), "action") == 0  # likewise

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pantry.operators.sessions import session_buckets, stitch_sessions
+from pantry import schemas
 from pantry.plans import loads, reports
 from pantry.sources.tables import Tables
 from pantry.streaming import claims as streams
@@ -181,6 +182,33 @@ def test_claim_upload_stream_any_arrival_order(spark, data_root, scratch_dir):
     assert _rows(streams.stream_quarantine(spark, out)) == _rows(want_q)
 
 
+def test_claim_upload_stream_knows_later_references_and_recovers(spark, scratch_dir):
+    """Made-up tables: claim 11 names a listing and a receiver that are stored after it arrived."""
+    src, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
+
+    def store(name, schema, rows, index=0):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/{name}.parquet/part={index}")
+
+    listing = ("Soup", 1, None, None, None, None, None, None)
+    store("food_listings", schemas.FOOD_LISTINGS, [(1, *listing)])
+    store("receivers", schemas.RECEIVERS, [(1, "R", "NGO", "Vale", "c")])
+    store("providers", schemas.PROVIDERS, [])
+    store("listing_upload", schemas.LISTING_UPLOAD, [])
+    store("claims", schemas.CLAIMS, [(5, 1, 1, "Pending", None)] * 2)
+    store("claim_upload", schemas.CLAIM_UPLOAD, [
+        (1, "10", "1", "1", "Pending", ""), (2, "11", "2", "2", "Pending", ""), (3, "5", "1", "1", "Pending", ""),
+    ])
+    os.makedirs(f"{out}/stored_claims/version=1/_temporary")  # left by a run that was stopped in its first write
+    assert [r.claim_id for r in streams.stream_claim_upload(spark, src, output=out).collect()] == [10]
+    refused = {1: None, 2: "orphan_reference", 3: "duplicate_key"}
+    assert dict(streams.stream_quarantine(spark, out).collect()) == {k: v for k, v in refused.items() if v}
+    store("food_listings", schemas.FOOD_LISTINGS, [(2, *listing)], 1)
+    store("receivers", schemas.RECEIVERS, [(2, "S", "NGO", "Vale", "c")], 1)
+    assert sorted(r.claim_id for r in streams.stream_claim_upload(spark, src, output=out).collect()) == [10, 11]
+    assert [tuple(r) for r in streams.stream_quarantine(spark, out).collect()] == [(3, "duplicate_key")]
+    assert sorted(r.claim_id for r in streams.stream_claims(spark, out).collect()) == [5, 10, 11]
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [
