@@ -21,7 +21,8 @@ greater ones.
   its classes was compared. A link within a class couldn't change the
   classes, so nothing is lost by leaving those out. Nor is it by leaving out
   documents with so many shingles of their own that no partner of the sizes
-  in the band could overlap them enough.
+  in the band could overlap them enough, or pairs that differ in more
+  parities of their shingles than near-duplicates can differ in shingles.
 * Equal texts are one document throughout.
 """
 
@@ -43,6 +44,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 20
 _MORE_CENTRES = 64
+_PARITY_WORDS = 16  # 64-bit words for the parities of a bag
 ROWS = 4  # registers a band: a pair at 0.8 shares no band in 3 of 100,000 cases
 
 
@@ -120,7 +122,13 @@ def _bags(shingle: int):
             element = element[np.lexsort((element, of))]
             cuts = np.searchsorted(of, np.arange(batch.num_rows + 1))
             bags = [element[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(bags, pa.binary())], names=["doc_id", "bag"])
+            # One bit for each class of elements: is their number odd?
+            parity = np.zeros((batch.num_rows, _PARITY_WORDS), np.uint64)
+            word = (element >> np.uint64(6)) % np.uint64(_PARITY_WORDS)
+            np.bitwise_xor.at(parity, (of, word.astype(np.int64)), np.uint64(1) << (element & np.uint64(63)))
+            offsets = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * _PARITY_WORDS)
+            parities = pa.ListArray.from_arrays(offsets, pa.array(parity.ravel().view(np.int64)))
+            yield pa.record_batch([batch.column("doc_id"), pa.array(bags, pa.binary()), parities], names=["doc_id", "bag", "parity"])
 
     return run
 
@@ -186,13 +194,13 @@ def _alone_in_block(table: pa.Table) -> pa.Table:
 
 
 def _sizes(members: DataFrame, bags: DataFrame) -> DataFrame:
-    """(doc_id, size, alone): elements of each member's bag, and how many of them no other member has."""
+    """(doc_id, size, parity, alone): elements of each member's bag, their parities, and how many no other member has."""
     spark = members.sparkSession
     bags = bags.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     blocks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 16)
     dealt = bags.mapInArrow(_count_alone(blocks), "block long, elements binary, docs binary")
     alone = dealt.groupBy("block").applyInArrow(_alone_in_block, "doc_id long, alone long").groupBy("doc_id").agg(F.sum("alone").alias("alone"))
-    return bags.select("doc_id", (F.octet_length("bag") / 8).alias("size")).join(alone, "doc_id", "left").fillna(0, ["alone"])
+    return bags.select("doc_id", (F.octet_length("bag") / 8).alias("size"), "parity").join(alone, "doc_id", "left").fillna(0, ["alone"])
 
 
 def _able(members: DataFrame, similarity: float) -> DataFrame:
@@ -221,12 +229,15 @@ def _link(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
             return classes
         order = Window.partitionBy("band").orderBy(F.col("reach").desc(), "doc_id")
         centre = placed.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= centres)
-        about = {"doc_id": "_centre", "component": "_class", "size": "_size", "alone": "_alone"}
+        about = {"doc_id": "_centre", "component": "_class", "size": "_size", "alone": "_alone", "parity": "_parity"}
         centre = centre.select("band", *[F.col(name).alias(new) for name, new in about.items() if name in centre.columns])
         met = placed.join(centre, "band").where("component != _class")
         if centres > 1:
             shared = F.least(F.col("size") - F.col("alone"), F.col("_size") - F.col("_alone"))
             met = met.where(shared >= similarity * (F.col("size") + F.col("_size") - shared) - 1e-9)
+            # An element that only one of two bags has changes one parity, so they differ by as many elements as parities at least.
+            differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("_parity")[i])) for i in range(_PARITY_WORDS))
+            met = met.where(differ * (1 + similarity) <= (1 - similarity) * (F.col("size") + F.col("_size")) + 1e-9)
         pairs = met.select(F.least("doc_id", "_centre").alias("src"), F.greatest("doc_id", "_centre").alias("dst")).distinct()
         pairs = _stored(pairs.join(tested, ["src", "dst"], "left_anti"))
         known = classes.where("node != component").select(F.col("component").alias("src"), F.col("node").alias("dst"))
@@ -256,7 +267,7 @@ def near_duplicate_classes(
     sizes = keys.groupBy("band").agg(F.count("*").alias("_size")).where("_size > 1")
     shared = _stored(keys.join(sizes, "band"))
     reach = shared.groupBy("doc_id").agg(F.sum("_size").alias("reach"))
-    bags = _stored(texts.join(reach, "doc_id", "left_semi").mapInArrow(_bags(shingle), "doc_id long, bag binary"))
+    bags = _stored(texts.join(reach, "doc_id", "left_semi").mapInArrow(_bags(shingle), "doc_id long, bag binary, parity array<long>"))
     classes = _link(shared.join(reach, "doc_id").select("band", "doc_id", "reach"), bags, similarity)
     classes = classes.select(F.col("node").alias("first"), "component")
     known = first.select("copy_of", "first").join(classes, "first", "left")
