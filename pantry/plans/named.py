@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +49,14 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 DEFAULT_TITLE = "Provider with the most completed claims"
 
 
-def run_named_report(spark: SparkSession, path: str, title: str = DEFAULT_TITLE) -> DataFrame:
-    """The rows of the report called ``title`` (see ``REPORTS`` for the titles)."""
+def run_named_report(spark: SparkSession, path: str, title: str = DEFAULT_TITLE, text: str | None = None) -> DataFrame:
+    """The rows of the report called ``title`` (see ``REPORTS``); ``text`` is what a search report looks for."""
     try:
         report = REPORTS[title]
     except KeyError:
         raise KeyError(f"unknown report {title!r}; choose one of: {', '.join(REPORTS)}") from None
-    return report(spark, path)
+    if text is None:
+        return report(spark, path)
+    if "text" not in inspect.signature(report).parameters:
+        raise ValueError(f"report {title!r} doesn't search for a text")
+    return report(spark, path, text=text)

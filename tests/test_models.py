@@ -122,3 +122,29 @@ def test_every_named_report_runs(spark, data_root):
     for title, report in named.REPORTS.items():
         assert named.run_named_report(spark, f"{data_root}/sf0.001", title).columns == report(
             spark, f"{data_root}/sf0.001").columns, title
+
+
+def test_report_picker_passes_the_search_text(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    city = next(r["city"] for r in brute.rows(folder, "providers") if r["city"])
+    got = named.run_named_report(spark, folder, "Providers in a city", text=city).collect()
+    assert got and normalized(got) == normalized(reports.providers_in_city_search(spark, folder, city).collect())
+    with pytest.raises(ValueError, match="search"):
+        named.run_named_report(spark, folder, "Claims per day", text="vale")
+
+
+def test_placeholder_dates_and_stray_spellings_in_features(spark, scratch_dir):
+    """Made-up rows: one claim on a dated listing, one on a listing with a placeholder date."""
+    for name, rows, schema in [
+        ("providers", [(1, "P", "Food Truck", "x", "Vale", "c")], PROVIDERS),
+        ("receivers", [(1, "R", "NGO", "Vale", "c")], RECEIVERS),
+        ("food_listings", [(i, "Soup", None, day, 1, "restaurant", "Vale", "Vegan", None)
+                           for i, day in [(1, dt.date(2025, 1, 3)), (2, dt.date(2099, 12, 31))]], FOOD_LISTINGS),
+        ("claims", [(i, i, 1, "Pending", dt.datetime(2025, 1, 1, 9)) for i in (1, 2)], CLAIMS),
+    ]:
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    dated, placeholder = models.claim_features(Tables(spark, scratch_dir)).orderBy("claim_id").collect()
+    assert (dated.days_to_expiry, dated.days_to_expiry_missing) == (2, 0)
+    assert (placeholder.days_to_expiry, placeholder.days_to_expiry_missing) == (0, 1)
+    assert (dated.provider_type, dated.provider_kind, dated.receiver_kind, dated.meal_type) == ("(other)", "(other)", "NGO", "(missing)")
+    assert (dated.quantity, dated.quantity_missing) == (0, 1)
