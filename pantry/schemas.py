@@ -38,6 +38,9 @@ RECEIVER_UPLOAD = _schema(
     ("upload_line", _L), ("receiver_id", _S), ("name", _S), ("type", _S), ("city", _S), ("contact", _S)
 )
 
+# Whole CSV files as text, one row each.
+CSV_FILES = _schema(("file_id", _L), ("table_name", _S), ("content", _S))
+
 # Form change requests: text values plus the list of columns an update sets.
 LISTING_CHANGES = _schema(
     ("op_seq", _L), ("action", _S), ("food_id", _S), ("food_name", _S), ("quantity", _S),
@@ -58,6 +61,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "claim_upload": CLAIM_UPLOAD,
     "provider_upload": PROVIDER_UPLOAD,
     "receiver_upload": RECEIVER_UPLOAD,
+    "csv_files": CSV_FILES,
     "listing_changes": LISTING_CHANGES,
     "claim_changes": CLAIM_CHANGES,
 }

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A field and what ends it: a quoted field holds quotes only in pairs, any other field holds none.
+_FIELD = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"|([^",\n]*?))(,|\r?\n|\Z)')
+
 
 def load_csv(
     spark: SparkSession, path: str, columns: list[str] | None = None, null_value: str | None = None
@@ -51,6 +58,62 @@ def upload_from_csv(
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in [line, *rest]])
 
 
+def split_csv(content: str) -> list[list[str | None]] | None:
+    """The records of a CSV text, without empty lines; None if a quote is stray or never closed.
+
+    Lines end in LF or CRLF. Empty fields are None, quoted or not; other text stays exact.
+    """
+    records: list[list[str | None]] = []
+    fields: list[str | None] = []
+    at = 0
+    while at < len(content) or fields:
+        found = _FIELD.match(content, at)
+        if found is None:
+            return None
+        quoted, plain, end = found.groups()
+        at = found.end()
+        if not fields and plain == "" and end != ",":
+            continue  # an empty line
+        fields.append((plain if quoted is None else quoted.replace('""', '"')) or None)
+        if end != ",":
+            records.append(fields)
+            fields = []
+    return records
+
+
+def csv_records(files: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
+    """(file_id, record_no, table_name, row_values, fault) of CSV texts (file_id, table_name, content).
+
+    ``columns`` names the columns of each table; files of other tables are
+    left out. record_no counts the records after the header from 1, and
+    row_values are a record's fields in the order of ``columns``. A record
+    with more or fewer fields than the header has the fault bad_record and
+    no row_values. A file with other columns or a misplaced quote gives one
+    row, with record_no 0 and the fault bad_file.
+    """
+    names = ["file_id", "record_no", "table_name", "row_values", "fault"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.string()), pa.string()]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, table, content in zip(*(batch.column(i) for i in range(3))):
+                header, *records = split_csv(content.as_py() or "") or [[]]
+                header = [(name or "").lower() for name in header]
+                wanted = columns[table.as_py()]
+                if sorted(header) == sorted(wanted):
+                    order = [header.index(name) for name in wanted]
+                    values = [[r[i] for i in order] if len(r) == len(header) else None for r in records]
+                    faults = ["bad_record" if v is None else None for v in values]
+                    numbers = range(1, len(records) + 1)
+                else:
+                    values, faults, numbers = [None], ["bad_file"], [0]
+                rows = [[file_id.as_py()] * len(values), numbers, [table.as_py()] * len(values), values, faults]
+                yield pa.record_batch([pa.array(x, kind) for x, kind in zip(rows, types)], names=names)
+
+    known = files.where(F.col("table_name").isin(*columns)).select("file_id", "table_name", "content")
+    return known.mapInArrow(parse, "file_id long, record_no long, table_name string, row_values array<string>, fault string")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return a fresh read of it.
 

@@ -37,12 +37,12 @@ TABLE_LOCATION_CONF = "pantry.table."
 
 
 class Tables:
-    """Lazy handles on the tables below one folder."""
+    """Lazy handles on the tables below one folder. ``frames`` stand in for the tables that they are named after."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(frames or {})
         self.claims_deduplicated = spark.conf.get(CLAIMS_DEDUPLICATED_CONF, "false").lower() == "true"
 
     def location(self, name: str) -> str:
