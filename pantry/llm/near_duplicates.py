@@ -267,7 +267,8 @@ def near_duplicate_classes(
     sizes = keys.groupBy("band").agg(F.count("*").alias("_size")).where("_size > 1")
     shared = _stored(keys.join(sizes, "band"))
     reach = shared.groupBy("doc_id").agg(F.sum("_size").alias("reach"))
-    bags = _stored(texts.join(reach, "doc_id", "left_semi").mapInArrow(_bags(shingle), "doc_id long, bag binary, parity array<long>"))
+    # Hashing the few ids spares sorting whole texts.
+    bags = _stored(texts.join(reach.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(_bags(shingle), "doc_id long, bag binary, parity array<long>"))
     classes = _link(shared.join(reach, "doc_id").select("band", "doc_id", "reach"), bags, similarity)
     classes = classes.select(F.col("node").alias("first"), "component")
     known = first.select("copy_of", "first").join(classes, "first", "left")
