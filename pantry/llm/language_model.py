@@ -6,14 +6,16 @@ if no other document has the pair. A document's own pairs are taken off the
 counts first, so a text can't vouch for itself. The logs are summed for
 each document.
 
-* Words, and the few pairs that make up more than 1/``FREQUENT`` of the
-  corpus, are counted in a count-min sketch: three rows of ``CLASSES`` hash
-  classes, of which the smallest count is the estimate. The sketch has a
-  fixed size, so every task gets a copy. An estimate is never too low, and
-  too high by about 1/CLASSES of the corpus.
-* All other pairs are counted exactly. The count table is partitioned by
-  the pair's hash into blocks, and each document's pairs meet their counts
-  there. No pair in these blocks makes up more than 1/FREQUENT of all.
+All words and pairs are counted exactly, in tables partitioned by hash into
+blocks, so the model grows with the corpus:
+
+* Word counts are written once. Every task gets a copy of those of common
+  words, over 1/``COMMON`` of the corpus. Pairs with a rarer word travel to
+  the block that has the word's count.
+* Other pairs are counted where they meet, in the block of the pair's hash.
+* The ``FREQUENT`` most frequent pairs of a sample are counted together
+  with the words, so that no block gets a pair from every document. The
+  sample only decides where a pair is counted.
 """
 
 from __future__ import annotations
@@ -26,55 +28,106 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantry.llm.words import mix, pack, split_words, text_chunks, unpack
+from pantry.session import new_work_dir
+from pantry.sources.files import write_table
 
 BACKOFF = 0.4
-CLASSES = 1 << 20
+COMMON = 1 << 20
 FREQUENT = 1 << 14
-_SLICES = 256
-_BLOCKS_PER_PARTITION = 2
+_SAMPLE = 0.02
+_BLOCKS_PER_PARTITION = 4
 _UNIT = 1000.0  # logs travel as whole thousandths
+_FIRST, _SECOND, _START = 0, 1, 2  # what a row asks of its block: see _score_block
+_TYPES = {"pair": np.uint64, "row": np.int64, "times": np.uint32, "gain": np.int32, "word": np.uint64, "part": np.uint8}
 
 
-def _classes(hashes: np.ndarray) -> list[np.ndarray]:
-    return [((hashes >> np.uint64(shift)) % np.uint64(CLASSES)).astype(np.int64) for shift in (0, 20, 40)]
+def _look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The count of each wanted hash, 0 if it is not among the sorted keys."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[place] == wanted, counts[place], 0)
 
 
-def _estimate(sketch: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return np.minimum.reduce([row[at] for row, at in zip(sketch, _classes(hashes))])
+def _sums(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, the sum of their times, and the sum for each given key."""
+    order = np.argsort(keys, kind="stable")
+    fresh = np.ones(len(keys), bool)
+    fresh[1:] = keys[order][1:] != keys[order][:-1]
+    heads = np.flatnonzero(fresh)
+    total = np.add.reduceat(times[order].astype(np.int64), heads) if len(heads) else np.zeros(0, np.int64)
+    each = np.empty(len(keys), np.int64)
+    each[order] = np.repeat(total, np.diff(np.append(heads, len(keys))))
+    return keys[order][heads], total, each
 
 
-def _count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((2, 3, CLASSES), np.int64)
+def _deal(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order by block, where each block begins and the last ends, the blocks)."""
+    block = (mix(hashes) % np.uint64(blocks)).astype(np.int64)
+    order = np.argsort(block, kind="stable")
+    cuts = np.flatnonzero(np.diff(block[order], prepend=-1, append=-1))
+    return order, cuts, block[order][cuts[:-1]]
+
+
+def _sampled_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches):
-        words = split_words(batch.column("text"))
-        for total, hashes in zip(totals, (words.hashes, words.runs(2)[0])):
-            for row, at in zip(total, _classes(hashes)):
-                row += np.bincount(at, minlength=CLASSES)
-    slices = totals.reshape(_SLICES, -1)
-    yield pa.record_batch([pa.array(np.arange(len(slices))), pa.array([pack(x) for x in slices], pa.binary())], names=["slice", "counts"])
+        pair, times = np.unique(split_words(batch.column("text")).runs(2)[0], return_counts=True)
+        yield pa.record_batch([pa.array(pair.view(np.int64)), pa.array(times)], names=["pair", "n"])
+
+
+def _frequent_pairs(docs: DataFrame) -> np.ndarray:
+    counted = docs.select("text").sample(_SAMPLE, seed=0).mapInArrow(_sampled_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n")).limit(FREQUENT).select("pair").toArrow()
+    return np.sort(top.column("pair").to_numpy().view(np.uint64))
+
+
+def _count(frequent, blocks: int):
+    """Texts to blocks of the counts of their words and frequent pairs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = frequent.value
+        for batch in text_chunks(batches):
+            words = split_words(batch.column("text"))
+            pair, text, _ = words.runs(2)
+            named = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+            pair = pair[named[text]]
+            keys, n = np.unique(np.concatenate([words.hashes, pair[_look_up(some, np.ones(len(some), np.int64), pair) > 0]]), return_counts=True)
+            order, cuts, block = _deal(keys, blocks)
+            keys, n = keys[order], n[order].astype(np.int64)
+            n_words = np.zeros(len(block), np.int64)
+            n_words[:1] = len(words.hashes)
+            rows = [pa.array([pack(x[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (keys, n)]
+            yield pa.record_batch([pa.array(block), *rows, pa.array(n_words)], names=["block", "keys", "counts", "n_words"])
 
+    return run
 
-def _add_slices(table: pa.Table) -> pa.Table:
-    total = sum(unpack(x.as_py(), np.int64) for x in table.column("counts"))
-    return pa.table({"slice": table.column("slice")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
+def _add_counts(table: pa.Table) -> pa.Table:
+    keys, times = (np.concatenate([unpack(x, t) for x in table.column(n).to_pylist()]) for n, t in (("keys", np.uint64), ("counts", np.int64)))
+    keys, total, _ = _sums(keys, times)
+    n_words = sum(table.column("n_words").to_pylist())
+    return pa.table({"block": table.column("block")[:1], "keys": pa.array([pack(keys)], pa.binary()), "counts": pa.array([pack(total)], pa.binary()), "n_words": [n_words]})
 
-def _class_counts(docs: DataFrame) -> np.ndarray:
-    """The sketches of words and of pairs."""
-    schema = "slice long, counts binary"
-    summed = docs.select("text").mapInArrow(_count_classes, schema).groupBy("slice").applyInArrow(_add_slices, schema).toArrow()
-    counts = np.zeros((_SLICES, 6 * CLASSES // _SLICES), np.int64)
-    for i, data in zip(summed.column("slice").to_pylist(), summed.column("counts").to_pylist()):
-        counts[i] = np.frombuffer(data, np.int64)
-    return counts.reshape(2, 3, CLASSES)
+
+def _shared_counts(frequent, least: int):
+    """The counts that every task gets: of words and pairs over ``least``, and of the frequent pairs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = frequent.value
+        for batch in batches:
+            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+                keys, counts = unpack(keys, np.uint64), unpack(counts, np.int64)
+                kept = (counts > least) | (_look_up(some, np.ones(len(some), np.int64), keys) > 0)
+                yield pa.record_batch([pa.array(keys[kept].view(np.int64)), pa.array(counts[kept])], names=["key", "n"])
+
+    return run
 
 
 def _pair_blocks(shared, blocks: int):
     """Texts to blocks of their pairs, and what is known of each document's score without them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single, pairs = shared.value
-        total = max(int(single[0].sum()), 1)
+        keys, counts, total = shared.value
         for batch in text_chunks(batches):
             ids = batch.column("_row").to_numpy()
             words = split_words(batch.column("text"))
@@ -85,29 +138,38 @@ def _pair_blocks(shared, blocks: int):
             heads = np.flatnonzero(fresh)
             times = np.diff(np.append(heads, len(pair)))
             pair, text, place = pair[order][heads], text[order][heads], (words.first[text] + at)[order][heads]
-            before = np.log(_estimate(single, words.hashes[place]))
-            alone = np.log(BACKOFF) + np.log(_estimate(single, words.hashes[place + 1]) / total)
-            others = _estimate(pairs, pair) - times
-            often = others * FREQUENT > total
-            known = np.where(often, np.log(np.maximum(others, 1)) - before, alone)
-            first = words.first[:-1][words.counts() > 0]
+            count = _look_up(keys, counts, words.hashes)
+            common, logs = count > 0, np.log(np.maximum(count, 1))  # a rare word's log is added in its block
+            before, alone = logs[place], np.log(BACKOFF / total) + logs[place + 1]
+            others = _look_up(keys, counts, pair)
+            known = (others > 0) & common[place] & common[place + 1]
+            others = others - times
+            score = np.where(known & (others > 0), np.log(np.maximum(others, 1)) - before, alone)
+            begun = np.flatnonzero(words.counts() > 0)
+            first = words.first[begun]
             start = np.zeros(batch.num_rows)
-            start[words.counts() > 0] = np.log(_estimate(single, words.hashes[first]) / total)
-            base = start + np.bincount(text, known * times, batch.num_rows)
-
-            rest = np.flatnonzero(~often)
-            block = (mix(pair[rest]) % np.uint64(blocks)).astype(np.int64)
-            order = np.argsort(block, kind="stable")
-            rest, block = rest[order], block[order]
-            gain = np.round((before + alone)[rest] * _UNIT).astype(np.int32)
-            cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
-            columns = {"pair": pair[rest], "row": ids[text[rest]], "times": times[rest].astype(np.uint32), "gain": gain}
-            rows = {name: [pack(value[a:b]) for a, b in zip(cuts, cuts[1:])] + [None] for name, value in columns.items()}
+            start[begun] = logs[first] - np.log(total)
+            base = start + np.bincount(text, score * times, batch.num_rows)
+
+            rest = np.flatnonzero(~known)
+            second = rest[~common[place[rest] + 1]]
+            begun, first = begun[~common[first]], first[~common[first]]
+            word = np.concatenate([np.where(common[place[rest]], 0, words.hashes[place[rest]]), words.hashes[place[second] + 1], words.hashes[first]]).astype(np.uint64)
+            values = {
+                "pair": np.concatenate([pair[rest], pair[second], np.zeros(len(first), np.uint64)]),
+                "row": ids[np.concatenate([text[rest], text[second], begun])],
+                "times": np.concatenate([times[rest], times[second], np.ones(len(first), np.int64)]).astype(np.uint32),
+                "gain": np.concatenate([np.round((before + alone)[rest] * _UNIT), np.zeros(len(second) + len(first))]).astype(np.int32),
+                "word": word,
+                "part": np.repeat([_FIRST, _SECOND, _START], [len(rest), len(second), len(first)]).astype(np.uint8),
+            }
+            order, cuts, block = _deal(np.where(word > 0, word, values["pair"]), blocks)
+            rows = {name: [pack(value[order[a:b]]) for a, b in zip(cuts, cuts[1:])] + [None] for name, value in values.items()}
             yield pa.record_batch(
                 [
-                    pa.array([*block[cuts[:-1]].tolist(), int(ids[0] % blocks)], pa.int64()),
+                    pa.array([*block.tolist(), int(ids[0] % blocks)], pa.int64()),
                     *(pa.array(v, pa.binary()) for v in rows.values()),
-                    pa.array([None] * (len(cuts) - 1) + [pack(ids) + base.tobytes() + pack(words.counts())], pa.binary()),
+                    pa.array([None] * len(block) + [pack(ids) + base.tobytes() + pack(words.counts())], pa.binary()),
                 ],
                 names=["block", *rows, "base"],
             )
@@ -116,32 +178,40 @@ def _pair_blocks(shared, blocks: int):
 
 
 def _score_block(table: pa.Table) -> pa.Table:
-    """Sums for each document over one block: what its pairs add if other documents have them too."""
+    """Sums for each document over one block.
+
+    A ``_FIRST`` row adds what its pair gains if other documents have it too,
+    a ``_SECOND`` row the log count of the pair's second word if none has,
+    and a ``_START`` row that of the word which begins the text.
+    """
     rows, sums, lengths = [], [], []
     for data in table.column("base").drop_null().to_pylist():
         third = len(data) // 3
         rows.append(unpack(data[:third], np.int64))
         sums.append(np.frombuffer(data[third : 2 * third], np.float64))
         lengths.append(unpack(data[2 * third :], np.int64))
+    counted = table.filter(table.column("keys").is_valid())
     blocks = table.filter(table.column("pair").is_valid())
     if blocks.num_rows:
-        types = {"pair": np.uint64, "row": np.int64, "times": np.uint32, "gain": np.int32}
-        pair, row, times, gain = (np.concatenate([unpack(x, t) for x in blocks.column(n).to_pylist()]) for n, t in types.items())
-        order = np.argsort(pair, kind="stable")
-        heads = np.flatnonzero(np.concatenate([[True], pair[order][1:] != pair[order][:-1]]))
-        counts = np.add.reduceat(times[order].astype(np.int64), heads)
-        others = np.empty(len(pair), np.int64)
-        others[order] = np.repeat(counts, np.diff(np.append(heads, len(pair))))
-        others -= times
-        seen = others > 0
-        rows.append(row[seen])
-        sums.append(times[seen] * (np.log(others[seen]) - gain[seen] / _UNIT))
-        lengths.append(np.zeros(seen.sum(), np.int64))
+        pair, row, times, gain, word, part = (np.concatenate([unpack(x, t) for x in blocks.column(n).to_pylist()]) for n, t in _TYPES.items())
+        others = _sums(pair + mix(part.astype(np.uint64)), times)[2] - times
+        seen = (others > 0) & (part != _START)
+        used = np.flatnonzero(seen == (part == _FIRST))
+        row, times, gain, word, part, others = (x[used] for x in (row, times, gain, word, part, others))
+        log_count = np.zeros(len(word))
+        rare = np.flatnonzero(word)
+        if len(rare):
+            keys, counts = unpack(counted.column("keys")[0].as_py(), np.uint64), unpack(counted.column("counts")[0].as_py(), np.int64)
+            log_count[rare] = np.log(_look_up(keys, counts, word[rare]))
+        rows.append(row)
+        sums.append(times * np.where(part == _FIRST, np.log(np.maximum(others, 1)) - gain / _UNIT - log_count, log_count))
+        lengths.append(np.zeros(len(row)))
     if not rows:
         return pa.table({"_row": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), "log_score": pa.array([], pa.float64())})
     row, inverse = np.unique(np.concatenate(rows), return_inverse=True)
     n_words = np.bincount(inverse, np.concatenate(lengths), len(row)).astype(np.int64)
-    return pa.table({"_row": row, "n_words": n_words, "log_score": np.bincount(inverse, np.concatenate(sums), len(row))})
+    log_score = np.bincount(inverse, np.concatenate(sums), len(row)).astype(np.float64)  # whole numbers if there are no rows
+    return pa.table({"_row": row, "n_words": n_words, "log_score": log_score})
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
@@ -149,14 +219,24 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have no words and score 0. Copies of a text vouch
     for each other. Rows that share a doc_id are parts of one document and
-    are summed; rows without a doc_id are counted in the corpus, but not scored.
+    are summed; rows without a doc_id are not scored, and add their words to
+    the corpus but no pairs.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(_class_counts(docs))
     blocks = _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frequent = spark.sparkContext.broadcast(_frequent_pairs(docs))
+    schema = "block long, keys binary, counts binary, n_words long"
+    counted = docs.select("doc_id", "text").mapInArrow(_count(frequent, blocks), schema).groupBy("block").applyInArrow(_add_counts, schema)
+    counted = write_table(counted, new_work_dir(spark, "word-counts"))
+    total = counted.agg(F.sum("n_words")).first()[0] or 1
+    common = counted.mapInArrow(_shared_counts(frequent, total // COMMON), "key long, n long").toArrow()
+    keys, counts = common.column("key").to_numpy().view(np.uint64), common.column("n").to_numpy()
+    order = np.argsort(keys)
+    shared = spark.sparkContext.broadcast((keys[order], counts[order], total))
     named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("_row"), "text")
-    schema = "block long, pair binary, row binary, times binary, gain binary, base binary"
-    scored = named.mapInArrow(_pair_blocks(shared, blocks), schema).groupBy("block").applyInArrow(_score_block, "_row long, n_words long, log_score double")
+    schema = "block long, " + ", ".join(f"{name} binary" for name in (*_TYPES, "base"))
+    pairs = named.mapInArrow(_pair_blocks(shared, blocks), schema).unionByName(counted.drop("n_words"), allowMissingColumns=True)
+    scored = pairs.groupBy("block").applyInArrow(_score_block, "_row long, n_words long, log_score double")
     summed = scored.groupBy(F.col("_row").alias("doc_id")).agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
     return summed.withColumn("word_score", F.coalesce(F.try_divide("log_score", "n_words"), F.lit(0.0)))
 

@@ -130,6 +130,13 @@ def test_backoff_scores_equal_counts_without_the_document(docs, texts, nothing):
     assert language_model.backoff_scores(nothing).count() == 0
 
 
+def test_backoff_scores_keep_the_counts_of_millions_of_rare_words(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(id * 1500, id * 1500 + 1499), x -> concat('w', x))) as text")
+    once = math.log(1 / 3_000_000)
+    scores = language_model.backoff_scores(docs).agg(F.min("log_score"), F.max("log_score"), F.count("*")).first()
+    assert scores[2] == 2000 and scores[:2] == pytest.approx([1500 * once + 1499 * math.log(0.4)] * 2)
+
+
 def test_fingerprints_estimate_likeness_and_merge(spark, nothing):
     rng = random.Random(1)
     long = [f"w{rng.random()}" for _ in range(4000)]
