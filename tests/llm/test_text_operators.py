@@ -130,6 +130,24 @@ def test_backoff_scores_equal_counts_without_the_document(docs, texts, nothing):
     assert language_model.backoff_scores(nothing).count() == 0
 
 
+@pytest.mark.parametrize("common,sample", [(1 << 20, 0.02), (200, 0.02), (200, 1.0), (1, 0.0)])
+def test_backoff_scores_are_exact_for_common_and_rare_words(docs, texts, monkeypatch, common, sample):
+    monkeypatch.setattr(language_model, "COMMON", common)
+    monkeypatch.setattr(language_model, "_SAMPLE", sample)
+    words = [(i, WORD.findall(t or "")) for i, t in texts]
+    single = collections.Counter(w for _, ws in words for w in ws)
+    pairs = collections.Counter(p for i, ws in words if i is not None for p in zip(ws, ws[1:]))
+    total, expected = sum(single.values()), collections.Counter()
+    for i, ws in words:
+        expected[i] += math.log(single[ws[0]] / total) if ws else 0
+        for (a, b), n in collections.Counter(zip(ws, ws[1:])).items():
+            others = pairs[a, b] - n
+            expected[i] += n * math.log(others / single[a] if others > 0 else 0.4 * single[b] / total)
+    got = {r.doc_id: r for r in language_model.backoff_scores(docs).collect()}
+    assert set(got) == {i for i, _ in texts if i is not None}
+    assert all(abs(r.log_score - expected[i]) <= 0.001 * r.n_words for i, r in got.items())
+
+
 def test_backoff_scores_keep_the_counts_of_millions_of_rare_words(spark):
     docs = spark.range(2000).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(id * 1500, id * 1500 + 1499), x -> concat('w', x))) as text")
     once = math.log(1 / 3_000_000)
