@@ -50,7 +50,7 @@ _PLAIN_ADDRESS = re.compile(
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?: at |@)[A-Za-z0-9-]+(?:(?: dot |\.)[A-Za-z0-9-]+)*(?: dot |\.)"
     rf"(?:{_ENDINGS.replace(' ', '|')})\b", re.I
 )
-_SIGNS = re.compile(rf"\bdot\b|[(\[{{<]\s?at\s?[)\]}}>]|\b(?:{'|'.join(_DIGITS)})[\s-]+(?:{'|'.join(_DIGITS)}|[0-9])\b", re.I)
+_SIGNS = re.compile(rf"\bdot\b|[(\[{{<]\s?at\s?[)\]}}>]| at [a-z0-9-]+\.|\b(?:{'|'.join(_DIGITS)})[\s-]+(?:{'|'.join(_DIGITS)}|[0-9])\b", re.I)
 
 Span = tuple[int, int, str]
 

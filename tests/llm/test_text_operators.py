@@ -196,6 +196,7 @@ def test_plain_personal_data_equals_the_patterns():
     ("mail jo at example dot com now", "jo at example dot com"),
     ("ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("é plus one five five five one two three four five six seven.", "plus one five five five one two three four five six seven"),
+    ("write to jane at example.com today", "jane at example.com"),
     ("we sat at the dot and met at noon, one two three", None),
     ("jo@example.com", None),
 ])
