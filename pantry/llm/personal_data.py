@@ -6,9 +6,11 @@ stands, and after transducers have undone common disguises:
 
 * homoglyphs: full-width forms, digits of other scripts, Cyrillic and Greek
   letters that look Latin, and invisible characters between letters;
-* digits spelled out, at least ``LEAST_SPELLED`` in a row;
 * "at" and "dot" in brackets, or as plain words between the parts of an
-  address.
+  address;
+* digits spelled out, also among numerals, and "dot" between numbers. The
+  text is searched before and after this step, so that a number followed by
+  a word like "one" is found too.
 
 Every character of the normalised text remembers which source characters it
 came from, so what is found there is reported at its place in the source.
@@ -25,7 +27,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-LEAST_SPELLED = 7
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
@@ -40,8 +41,10 @@ _LOOKALIKES = dict(zip("аеорсухіјѕԁԛԝАВЕКМНОРСТХІЈЅα
 _INVISIBLE = "­​‌‍⁠﻿"
 
 _ODD = re.compile(f"[{''.join(_LOOKALIKES)}{_INVISIBLE}！-～]|(?![0-9])\\d")
-_SPELLED = re.compile(rf"\b(?:plus[\s-]+)?(?:(?:{'|'.join(_DIGITS)}|[0-9])[\s-]+){{{LEAST_SPELLED - 1},}}(?:{'|'.join(_DIGITS)}|[0-9])\b", re.I)
-_SPELLED_WORD = re.compile(rf"plus|{'|'.join(_DIGITS)}|[0-9]", re.I)
+_DIGIT = "|".join(_DIGITS)
+_GAP = r"[\s().-]++"
+_NUMBERS = re.compile(rf"\b(?:plus[\s-]++)?(?:{_DIGIT}|[0-9]++)\b(?:(?:\s++dot\s++|{_GAP})(?:{_DIGIT}|[0-9]++)\b)*", re.I)
+_NUMBER_PART = re.compile(rf"plus|dot|{_DIGIT}|[0-9]+", re.I)
 _BRACKETED = re.compile(r"\s{0,3}(?:\(\s?(at|dot)\s?\)|\[\s?(at|dot)\s?\]|\{\s?(at|dot)\s?\}|<\s?(at|dot)\s?>)\s{0,3}", re.I)
 _PLAIN = re.compile(r"(?<= )(?:at|dot)(?= )", re.I)
 # Endings that tell an address in plain words from a sentence about dots.
@@ -50,7 +53,10 @@ _PLAIN_ADDRESS = re.compile(
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?: at |@)[A-Za-z0-9-]+(?:(?: dot |\.)[A-Za-z0-9-]+)*(?: dot |\.)"
     rf"(?:{_ENDINGS.replace(' ', '|')})\b", re.I
 )
-_SIGNS = re.compile(rf"\bdot\b|[(\[{{<]\s?at\s?[)\]}}>]| at [a-z0-9-]+\.|\b(?:{'|'.join(_DIGITS)})[\s-]+(?:{'|'.join(_DIGITS)}|[0-9])\b", re.I)
+# Every text that the transducers below can change in a way that matters has one of these.
+_SIGNS = re.compile(
+    rf"\bdot\b|[(\[{{<]\s?at\s?[)\]}}>]| at [a-z0-9-]++\.|\b(?:{_DIGIT}|plus){_GAP}(?:{_DIGIT}|[0-9])|[0-9]{_GAP}(?:{_DIGIT})\b", re.I
+)
 
 Span = tuple[int, int, str]
 
@@ -94,6 +100,8 @@ def find_plain(text: str) -> list[Span]:
 
 def _rewrite(text: str, source: list[tuple[int, int]], edits: list[tuple[int, int, str]]) -> tuple[str, list[tuple[int, int]]]:
     """Replace (start, end, new) stretches; each new character comes from the whole stretch."""
+    if not edits:
+        return text, source
     parts, places, done = [], [], 0
     for start, end, new in edits:
         parts += (text[done:start], new)
@@ -112,18 +120,9 @@ def _plain_letter(c: str) -> str:
 
 
 def normalise(text: str) -> tuple[str, list[tuple[int, int]]]:
-    """The text without disguises, and the source range of each of its characters."""
+    """The text with plain letters and addresses, and the source range of each of its characters."""
     source = [(i, i + 1) for i in range(len(text))]
     text, source = _rewrite(text, source, [(m.start(), m.end(), _plain_letter(m[0])) for m in _ODD.finditer(text)])
-    edits = []
-    for run in _SPELLED.finditer(text):
-        words = list(_SPELLED_WORD.finditer(text, *run.span()))
-        for word, following in zip(words, [*words[1:], None]):
-            new = "+" if word[0].lower() == "plus" else _DIGITS.get(word[0].lower(), word[0])
-            edits.append((word.start(), word.end(), new))
-            if following:
-                edits.append((word.end(), following.start(), ""))
-    text, source = _rewrite(text, source, edits)
     signs = {"at": "@", "dot": "."}
     text, source = _rewrite(text, source, [(m.start(), m.end(), signs[next(filter(None, m.groups())).lower()]) for m in _BRACKETED.finditer(text)])
     edits = []
@@ -132,16 +131,36 @@ def normalise(text: str) -> tuple[str, list[tuple[int, int]]]:
     return _rewrite(text, source, edits)
 
 
+def write_numerals(text: str, source: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
+    """Numbers in words as numerals. Single digits are joined; other gaps stay, as openly written numbers may have them."""
+    edits = []
+    for run in _NUMBERS.finditer(text):
+        parts = list(_NUMBER_PART.finditer(text, *run.span()))
+        if len(parts) == 1 or all(part[0].isdecimal() for part in parts):
+            continue
+        new = [{"plus": "+", "dot": "."}.get(part[0].lower()) or _DIGITS.get(part[0].lower(), part[0]) for part in parts]
+        for k, part in enumerate(parts):
+            edits.append((*part.span(), new[k]))
+            if k + 1 < len(parts):
+                gap = text[part.end() : parts[k + 1].start()]
+                digits = len(new[k]) == len(new[k + 1]) == 1 and not gap.replace("-", "").strip()
+                if digits or new[k] in "+." or new[k + 1] == ".":
+                    edits.append((part.end(), parts[k + 1].start(), ""))
+    return _rewrite(text, source, edits)
+
+
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     """Spans of the source text that only show after normalising, none over a plain one of its kind."""
     if not (_ODD.search(text) or _SIGNS.search(text)):
         return []
-    clear, source = normalise(text)
-    spans = []
-    for start, end, kind in find_plain(clear):
-        low, high = source[start][0], source[end - 1][1]
-        if not any(k == kind and a < high and low < b for a, b, k in plain):
-            spans.append((low, high, kind))
+    clear = normalise(text)
+    spans: list[Span] = []
+    for clear, source in (clear, write_numerals(*clear)):
+        known = plain + spans
+        for start, end, kind in find_plain(clear):
+            low, high = source[start][0], source[end - 1][1]
+            if not any(k == kind and a < high and low < b for a, b, k in known):
+                spans.append((low, high, kind))
     return spans
 
 

@@ -197,6 +197,12 @@ def test_plain_personal_data_equals_the_patterns():
     ("ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("é plus one five five five one two three four five six seven.", "plus one five five five one two three four five six seven"),
     ("write to jane at example.com today", "jane at example.com"),
+    ("host 192 dot 168 dot 1 dot 10 is up", "192 dot 168 dot 1 dot 10"),
+    ("host one nine two dot one six eight (dot) one dot one zero, up", "one nine two dot one six eight (dot) one dot one zero"),
+    ("call +1 555 one two three 4567 now", "+1 555 one two three 4567"),
+    ("card 4111 1111 one one one one 1111 now", "4111 1111 one one one one 1111"),
+    ("card ４１１１ 1111 1111 1111 one day", "４１１１ 1111 1111 1111"),
+    ("one. Two. Three. Four. It is version 2 dot 1", None),
     ("we sat at the dot and met at noon, one two three", None),
     ("jo@example.com", None),
 ])
