@@ -1,12 +1,10 @@
 """Training texts that contain benchmark items, also edited or paraphrased ones.
 
-Items are looked up by seeds, runs of ``SEED`` words. How often each run
-occurs in the corpus is counted first; then, of every ``SPREAD`` runs next
-to each other in an item, the rarest becomes a seed. So common phrases
-start few comparisons, yet any stretch of SEED + SPREAD - 1 words that
-survived editing holds a seed. Wherever a text has a seed, the item is
-aligned with the words around it by Smith-Waterman, and the score tells how
-much of the item is there.
+Items are looked up by seeds, all their runs of ``SEED`` words, so any
+stretch of SEED words that survived editing leads to the item. Wherever a
+text has a seed, the item is aligned with the words around it by
+Smith-Waterman, and the score tells how much of the item is there. Places
+with too few of the item's words to reach the least score are not aligned.
 
 The benchmark is the query set. It is taken in blocks of at most
 ``BLOCK_BYTES`` of text, and each block goes to all tasks; the corpus is
@@ -16,7 +14,7 @@ scanned in place, without a shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +24,6 @@ from pyspark.sql import functions as F
 from pantry.llm.words import split_words, text_chunks
 
 SEED = 3
-SPREAD = 2
 BLOCK_BYTES = 8 << 20
 LEAST_SCORE = 0.5
 MATCH, MISS, GAP = 2, -1, -1
@@ -41,10 +38,9 @@ class Items:
     ids: np.ndarray
     words: np.ndarray
     first: np.ndarray
-    runs: np.ndarray  # distinct hashes of all runs
-    seeds: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    seed_item: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    seed_at: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    seeds: np.ndarray
+    seed_item: np.ndarray
+    seed_at: np.ndarray
 
 
 def _find(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,31 +54,6 @@ def _find(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
     return maybe[there], place[there]
 
 
-def _count_runs(runs: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(runs), np.int64)
-        for batch in text_chunks(batches):
-            _, place = _find(runs, split_words(batch.column("text"), plain=True).runs(SEED)[0])
-            total += np.bincount(place, minlength=len(runs))
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["run", "n"])
-
-    return run
-
-
-def _with_seeds(items: Items, hashes: np.ndarray, item: np.ndarray, at: np.ndarray, counts: np.ndarray) -> Items:
-    """Pick the rarest run of every SPREAD neighbouring ones in an item."""
-    rarity = counts[np.searchsorted(items.runs, hashes)]
-    picked = np.zeros(len(hashes), bool)
-    sizes = np.bincount(item, minlength=len(items.ids))
-    start = np.cumsum(sizes) - sizes
-    for low, n in zip(start[sizes > 0], sizes[sizes > 0]):
-        windows = np.lib.stride_tricks.sliding_window_view(rarity[low : low + n], min(SPREAD, n))
-        picked[low + np.arange(len(windows)) + windows.argmin(1)] = True
-    order = np.flatnonzero(picked)[np.argsort(hashes[picked], kind="stable")]
-    return Items(items.ids, items.words, items.first, items.runs, hashes[order], item[order], at[order])
-
-
 def align(item: np.ndarray, region: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment of row i of ``item`` with row i of ``region``: (score, region column where it ends).
 
@@ -137,8 +108,14 @@ def _leaks(items: Items, texts: pa.Array, least: float) -> tuple[np.ndarray, ...
         region = np.where(inside, words.hashes[np.where(inside, start[:, None] + column, 0)], np.uint64(1))
         within = row < length[item[now], None]
         query = np.where(within, items.words[np.where(within, items.first[item[now], None] + row, 0)], np.uint64(0))
-        best, stop = align(query, region)
-        score[now], end[now] = best / (MATCH * length[item[now]]), low[now] + stop
+        there = np.zeros(n, np.int64)  # words of the item that the region has: no alignment can match more
+        for j in range(long):
+            there += (region == query[:, j : j + 1]).any(1)
+        able = np.flatnonzero(there >= least * length[item[now]])
+        if len(able):
+            now = now[able]
+            best, stop = align(query[able], region[able])
+            score[now], end[now] = best / (MATCH * length[item[now]]), low[now] + stop
     order = np.lexsort((-score, end, item, text))  # one row for each place, whichever seeds led there
     text, item, score, end = text[order], item[order], score[order], end[order]
     good = score >= least
@@ -187,11 +164,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST
         hashes, item, at = words.runs(SEED)
         if not len(hashes):
             continue
-        items = Items(block.column("item_id").to_numpy(), words.hashes, words.first, np.unique(hashes))
-        counted = docs.select("text").mapInArrow(_count_runs(items.runs), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(len(items.runs), np.int64)
-        counts[counted.column("run").to_numpy()] = counted.column("n").to_numpy()
-        items = _with_seeds(items, hashes, item, at, counts)
+        order = np.argsort(hashes, kind="stable")
+        items = Items(block.column("item_id").to_numpy(), words.hashes, words.first, hashes[order], item[order], at[order])
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema)
         out = out.mapInArrow(_search(items, least_score), f"{columns}, _found {_LEAK}")
         out = out.withColumn("leaks", F.concat("leaks", "_found")).drop("_found")

@@ -240,6 +240,15 @@ def test_edited_benchmark_items_are_found_and_others_left_alone(spark, docs, not
     assert decontamination.find_leaks(docs, benchmark.where("false")).count() == docs.count()
 
 
+def test_items_with_every_fourth_word_replaced_are_found_beside_whole_copies(spark):
+    rng = random.Random(4)
+    items = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(40))) for i in range(20)]
+    edited = [(i, " ".join(w if k % 4 < 3 else f"new{rng.random()}" for k, w in enumerate(t.split()))) for i, t in items]
+    docs = edited + [(i + 100, t) for i, t in items[:10]]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {i: [i % 100] for i, _ in docs}
+
+
 def test_quality_is_learnt_from_labels_that_are_not_held_out(spark, nothing):
     rng = random.Random(3)
     plain = lambda: " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(500)}" for _ in range(60))
