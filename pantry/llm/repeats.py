@@ -10,7 +10,7 @@ The reference text is not held in one place. Its phrases (every run of
 
 1. The phrases that share their rarest-hash ``SEED`` words stand next to
    each other in a text, so they travel to a block together as one run:
-   the seed's hash and a short hash for each phrase.
+   the seed's hash and the hash of each phrase.
 2. Each block keeps the earliest document of each phrase and answers, for
    each run, which of its phrases can be copied and from where.
 3. The answers of a document are put in order and joined greedily into
@@ -42,7 +42,7 @@ _PIECE_ARROW = pa.schema(
     [("doc_id", pa.int64()), ("tag", pa.int64()), ("start", pa.int32()), ("phrases", pa.int32()), ("source_id", pa.int64())]
 )
 _BLOCK_COLUMNS = ("seed", "length", "doc", "tag", "start", "phrase", "found")
-_TYPES = {"seed": np.uint64, "length": np.uint8, "doc": np.int64, "tag": np.uint32, "start": np.int32, "phrase": np.uint32}
+_TYPES = {"seed": np.uint64, "length": np.uint8, "doc": np.int64, "tag": np.uint32, "start": np.int32, "phrase": np.uint64}
 
 
 def _earliest(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -101,7 +101,7 @@ def _phrase_blocks(window: int, blocks: int):
             order = np.argsort(block, kind="stable")
             cuts = np.flatnonzero(np.diff(block[order], prepend=-1, append=-1))
             block_of_phrase = np.repeat(block, length)
-            phrases = phrase[np.argsort(block_of_phrase, kind="stable")].astype(np.uint32)
+            phrases = phrase[np.argsort(block_of_phrase, kind="stable")]
             phrase_cuts = np.concatenate([[0], np.cumsum(length[order])])
             heads, length = heads[order], length[order].astype(np.uint8)
             values = {"seed": seed[heads], "length": length, "doc": doc[heads], "tag": tags[text[heads]], "start": at[heads].astype(np.int32)}
@@ -134,11 +134,11 @@ def _answer_block(table: pa.Table) -> pa.Table:
     runs = table.filter(table.column("seed").is_valid())
     if runs.num_rows:
         get = {n: np.concatenate([unpack(x, t) for x in runs.column(n).to_pylist()]) for n, t in _TYPES.items() if n != "phrase"}
-        phrase = np.concatenate([np.frombuffer(x, np.uint32) for x in runs.column("phrase").to_pylist()])
+        phrase = np.concatenate([np.frombuffer(x, np.uint64) for x in runs.column("phrase").to_pylist()])
         run = np.repeat(np.arange(len(get["length"])), get["length"])
         inside = np.arange(len(run)) - np.repeat(np.cumsum(get["length"], dtype=np.int64) - get["length"], get["length"])
         doc = get["doc"][run]
-        first = _earliest(mix(get["seed"][run] + phrase), doc)
+        first = _earliest(phrase, doc)
         hit = first < doc
         run, inside = run[hit], inside[hit]
         found.append(_pieces(doc[hit], get["tag"][run], get["start"][run] + inside, first[hit]))

@@ -74,6 +74,18 @@ def test_repeats_equal_a_search_for_every_window(docs, texts, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_different_passages_are_kept_where_half_their_hash_agrees(spark):
+    starts = [f"a{i} b c d" for i in range(100_000)]
+    start = starts[split_words(pa.array(starts)).runs(4)[0].argmin()]  # by its small hash it stands for every passage below
+    passages = [f"{start} e{i} f{i} g h i j k l m" for i in range(200_000)]
+    half = split_words(pa.array(passages)).runs(13)[0].astype(np.uint32)
+    order = np.argsort(half)
+    alike = np.flatnonzero(np.diff(half[order]) == 0)
+    assert len(alike)
+    docs = [(int(i), passages[i]) for i in {*order[alike], *order[alike + 1]}]
+    assert repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).where("n_removed > 0").count() == 0
+
+
 def test_near_duplicate_classes_equal_those_of_all_pairs(docs, texts, nothing):
     bags = []
     for _, text in texts:
