@@ -23,10 +23,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class, once. Rows without an id go."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    kept = classes.where("doc_id = class_id and doc_id = copy_of").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row of each near-duplicate class: that with the smallest id, or any if none has an id."""
+    # The key tells apart different texts that share an id or have none.
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias("_key"), "class_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    kept = keyed.select("_key", "doc_id").distinct().join(classes, "_key").groupBy("class_id").agg(F.min_by("_key", order).alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
