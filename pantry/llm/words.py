@@ -26,6 +26,7 @@ _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SEPARATORS)] = False
 _PLAIN_WORD = np.zeros(256, bool)
 _PLAIN_WORD[[c for c in range(256) if chr(c).isalnum() and c < 128 or c >= 128]] = True
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BASE = 0x9E3779B97F4A7C15
 _powers: dict[str, np.ndarray] = {}
 
@@ -80,19 +81,20 @@ class Words:
         return _range_hashes(self.hashes, start, start + n), text, at
 
 
-def split_words(texts: pa.Array, plain: bool = False) -> Words:
+def split_words(texts: pa.Array, plain: bool = False, other_case: bool = True) -> Words:
     """Words of a string column; a null text has none.
 
     With ``plain``, ASCII punctuation separates words too, and upper and
-    lower case count the same.
+    lower case count the same, those of A-Z alone without ``other_case``.
     """
     is_word = _PLAIN_WORD if plain else _IS_WORD
     texts = texts.cast(pa.large_string()).fill_null("")
-    if plain:
+    if plain and other_case:
         texts = pc.utf8_lower(texts)
     edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     raw = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]] if data and edges[-1] > edges[0] else np.zeros(0, np.uint8)
+    raw = _LOWER[raw] if plain else raw
     edges = edges - edges[0]
     inside = np.zeros(len(raw) + 1, bool)
     inside[:-1] = is_word[raw]
