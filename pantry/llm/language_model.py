@@ -33,7 +33,7 @@ from pantry.sources.files import write_table
 
 BACKOFF = 0.4
 COMMON = 1 << 20
-FREQUENT = 1 << 14
+FREQUENT = 1 << 18
 _SAMPLE = 0.02
 _BLOCKS_PER_PARTITION = 4
 _UNIT = 1000.0  # logs travel as whole thousandths
