@@ -151,7 +151,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """``docs`` with a column leaks: the items (item_id, score, last_word) that each text contains.
+    """``docs`` with a column leaks, in place of any of that name: the items (item_id, score, last_word) that each text contains.
 
     score is the alignment's score over that of a verbatim copy; last_word is
     where it ends. Case and punctuation don't count. Null and empty texts

@@ -77,8 +77,10 @@ def mix(
     repeats at or under ``max_repeats``. ``budget`` is the number of tokens
     to schedule; without it the largest source is used exactly once, so
     every document appears. Null and empty texts have no tokens and are
-    used once. Sources may be null; an empty table stays empty.
+    used once. Sources may be null; an empty table stays empty. The added
+    columns replace those of the same names.
     """
+    docs = docs.drop("n_tokens", "repeat", "block", "place")
     checkpoint_root(docs.sparkSession)
     keyed = docs.withColumns({
         "_source": _source(),

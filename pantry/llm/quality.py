@@ -9,8 +9,9 @@ ones; a linear model with hinge loss is then fitted by dual coordinate
 descent.
 
 The fit takes a sample of labelled texts of at most ``SAMPLE`` rows, so it
-costs the same for any corpus. Scoring is one pass over the texts without
-a shuffle.
+costs the same for any corpus. Their n-grams are found where the texts are;
+only the numbers of the n-grams travel to the place of the fit. Scoring is
+one pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -115,14 +116,10 @@ def _calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
-def fit(texts: pa.Array, good: np.ndarray, cost: float = 1.0, rounds: int = 12) -> QualityModel:
-    """Fit to labelled texts. With texts of one class only, or none, every score is that class's share."""
+def fit(rows: list[np.ndarray], good: np.ndarray, cost: float = 1.0, rounds: int = 12) -> QualityModel:
+    """Fit to the features of labelled texts. With texts of one class only, or none, every score is that class's share."""
     if good.all() or not good.any():
         return QualityModel(np.zeros(_FEATURES), 0.0, 0.0 if not len(good) else (4.0 if good[0] else -4.0))
-    rows: list[np.ndarray] = []
-    for batch in text_chunks(iter(pa.table({"text": texts}).to_batches())):
-        text, feature = features(batch.column("text"))
-        rows += np.split(feature.astype(np.int32), np.searchsorted(text, np.arange(1, batch.num_rows)))
     held = np.arange(len(rows)) % 5 == 0
     if not (0 < good[held].sum() < held.sum() and 0 < good[~held].sum() < (~held).sum()):
         held = np.zeros(len(rows), bool)
@@ -145,6 +142,14 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_chunks(batches):
+        text, feature = features(batch.column("text"))
+        cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
+        rows = [feature[a:b].astype(np.int32).tobytes() for a, b in zip(cuts, cuts[1:])]
+        yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), batch.column("quality").cast(pa.int32()), pa.array(rows, pa.binary())], names=["doc_id", "quality", "features"])
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Fit to the documents of at most ``sample`` labels, picked by a hash of their ids.
 
@@ -152,20 +157,25 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     """
     usable = labels.where("quality is not null and doc_id is not null").where(~is_held_out(F.col("doc_id")))
     picked = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").orderBy("doc_id", "quality", "text").toArrow()
-    return fit(rows.column("text").combine_chunks(), rows.column("quality").to_numpy() > 0)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    rows = labelled.mapInArrow(_feature_rows, "doc_id long, quality int, features binary").orderBy("doc_id", "quality", "features").toArrow()
+    return fit([np.frombuffer(x.as_buffer(), np.int32) for x in rows.column("features")], rows.column("quality").to_numpy() > 0)
+
 
+def score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """``docs`` with a column ``name`` from 0 to 1, higher for better texts; it replaces a column of that name.
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with a column score from 0 to 1, higher for better texts. Null texts score like empty ones."""
+    Null texts score like empty ones.
+    """
+    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            yield pa.record_batch([*batch.columns, pa.array(shared.value.score(batch.column("text")))], names=[*batch.schema.names, "score"])
+            yield pa.record_batch([*batch.columns, pa.array(shared.value.score(batch.column("text")))], names=[*batch.schema.names, name])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{columns}, score double")
+    return docs.mapInArrow(run, f"{columns}, `{name}` double")
 
 
 def quality_scores(spark: SparkSession, path: str) -> DataFrame:

@@ -73,14 +73,14 @@ def fill(sizes: list[int], owners: list[int], shards: int) -> list[tuple[int, in
 
 
 def assign_shards(rows: DataFrame, key: str = "doc_id", shards: int = SHARDS, virtual_nodes: int = VIRTUAL_NODES) -> DataFrame:
-    """``rows`` with the columns shard (0 to shards - 1) and slot (0, 1, ... within the shard).
+    """``rows`` with the columns shard (0 to shards - 1) and slot (0, 1, ... within the shard), in place of any of those names.
 
     Any columns may come along. Null keys share a place on the ring, and so
     do repeated keys; they are ranked one by one, so even a key with a third
     of all rows is spread over sort partitions and over shards. An empty
     table stays empty.
     """
-    spark = rows.sparkSession
+    spark, rows = rows.sparkSession, rows.drop("shard", "slot")
     placed = rows.withColumns({
         "_cell": F.pmod(F.xxhash64(F.lit("key"), F.col(key)), F.lit(CELLS)).cast("int"),
         "_hash": F.xxhash64(F.col(key)),
