@@ -16,10 +16,19 @@ from pantry.session import new_work_dir
 from pantry.sources.files import write_table
 
 
+def _pack(docs: DataFrame) -> DataFrame:
+    """doc_id, text and source as they are, and all other columns in one, so that their names don't matter."""
+    return docs.select("doc_id", "text", "source", F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in ("doc_id", "text", "source")]).alias("_rest"))
+
+
+def _unpack(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*[F.col(c) if c in ("doc_id", "text", "source") else F.col("_rest")[c].alias(c) for c in columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.train(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score(docs, model).where("score >= 0.5").drop("score")
+    return quality.score(docs, model, "_score").where("_score >= 0.5").drop("_score")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,17 +44,17 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    found = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("leaks") == 0).drop("leaks")
+    found = decontamination.find_leaks(_pack(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _unpack(found.where(F.size("leaks") == 0), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of the smaller sources until the sources have their target weights; every document stays."""
-    return mixing.mix(docs, max_repeats=1.5).select(docs.columns)
+    return _unpack(mixing.mix(_pack(docs), max_repeats=1.5), docs.columns)
 
 
 def assign_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard and its slot there."""
+    """Give every document its shard and its slot there, in place of columns with those names."""
     return sharding.assign_shards(docs)
 
 
