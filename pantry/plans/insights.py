@@ -9,8 +9,9 @@ meet listings, and reference SQL (DuckDB) beside each query.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantry.functions.measures import exact_avg, null_safe_differs
@@ -681,3 +682,119 @@ def food_name_variants(spark: SparkSession, path: str) -> DataFrame:
     return per_spelling.join(multi, on="normalized_name", how="inner").select(
         "normalized_name", "food_name", "listings", "spellings"
     )
+
+
+RESERVED_FOOD_PERIODS_SQL = """
+with first as (
+    select food_id, min(cast("timestamp" as date)) as day from claims
+    where status in ('Pending', 'Completed') and "timestamp" is not null group by food_id
+),
+r as (
+    select location, unnest(generate_series(cast(day as timestamp), cast(expiry_date as timestamp), interval 1 day)) as day, coalesce(quantity, 0) as quantity
+    from food_listings join first using (food_id) where expiry_date >= day
+),
+d as (select location, cast(day as date) as day, count(*) as listings, sum(quantity) as quantity from r group by all),
+g as (
+    select *, day - cast(row_number() over (partition by location, listings, quantity order by day) as int) as run from d
+)
+select location, min(day) as from_date, max(day) as to_date, listings, cast(quantity as bigint) as quantity
+from g group by location, listings, quantity, run
+"""
+
+
+def reserved_food_periods(spark: SparkSession, path: str) -> DataFrame:
+    """How much claimed food each location has to keep, as periods in which the amount stays the same.
+
+    A listing is kept from the day of its first pending or completed claim
+    until it expires. It adds one row for the day it comes and one for the day
+    after it goes, never a row for each day. Those are summed up by location and
+    day first, so the running total goes over days, not over listings.
+    """
+    t = Tables(spark, path)
+    claimed = t.claims.where(F.col("status").isin(PENDING, COMPLETED) & F.col("timestamp").isNotNull() & F.col("food_id").isNotNull())
+    first = claimed.groupBy("food_id").agg(F.to_date(F.min("timestamp")).alias("day"))
+    kept = t.food_listings.select("food_id", "location", "quantity", "expiry_date").join(first, "food_id").where("expiry_date >= day")
+    amount = F.coalesce("quantity", F.lit(0)).cast("long")
+    moves = F.array(
+        F.struct(F.col("day").alias("from_date"), F.lit(1).alias("listings"), amount.alias("quantity")),
+        F.struct(F.date_add("expiry_date", 1).alias("from_date"), F.lit(-1).alias("listings"), (-amount).alias("quantity")),
+    )
+    changes = kept.select("location", F.explode(moves).alias("_move")).select("location", "_move.*").groupBy("location", "from_date").agg(
+        F.sum("listings").alias("listings"), F.sum("quantity").alias("quantity")
+    )
+    along = Window.partitionBy("location").orderBy("from_date")
+    periods = changes.where("listings != 0 or quantity != 0").select(
+        "location",
+        "from_date",
+        F.date_sub(F.lead("from_date").over(along), 1).alias("to_date"),
+        F.sum("listings").over(along).alias("listings"),
+        F.sum("quantity").over(along).alias("quantity"),
+    )
+    return periods.where("listings > 0")
+
+
+CLAIMS_WITH_SUBTOTALS_SQL = """
+with c as (select distinct claim_id, food_id, receiver_id, status from claims)
+select concat_ws(',', case when grouping(location) = 0 then 'location' end, case when grouping(provider_type) = 0 then 'provider_type' end,
+        case when grouping(meal_type) = 0 then 'meal_type' end) as grouped_by,
+    location, provider_type, meal_type, count(*) as claims, count(*) filter (status = 'Completed') as completed, count(distinct receiver_id) as receivers
+from c join food_listings using (food_id) group by cube (location, provider_type, meal_type)
+"""
+
+
+def claims_with_subtotals(spark: SparkSession, path: str) -> DataFrame:
+    """Claims, completed claims and people served by location, provider type and meal type, in all combinations.
+
+    grouped_by names the columns that a row is grouped by, which tells a
+    subtotal from a group whose value is missing. Claims are summed up for
+    each receiver first, so the combinations multiply receivers, not claims,
+    and people are counted without keeping a set of them for each group.
+    """
+    t = Tables(spark, path)
+    columns = ["location", "provider_type", "meal_type"]
+    per_food = t.claims_once("food_id", "receiver_id", "status").groupBy("food_id", "receiver_id").agg(
+        F.count("*").alias("claims"), F.count_if(F.col("status") == COMPLETED).alias("completed")
+    )
+    joined = per_food.join(t.food_listings.select("food_id", *columns), "food_id")
+    sums = [F.sum("claims").alias("claims"), F.sum("completed").alias("completed")]
+    per_receiver = joined.groupBy(*columns, "receiver_id").agg(*sums)
+    sets = [[*chosen, "receiver_id"] for n in range(len(columns) + 1) for chosen in combinations(columns, n)]
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns])
+    spread = per_receiver.groupingSets(sets, *columns, "receiver_id").agg(*sums, grouped_by.alias("grouped_by"))
+    return spread.groupBy("grouped_by", *columns).agg(*sums, F.count("receiver_id").alias("receivers"))
+
+
+RECEIVER_RETENTION_SQL = """
+with m as (
+    select distinct receiver_id, date_trunc('month', "timestamp") as month from claims where receiver_id is not null and "timestamp" is not null
+),
+f as (select *, min(month) over (partition by receiver_id) as cohort, max(month) over () as latest from m),
+n as (select cohort, datediff('month', cohort, month) as months_after, count(*) as receivers from f group by all),
+every as (select cohort, unnest(generate_series(0, datediff('month', cohort, latest))) as months_after from f group by cohort, latest)
+select cast(cohort as date) as cohort, cast(months_after as int) as months_after, coalesce(receivers, 0) as receivers,
+    coalesce(receivers, 0) / first_value(receivers) over (partition by cohort order by months_after) as share
+from every left join n using (cohort, months_after)
+"""
+
+
+def receiver_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Of the receivers who first claimed in a month, how many claim again in each later month.
+
+    Claims shrink to one row for each receiver and month before anything is
+    compared. Months without returning receivers are given with 0.
+    """
+    t = Tables(spark, path)
+    known = t.claims.where(F.col("receiver_id").isNotNull() & F.col("timestamp").isNotNull())
+    active = known.select("receiver_id", F.trunc("timestamp", "month").alias("month")).distinct()
+    first = active.groupBy("receiver_id").agg(F.min("month").alias("cohort"))
+    after = F.months_between("month", "cohort").cast("int").alias("months_after")
+    counts = active.join(first, "receiver_id").groupBy("cohort", after).agg(F.count("*").alias("receivers"))
+    sizes = counts.where("months_after = 0").select("cohort", F.col("receivers").alias("size"))
+    latest = active.agg(F.max("month").alias("latest"))
+    every = sizes.join(F.broadcast(latest)).select(
+        "cohort", "size", F.explode(F.sequence(F.lit(0), F.months_between("latest", "cohort").cast("int"))).alias("months_after")
+    )
+    receivers = F.coalesce("receivers", F.lit(0))
+    return every.join(counts, ["cohort", "months_after"], "left").select(
+        "cohort", "months_after", receivers.alias("receivers"), (receivers / F.col("size")).alias("share")
+    )

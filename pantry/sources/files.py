@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pantry.operators.positions import global_position
+from pantry.sources.csv_lines import csv_record_texts
+
+_LINE = "_line"
 # A field and what ends it: a quoted field holds quotes only in pairs, any other field holds none.
 _FIELD = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"|([^",\n]*?))(,|\r?\n|\Z)')
 
@@ -27,16 +31,30 @@ def load_csv(
     empty fields read as ''. When
     ``columns`` is given the header must name exactly those columns,
     in any case.
+
+    Large files are read by many tasks, also where quoted fields hold line
+    breaks. Only files with stray quotes are read by one task each.
     """
-    reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
-    reader = reader.option("multiLine", True).option("escape", '"')
+    return _read_csv(spark, path, columns, null_value).drop(_LINE)
+
+
+def _read_csv(spark: SparkSession, path: str, columns: list[str] | None, null_value: str | None) -> DataFrame:
+    """The text columns, and ``_LINE``: a number that rises along each file."""
+    options = {"header": "true", "inferSchema": "false", "mode": "PERMISSIVE", "multiLine": "true", "escape": '"'}
     if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    raw = reader.csv(path)
-    lowered = raw.toDF(*[c.strip().lower() for c in raw.columns])
-    if columns is not None and sorted(lowered.columns) != sorted(columns):
-        raise ValueError(f"{path}: header {lowered.columns} does not match {columns}")
-    return lowered.select(*[F.col(c).cast(T.StringType()) for c in (columns or lowered.columns)])
+        options["nullValue"] = null_value
+    raw = spark.read.options(**options).csv(path)
+    names = [c.strip().lower() for c in raw.columns]
+    if columns is not None and sorted(names) != sorted(columns):
+        raise ValueError(f"{path}: header {names} does not match {columns}")
+    records = csv_record_texts(spark, path)
+    if records is None:
+        fields = raw.toDF(*names).withColumn(_LINE, F.monotonically_increasing_id())
+    else:
+        schema = ", ".join(f"_{i} string" for i in range(len(names)))
+        parsed = records.select(F.col("at").alias(_LINE), F.from_csv("text", schema, {k: v for k, v in options.items() if k != "header"}).alias("_fields"))
+        fields = parsed.select(_LINE, *[F.col(f"_fields._{i}").alias(name) for i, name in enumerate(names)])
+    return fields.select(_LINE, *[F.col(c).cast(T.StringType()) for c in (columns or names)])
 
 
 def upload_from_csv(
@@ -46,13 +64,13 @@ def upload_from_csv(
 
     Header names are matched case-insensitively to ``schema``. A file
     without the line number column (the first, ``upload_line``) gets numbers
-    in file order: unique, rising, and the same whenever the same files are
-    read, but with gaps between files.
+    in file order: from 1 without gaps, and the same whenever the same
+    files are read.
     """
     line, *rest = schema.fields
-    text = load_csv(spark, path, null_value=null_value)
-    if line.name not in text.columns:
-        text = text.withColumn(line.name, F.monotonically_increasing_id() + 1)
+    text = _read_csv(spark, path, None, null_value)
+    text = text if line.name in text.columns else global_position(text, [F.col(_LINE)], line.name)
+    text = text.drop(_LINE)
     if sorted(text.columns) != sorted(schema.fieldNames()):
         raise ValueError(f"{path}: header {text.columns} does not match {schema.fieldNames()}")
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in [line, *rest]])

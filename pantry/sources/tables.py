@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.schemas import SCHEMAS
+from pantry.session import partitions_for_bytes, table_bytes
 
 
 def claims_once(claims: DataFrame, *columns: str) -> DataFrame:
@@ -35,6 +36,29 @@ CLAIMS_DEDUPLICATED_CONF = "pantry.claims.deduplicated"
 # <path>/<name>.parquet for that table (for example a cleaned claims table).
 TABLE_LOCATION_CONF = "pantry.table."
 
+# Session setting: the database that holds tables stored by listing (see store_by_listing).
+DATABASE_CONF = "pantry.database"
+
+_BY_LISTING = ("food_listings", "claims")
+
+
+def store_by_listing(spark: SparkSession, path: str, database: str, folder: str, buckets: int | None = None) -> None:
+    """Store claims and listings in buckets of food_id, so that they meet without a shuffle.
+
+    Writes both tables below ``folder`` and enters them in ``database``; sessions with the setting ``DATABASE_CONF``
+    read them from there. Each task then joins a bucket of claims with the same bucket of
+    listings. The claims of one listing stay together, so keep the plain layout where a single
+    listing holds a large share of all claims: its bucket would be one very long task.
+    """
+    spark.sql(f"create database if not exists `{database}`")
+    t = Tables(spark, path)
+    size = table_bytes(spark, t.location("claims"))
+    count = buckets or partitions_for_bytes(size, spark.sparkContext.defaultParallelism)
+    for name in _BY_LISTING:
+        # Dealt out before the write, so that each bucket is one file.
+        dealt = t.read(name).repartition(count, "food_id")
+        dealt.write.bucketBy(count, "food_id").sortBy("food_id").option("path", f"{folder.rstrip('/')}/{name}").saveAsTable(f"`{database}`.{name}")
+
 
 class Tables:
     """Lazy handles on the tables below one folder. ``frames`` stand in for the tables that they are named after."""
@@ -50,6 +74,9 @@ class Tables:
         return self.spark.conf.get(TABLE_LOCATION_CONF + name, None) or f"{self.path}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        database = self.spark.conf.get(DATABASE_CONF, None)
+        if name not in self._cache and database and name in _BY_LISTING:
+            self._cache[name] = self.spark.table(f"`{database}`.{name}")
         if name not in self._cache:
             reader = self.spark.read
             if name in SCHEMAS:

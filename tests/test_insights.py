@@ -27,6 +27,9 @@ CASES = [
     (insights.claim_lead_time_by_food_type, insights.CLAIM_LEAD_TIME_BY_FOOD_TYPE_SQL),
     (insights.local_claim_share_by_city, insights.LOCAL_CLAIM_SHARE_BY_CITY_SQL),
     (insights.food_name_variants, insights.FOOD_NAME_VARIANTS_SQL),
+    (insights.reserved_food_periods, insights.RESERVED_FOOD_PERIODS_SQL),
+    (insights.claims_with_subtotals, insights.CLAIMS_WITH_SUBTOTALS_SQL),
+    (insights.receiver_retention, insights.RECEIVER_RETENTION_SQL),
     (feeds.claim_status_share, feeds.CLAIM_STATUS_SHARE_SQL),
     (feeds.provider_quantity_bars, feeds.PROVIDER_QUANTITY_BARS_SQL),
     (feeds.provider_status_pivot, feeds.PROVIDER_STATUS_PIVOT_SQL),
