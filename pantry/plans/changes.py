@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pantry.functions.parsing import parse_int, parse_iso_date, parse_iso_timestamp
 from pantry.operators.changes import ChangeSpec, apply_evaluated, evaluate_changes
@@ -24,9 +25,10 @@ from pantry.schemas import (
     MEAL_TYPES,
     PROVIDER_TYPES,
     RECEIVER_TYPES,
+    SCHEMAS,
 )
 from pantry.session import new_work_dir
-from pantry.sources.files import write_table
+from pantry.sources.files import batch_from_file, write_table
 from pantry.sources.tables import Tables
 
 LISTING_VALUE_COLUMNS = [
@@ -98,7 +100,7 @@ def receiver_spec(t: Tables) -> ChangeSpec:
     )
 
 
-_SPECS = {
+SPECS = {
     "providers": provider_spec,
     "receivers": receiver_spec,
     "food_listings": listing_spec,
@@ -119,12 +121,25 @@ def apply_changes(
     ``<output>/rejects``.
     """
     t = Tables(spark, path)
-    spec = _SPECS[table](t)
+    spec = SPECS[table](t)
     current = t.claims_once(*CLAIM_VALUE_COLUMNS) if table == "claims" else t.read(table)
     out = output or new_work_dir(spark, f"{table}-changes")
     return _apply(evaluate_changes(requests, t.read(table), spec), current, spec, out)
 
 
+def apply_change_file(spark: SparkSession, path: str, table: str, file: str, output: str | None = None) -> DataFrame:
+    """Apply the requests of a CSV or Parquet file to one of the four stored tables; returns the new table.
+
+    The file has the columns action, the table's own ones and set_columns, in
+    which an update names the columns that it sets, separated by commas. Requests apply in the order of
+    op_seq, or of the file's lines if it has no such column.
+    """
+    schema = T.StructType().add("op_seq", "long").add("action", "string")
+    for column in SCHEMAS[table].fieldNames():
+        schema.add(column, "string")
+    return apply_changes(spark, path, table, batch_from_file(spark, file, schema.add("set_columns", T.ArrayType(T.StringType()))), output)
+
+
 def apply_provider_changes(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """Apply provider_changes to providers and receiver_changes to receivers; returns both new tables as one.
 

@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,7 +73,33 @@ def upload_from_csv(
     text = text.drop(_LINE)
     if sorted(text.columns) != sorted(schema.fieldNames()):
         raise ValueError(f"{path}: header {text.columns} does not match {schema.fieldNames()}")
-    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in [line, *rest]])
+    return text.select(*[_typed(f).alias(f.name) for f in [line, *rest]])
+
+
+def _typed(field: T.StructField) -> Column:
+    """Text as the field's type; a list's texts are separated by commas."""
+    if isinstance(field.dataType, T.ArrayType):
+        return F.transform(F.split(field.name, ","), lambda text: F.trim(text))
+    return F.col(field.name).cast(field.dataType)
+
+
+def batch_from_file(spark: SparkSession, file: str, schema: T.StructType) -> DataFrame:
+    """An upload or a batch of changes from a Parquet file, or from a CSV file if its name ends in .csv."""
+    if file.lower().endswith(".csv"):
+        return upload_from_csv(spark, file, schema)
+    return spark.read.schema(schema).parquet(file)
+
+
+def publish_folder(spark: SparkSession, made: str, target: str) -> None:
+    """Give the finished folder ``made`` its public name ``target``, in one step; an existing folder is never replaced.
+
+    A rename is a single step on HDFS and on local disks. Object stores copy file
+    by file: there, point readers at the folder only when the job has ended.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(made).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path(target)) or not fs.rename(path(made), path(target)):
+        raise FileExistsError(f"{target} exists already or can't be written; the new tables are in {made}")
 
 
 def split_csv(content: str) -> list[list[str | None]] | None:
