@@ -2,13 +2,12 @@
 
 A sketch keeps every shingle hash that lies below a fixed fraction of the
 hash range, so its size follows the text's and two sketches of very
-unequal texts can still be compared or merged: whatever is below the
-smaller of two thresholds is complete in both. The fraction is 1/8 for
-long texts. Shorter texts take 1/4, 1/2 or all of the range, so that some
-64 hashes remain to compare.
+unequal texts can still be compared or merged: each is complete below the
+threshold. A text with no hash there keeps its smallest one, so only texts without words have
+an empty sketch.
 
-All of it is DataFrame functions. A sketch is an array column: the
-denominator of its fraction, then its hashes in ascending order.
+All of it is DataFrame functions. A sketch is an array column: its hashes in
+ascending order.
 """
 
 from __future__ import annotations
@@ -17,15 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-FRACTION = 8  # one hash in eight is kept of a long text
-LEAST = 64
-_LOWEST = -(1 << 63)
+FRACTION = 4  # one hash in four is kept
+_TOP = -(1 << 63) + (1 << 64) // FRACTION
 
 
-def _below(hashes: Column, denominator: Column) -> Column:
-    """The hashes in the lowest 1/denominator of the range of 64-bit numbers."""
-    top = F.lit(_LOWEST) + F.lit((1 << 63) - 1) / denominator * 2
-    return F.filter(hashes, lambda h: (denominator == 1) | (h < top.cast("bigint")))
+def _keep(hashes: Column) -> Column:
+    """The hashes below the threshold, or the smallest one if there is none; in order, once each."""
+    ordered = F.array_sort(F.array_distinct(hashes))
+    below = F.filter(ordered, lambda h: h < F.lit(_TOP))
+    return F.when(F.size(below) > 0, below).otherwise(F.slice(ordered, 1, 1))
 
 
 def add_fingerprint(rows: DataFrame, text: str, name: str, shingle: int = SHINGLE) -> DataFrame:
@@ -40,39 +39,25 @@ def add_fingerprint(rows: DataFrame, text: str, name: str, shingle: int = SHINGL
     count = F.greatest(F.size("_words") - (shingle - 1), F.lit(1))
     runs = F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice("_words", i, shingle)))
     hashed = hashed.withColumn("_runs", F.when(F.size("_words") > 0, runs).otherwise(F.array().cast("array<bigint>")))
-    denominator = F.lit(FRACTION)
-    for step in (4, 2, 1):
-        denominator = F.when(F.size("_runs") < 2 * step * LEAST, step).otherwise(denominator)
-    hashed = hashed.withColumn("_part", denominator.cast("bigint"))
-    kept = F.array_sort(F.array_distinct(_below(F.col("_runs"), F.col("_part"))))
-    return hashed.withColumn(name, F.concat(F.array("_part"), kept)).drop("_words", "_runs", "_part")
-
-
-def _common(a: Column, b: Column) -> tuple[Column, Column]:
-    """Both sketches' hashes below the smaller of their thresholds."""
-    part = F.greatest(a[0], b[0])
-    return _below(F.slice(a, 2, F.size(a)), part), _below(F.slice(b, 2, F.size(b)), part)
+    return hashed.withColumn(name, _keep(F.col("_runs"))).drop("_words", "_runs")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of the shingles of either text that both have (0 to 1)."""
-    x, y = _common(a, b)
-    both = F.size(F.array_intersect(x, y))
-    return F.when(a == b, 1.0).otherwise(F.coalesce(F.try_divide(both, F.size(x) + F.size(y) - both), F.lit(0.0))).cast("double")
+    both = F.size(F.array_intersect(a, b))
+    return F.when(a == b, 1.0).otherwise(F.coalesce(F.try_divide(both, F.size(a) + F.size(b) - both), F.lit(0.0))).cast("double")
 
 
 def containment(a: Column, b: Column) -> Column:
     """Estimated share of a's shingles that b has too, whatever the sizes of the two texts."""
-    x, y = _common(a, b)
-    return F.when(a == b, 1.0).otherwise(F.coalesce(F.try_divide(F.size(F.array_intersect(x, y)), F.size(x)), F.lit(0.0))).cast("double")
+    return F.when(a == b, 1.0).otherwise(F.coalesce(F.try_divide(F.size(F.array_intersect(a, b)), F.size(a)), F.lit(0.0))).cast("double")
 
 
 def merge(a: Column, b: Column) -> Column:
     """The sketch of two texts taken together, from their sketches."""
-    x, y = _common(a, b)
-    return F.concat(F.array(F.greatest(a[0], b[0])), F.array_sort(F.array_union(x, y)))
+    return _keep(F.concat(a, b))
 
 
 def to_text(sketch: Column) -> Column:
-    """A sketch as text: the denominator, then the hashes in hexadecimal."""
+    """A sketch as text: the hashes in hexadecimal."""
     return F.array_join(F.transform(sketch, lambda h: F.lower(F.hex(h))), ",")
