@@ -1,14 +1,16 @@
 """Training texts that contain benchmark items, also edited or paraphrased ones.
 
-Items are looked up by seeds, all their runs of ``SEED`` words, so any
-stretch of SEED words that survived editing leads to the item. Wherever a
+Items are looked up by rare seeds: their runs of ``SEED`` words, but for those
+that are common in the corpus, such as phrases that many questions share. So nearly any
+stretch of SEED words that survived editing leads to the item, and a common phrase
+leads nowhere. How often the runs occur is counted first. Wherever a
 text has a seed, the item is aligned with the words around it by
 Smith-Waterman, and the score tells how much of the item is there. Places
 with too few of the item's words to reach the least score are not aligned.
 
 The benchmark is the query set. It is taken in blocks of at most
 ``BLOCK_BYTES`` of text, and each block goes to all tasks; the corpus is
-scanned in place, without a shuffle.
+scanned in place, and only counts are shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from pantry.llm.words import split_words, text_chunks
 
 SEED = 3
 BLOCK_BYTES = 8 << 20
+COMMON = 100_000  # a run is common if it makes up over one in so many of the corpus
+LEAST_COMMON = 64  # and occurs more often than this
+ALWAYS = 8  # the rarest runs of an item are seeds even if they are common
 LEAST_SCORE = 0.5
 MATCH, MISS, GAP = 2, -1, -1
 _LEAK = "array<struct<item_id: bigint, score: double, last_word: bigint>>"
@@ -136,6 +141,35 @@ def _search(items: Items, least: float):
     return run
 
 
+def _count_runs(runs: np.ndarray):
+    """How often each of the sorted ``runs`` occurs, by its place; at place -1 the number of all runs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(runs) + 1, np.int64)
+        for batch in text_chunks(batches):
+            hashes = split_words(batch.column("text"), plain=True).runs(SEED)[0]
+            totals += np.bincount(_find(runs, hashes)[1], minlength=len(totals))
+            totals[-1] += len(hashes)
+        found = np.flatnonzero(totals)
+        yield pa.record_batch([pa.array(np.where(found == len(runs), -1, found)), pa.array(totals[found])], names=["place", "total"])
+
+    return run
+
+
+def rare_seeds(hashes: np.ndarray, item: np.ndarray, docs: DataFrame) -> np.ndarray:
+    """Which of the items' runs (hash, item) are seeds: those that occur in ``docs`` but aren't common there."""
+    runs, place = np.unique(hashes, return_inverse=True)
+    counted = docs.select("text").mapInArrow(_count_runs(runs), "place long, total long").groupBy("place").agg(F.sum("total").alias("total"))
+    counts = np.zeros(len(runs) + 1, np.int64)
+    for row in counted.toLocalIterator():
+        counts[row.place] = row.total
+    times = counts[:-1][place]
+    order = np.lexsort((times, times == 0, item))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+    return np.flatnonzero((times > 0) & ((times <= max(LEAST_COMMON, counts[-1] // COMMON)) | (rank < ALWAYS)))
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
     """The benchmark's items, as many at a time as make up BLOCK_BYTES."""
     ids, texts, size = [], [], 0
@@ -162,8 +196,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST
     for block in _blocks(benchmark):
         words = split_words(block.column("text").combine_chunks(), plain=True)
         hashes, item, at = words.runs(SEED)
-        if not len(hashes):
+        seeds = rare_seeds(hashes, item, docs) if len(hashes) else hashes
+        if not len(seeds):
             continue
+        hashes, item, at = hashes[seeds], item[seeds], at[seeds]
         order = np.argsort(hashes, kind="stable")
         items = Items(block.column("item_id").to_numpy(), words.hashes, words.first, hashes[order], item[order], at[order])
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema)

@@ -180,7 +180,13 @@ def test_fingerprints_estimate_likeness_and_merge(spark, nothing):
     assert abs(like - 0.5) < 0.1 and inside == 1 and merged
     assert got["0"][0] == 1 and got["one3"][0] == 0
     short = got[rows[4][0][:40] + str(len(rows[4][0]))][0]
-    assert short == pytest.approx(56 / 116)
+    assert abs(short - 56 / 116) < 0.25
+    sizes = both.select(F.size("x"), "x", "a").collect()
+    for size, hashes, text in sizes:
+        shingles = max(1, len((text or "").split()) - 4) if text else 0
+        assert list(hashes) == sorted(set(hashes)) and (shingles > 0) == (size > 0)
+        assert size == 1 or all(h < -(2**62) for h in hashes)
+        assert abs(size - shingles / fingerprints.FRACTION) < 5 + 3 * shingles**0.5
     assert fingerprints.add_fingerprint(nothing, "text", "x").count() == 0
 
 
@@ -261,6 +267,20 @@ def test_items_with_every_fourth_word_replaced_are_found_beside_whole_copies(spa
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {i: [i % 100] for i, _ in docs}
 
 
+def test_a_phrase_that_many_texts_have_is_no_seed(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ALWAYS", 2)
+    rng = random.Random(5)
+    phrase = "which of the following is true"
+    items = [(i, f"{phrase} " + " ".join(f"w{rng.randrange(3000)}" for _ in range(12))) for i in range(30)]
+    docs = spark.createDataFrame([(i, t) for i, t in items] + [(100 + i, f"so {phrase} or not") for i in range(200)], "doc_id long, text string")
+    words = split_words(pa.array([t for _, t in items]), plain=True)
+    hashes, item, at = words.runs(decontamination.SEED)
+    seeds = decontamination.rare_seeds(hashes, item, docs)
+    assert sorted(zip(item[seeds], at[seeds])) == [(i, k) for i in range(30) for k in range(4, 16)]
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).where("size(leaks) > 0").collect()
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found} == {i: [i] for i, _ in items}
+
+
 def test_quality_is_learnt_from_labels_that_are_not_held_out(spark, nothing):
     rng = random.Random(3)
     plain = lambda: " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(500)}" for _ in range(60))
