@@ -22,9 +22,9 @@ _TOP = -(1 << 63) + (1 << 64) // FRACTION
 
 def _keep(hashes: Column) -> Column:
     """The hashes below the threshold, or the smallest one if there is none; in order, once each."""
-    ordered = F.array_sort(F.array_distinct(hashes))
-    below = F.filter(ordered, lambda h: h < F.lit(_TOP))
-    return F.when(F.size(below) > 0, below).otherwise(F.slice(ordered, 1, 1))
+    smallest = F.array_min(hashes)
+    below = F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h < F.lit(_TOP))))
+    return F.when(smallest < F.lit(_TOP), below).otherwise(F.array_compact(F.array(smallest)))
 
 
 def add_fingerprint(rows: DataFrame, text: str, name: str, shingle: int = SHINGLE) -> DataFrame:
