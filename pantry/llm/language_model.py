@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.llm.words import mix, pack, split_words, text_chunks, unpack
+from pantry.llm.words import mix, pack, split_words, squeeze, text_chunks, unpack, unsqueeze
 from pantry.session import new_work_dir
 from pantry.sources.files import write_table
 
@@ -96,17 +96,17 @@ def _count(frequent, blocks: int):
             keys, n = keys[order], n[order].astype(np.int64)
             n_words = np.zeros(len(block), np.int64)
             n_words[:1] = len(words.hashes)
-            rows = [pa.array([pack(x[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (keys, n)]
+            rows = [pa.array([squeeze(x[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (keys, n)]
             yield pa.record_batch([pa.array(block), *rows, pa.array(n_words)], names=["block", "keys", "counts", "n_words"])
 
     return run
 
 
 def _add_counts(table: pa.Table) -> pa.Table:
-    keys, times = (np.concatenate([unpack(x, t) for x in table.column(n).to_pylist()]) for n, t in (("keys", np.uint64), ("counts", np.int64)))
+    keys, times = (np.concatenate([unsqueeze(x, t) for x in table.column(n).to_pylist()]) for n, t in (("keys", np.uint64), ("counts", np.int64)))
     keys, total, _ = _sums(keys, times)
     n_words = sum(table.column("n_words").to_pylist())
-    return pa.table({"block": table.column("block")[:1], "keys": pa.array([pack(keys)], pa.binary()), "counts": pa.array([pack(total)], pa.binary()), "n_words": [n_words]})
+    return pa.table({"block": table.column("block")[:1], "keys": pa.array([squeeze(keys)], pa.binary()), "counts": pa.array([squeeze(total)], pa.binary()), "n_words": [n_words]})
 
 
 def _shared_counts(frequent, least: int):
@@ -116,7 +116,7 @@ def _shared_counts(frequent, least: int):
         some = frequent.value
         for batch in batches:
             for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-                keys, counts = unpack(keys, np.uint64), unpack(counts, np.int64)
+                keys, counts = unsqueeze(keys, np.uint64), unsqueeze(counts, np.int64)
                 kept = (counts > least) | (_look_up(some, np.ones(len(some), np.int64), keys) > 0)
                 yield pa.record_batch([pa.array(keys[kept].view(np.int64)), pa.array(counts[kept])], names=["key", "n"])
 
@@ -164,7 +164,7 @@ def _pair_blocks(shared, blocks: int):
                 "part": np.repeat([_FIRST, _SECOND, _START], [len(rest), len(second), len(first)]).astype(np.uint8),
             }
             order, cuts, block = _deal(np.where(word > 0, word, values["pair"]), blocks)
-            rows = {name: [pack(value[order[a:b]]) for a, b in zip(cuts, cuts[1:])] + [None] for name, value in values.items()}
+            rows = {name: [squeeze(value[order[a:b]]) for a, b in zip(cuts, cuts[1:])] + [None] for name, value in values.items()}
             yield pa.record_batch(
                 [
                     pa.array([*block.tolist(), int(ids[0] % blocks)], pa.int64()),
@@ -193,7 +193,7 @@ def _score_block(table: pa.Table) -> pa.Table:
     counted = table.filter(table.column("keys").is_valid())
     blocks = table.filter(table.column("pair").is_valid())
     if blocks.num_rows:
-        pair, row, times, gain, word, part = (np.concatenate([unpack(x, t) for x in blocks.column(n).to_pylist()]) for n, t in _TYPES.items())
+        pair, row, times, gain, word, part = (np.concatenate([unsqueeze(x, t) for x in blocks.column(n).to_pylist()]) for n, t in _TYPES.items())
         others = _sums(pair + mix(part.astype(np.uint64)), times)[2] - times
         seen = (others > 0) & (part != _START)
         used = np.flatnonzero(seen == (part == _FIRST))
@@ -201,7 +201,7 @@ def _score_block(table: pa.Table) -> pa.Table:
         log_count = np.zeros(len(word))
         rare = np.flatnonzero(word)
         if len(rare):
-            keys, counts = unpack(counted.column("keys")[0].as_py(), np.uint64), unpack(counted.column("counts")[0].as_py(), np.int64)
+            keys, counts = unsqueeze(counted.column("keys")[0].as_py(), np.uint64), unsqueeze(counted.column("counts")[0].as_py(), np.int64)
             log_count[rare] = np.log(_look_up(keys, counts, word[rare]))
         rows.append(row)
         sums.append(times * np.where(part == _FIRST, np.log(np.maximum(others, 1)) - gain / _UNIT - log_count, log_count))
