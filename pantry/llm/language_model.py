@@ -16,6 +16,8 @@ blocks, so the model grows with the corpus:
 * The ``FREQUENT`` most frequent pairs of a sample are counted together
   with the words, so that no block gets a pair from every document. The
   sample only decides where a pair is counted.
+* Each block adds up what it knows of every document. Those sums travel
+  packed, many documents to a row, to where a document's sums are added.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.llm.words import mix, pack, split_words, squeeze, text_chunks, unpack, unsqueeze
+from pantry.llm.words import block_count, mix, pack, split_words, squeeze, text_chunks, unpack, unsqueeze
 from pantry.session import new_work_dir
 from pantry.sources.files import write_table
 
@@ -35,8 +37,8 @@ BACKOFF = 0.4
 COMMON = 1 << 20
 FREQUENT = 1 << 18
 _SAMPLE = 0.02
-_BLOCKS_PER_PARTITION = 4
 _UNIT = 1000.0  # logs travel as whole thousandths
+_SUMS = ("rows", "n_words", "scores")
 _FIRST, _SECOND, _START = 0, 1, 2  # what a row asks of its block: see _score_block
 _TYPES = {"pair": np.uint64, "row": np.int64, "times": np.uint32, "gain": np.int32, "word": np.uint64, "part": np.uint8}
 
@@ -177,41 +179,70 @@ def _pair_blocks(shared, blocks: int):
     return run
 
 
-def _score_block(table: pa.Table) -> pa.Table:
-    """Sums for each document over one block.
+def _add_up(rows: list[np.ndarray], *values: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Distinct rows in order, and the sums of their values."""
+    row, inverse = np.unique(np.concatenate(rows), return_inverse=True)
+    return row, *(np.bincount(inverse, np.concatenate(v), len(row)) for v in values)
+
+
+def _score_block(groups: int):
+    """Sums for each document over one block, packed by ``groups`` of documents.
 
     A ``_FIRST`` row adds what its pair gains if other documents have it too,
     a ``_SECOND`` row the log count of the pair's second word if none has,
     and a ``_START`` row that of the word which begins the text.
     """
-    rows, sums, lengths = [], [], []
-    for data in table.column("base").drop_null().to_pylist():
-        third = len(data) // 3
-        rows.append(unpack(data[:third], np.int64))
-        sums.append(np.frombuffer(data[third : 2 * third], np.float64))
-        lengths.append(unpack(data[2 * third :], np.int64))
-    counted = table.filter(table.column("keys").is_valid())
-    blocks = table.filter(table.column("pair").is_valid())
-    if blocks.num_rows:
-        pair, row, times, gain, word, part = (np.concatenate([unsqueeze(x, t) for x in blocks.column(n).to_pylist()]) for n, t in _TYPES.items())
-        others = _sums(pair + mix(part.astype(np.uint64)), times)[2] - times
-        seen = (others > 0) & (part != _START)
-        used = np.flatnonzero(seen == (part == _FIRST))
-        row, times, gain, word, part, others = (x[used] for x in (row, times, gain, word, part, others))
-        log_count = np.zeros(len(word))
-        rare = np.flatnonzero(word)
-        if len(rare):
-            keys, counts = unsqueeze(counted.column("keys")[0].as_py(), np.uint64), unsqueeze(counted.column("counts")[0].as_py(), np.int64)
-            log_count[rare] = np.log(_look_up(keys, counts, word[rare]))
-        rows.append(row)
-        sums.append(times * np.where(part == _FIRST, np.log(np.maximum(others, 1)) - gain / _UNIT - log_count, log_count))
-        lengths.append(np.zeros(len(row)))
-    if not rows:
-        return pa.table({"_row": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), "log_score": pa.array([], pa.float64())})
-    row, inverse = np.unique(np.concatenate(rows), return_inverse=True)
-    n_words = np.bincount(inverse, np.concatenate(lengths), len(row)).astype(np.int64)
-    log_score = np.bincount(inverse, np.concatenate(sums), len(row)).astype(np.float64)  # whole numbers if there are no rows
-    return pa.table({"_row": row, "n_words": n_words, "log_score": log_score})
+
+    def run(table: pa.Table) -> pa.Table:
+        rows, sums, lengths = [], [], []
+        for data in table.column("base").drop_null().to_pylist():
+            third = len(data) // 3
+            rows.append(unpack(data[:third], np.int64))
+            sums.append(np.frombuffer(data[third : 2 * third], np.float64))
+            lengths.append(unpack(data[2 * third :], np.int64))
+        counted = table.filter(table.column("keys").is_valid())
+        blocks = table.filter(table.column("pair").is_valid())
+        if blocks.num_rows:
+            pair, row, times, gain, word, part = (np.concatenate([unsqueeze(x, t) for x in blocks.column(n).to_pylist()]) for n, t in _TYPES.items())
+            others = _sums(pair + mix(part.astype(np.uint64)), times)[2] - times
+            seen = (others > 0) & (part != _START)
+            used = np.flatnonzero(seen == (part == _FIRST))
+            row, times, gain, word, part, others = (x[used] for x in (row, times, gain, word, part, others))
+            log_count = np.zeros(len(word))
+            rare = np.flatnonzero(word)
+            if len(rare):
+                keys, counts = unsqueeze(counted.column("keys")[0].as_py(), np.uint64), unsqueeze(counted.column("counts")[0].as_py(), np.int64)
+                log_count[rare] = np.log(_look_up(keys, counts, word[rare]))
+            rows.append(row)
+            sums.append(times * np.where(part == _FIRST, np.log(np.maximum(others, 1)) - gain / _UNIT - log_count, log_count))
+            lengths.append(np.zeros(len(row)))
+        if not rows:
+            return pa.table({name: pa.array([], pa.int64() if name == "group" else pa.binary()) for name in ("group", *_SUMS)})
+        row, n_words, score = _add_up(rows, lengths, sums)
+        order, cuts, group = _deal(row.view(np.uint64), groups)
+        parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+        return pa.table(
+            {
+                "group": group,
+                "rows": pa.array([squeeze(np.diff(row[p], prepend=0)) for p in parts], pa.binary()),
+                "n_words": pa.array([squeeze(n_words[p].astype(np.int64)) for p in parts], pa.binary()),
+                "scores": pa.array([squeeze(np.round(score[p] * _UNIT).astype(np.int64)) for p in parts], pa.binary()),
+            }
+        )
+
+    return run
+
+
+def _add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The scores of one group of documents from the sums of all blocks; holds a few numbers for each document."""
+    have: list[list[np.ndarray]] = [[], [], []]
+    for batch in batches:
+        for rows, *values in zip(*(batch.column(name).to_pylist() for name in _SUMS)):
+            for column, value in zip(have, (np.cumsum(unsqueeze(rows, np.int64)), *(unsqueeze(v, np.int64) for v in values))):
+                column.append(value)
+        have = [[column] for column in _add_up(*have)]
+    row, n_words, score = (column[0] for column in have)
+    yield pa.record_batch({"doc_id": row, "n_words": n_words.astype(np.int64), "log_score": score / _UNIT})
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
@@ -223,7 +254,7 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     the corpus but no pairs.
     """
     spark = docs.sparkSession
-    blocks = _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = block_count(docs)
     frequent = spark.sparkContext.broadcast(_frequent_pairs(docs))
     schema = "block long, keys binary, counts binary, n_words long"
     counted = docs.select("doc_id", "text").mapInArrow(_count(frequent, blocks), schema).groupBy("block").applyInArrow(_add_counts, schema)
@@ -236,8 +267,9 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("_row"), "text")
     schema = "block long, " + ", ".join(f"{name} binary" for name in (*_TYPES, "base"))
     pairs = named.mapInArrow(_pair_blocks(shared, blocks), schema).unionByName(counted.drop("n_words"), allowMissingColumns=True)
-    scored = pairs.groupBy("block").applyInArrow(_score_block, "_row long, n_words long, log_score double")
-    summed = scored.groupBy(F.col("_row").alias("doc_id")).agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sums = pairs.groupBy("block").applyInArrow(_score_block(groups), "group long, rows binary, n_words binary, scores binary")
+    summed = sums.groupBy("group").applyInArrow(_add_sums, "doc_id long, n_words long, log_score double")
     return summed.withColumn("word_score", F.coalesce(F.try_divide("log_score", "n_words"), F.lit(0.0)))
 
 

@@ -16,8 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20  # text handled at once; the arrays below take about 40 times this
+BLOCK_BYTES = 8 << 20  # text whose words meet in one block; a task needs about 50 times this
 SEPARATORS = b" \t\n\x0b\x0c\r"
 
 _random = np.random.default_rng(20240229)
@@ -122,6 +125,12 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(low, high - low)
 
 
+def block_count(docs: DataFrame) -> int:
+    """How many blocks to deal the texts' words into, so that a block stays the same size however many texts there are."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BLOCK_BYTES))
+
+
 def pack(values: np.ndarray) -> bytes:
     """Numbers as bytes, all lowest bytes first, so that small numbers compress well."""
     return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
