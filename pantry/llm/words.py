@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20  # text handled at once; the arrays below take about 40 times this
-BLOCK_BYTES = 8 << 20  # text whose words meet in one block; a task needs about 50 times this
+BLOCK_BYTES = 4 << 20  # text whose words meet in one block; a task needs about 50 times this
 SEPARATORS = b" \t\n\x0b\x0c\r"
 
 _random = np.random.default_rng(20240229)
