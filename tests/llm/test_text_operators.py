@@ -74,6 +74,19 @@ def test_repeats_equal_a_search_for_every_window(docs, texts, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_factors_stand_at_their_place_in_an_earlier_document(spark, docs, texts):
+    words = {i: WORD.findall(t or "") for i, t in texts if i not in (None, 104)}
+    found = [(r.doc_id, *f) for r in repeats.remove_repeats(docs.where("doc_id != 104")).collect() for f in r.factors]
+    assert len(found) > 30
+    for i, start, end, source, place in found:
+        assert source < i and end - start >= 13 and words[i][start:end] == words[source][place : place + end - start]
+    # The first 13 words and the last 13 stand in document 1, but never all 14 together.
+    a = [f"w{k}" for k in range(14)]
+    rows = [(1, " ".join([*a[:13], "x", *a[1:]])), (2, " ".join(a))]
+    row = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 2").first()
+    assert row.n_removed == 14 and [tuple(f) for f in row.factors] == [(0, 13, 1, 0), (1, 14, 1, 14)]
+
+
 def test_different_passages_are_kept_where_half_their_hash_agrees(spark):
     starts = [f"a{i} b c d" for i in range(100_000)]
     start = starts[split_words(pa.array(starts)).runs(4)[0].argmin()]  # by its small hash it stands for every passage below
@@ -215,6 +228,11 @@ def test_plain_personal_data_equals_the_patterns():
     ("ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("é plus one five five five one two three four five six seven.", "plus one five five five one two three four five six seven"),
     ("write to jane at example.com today", "jane at example.com"),
+    ("mail jo at firma dot ch today", "jo at firma dot ch"),
+    ("mail jo at mail dot example dot jp", "jo at mail dot example dot jp"),
+    ("mail jo at example dot in, or call", "jo at example dot in"),
+    ("we look at black dot in white and at the dot no one sees", None),
+    ("look at this dot de luxe", None),
     ("host 192 dot 168 dot 1 dot 10 is up", "192 dot 168 dot 1 dot 10"),
     ("host one nine two dot one six eight (dot) one dot one zero, up", "one nine two dot one six eight (dot) one dot one zero"),
     ("call +1 555 one two three 4567 now", "+1 555 one two three 4567"),
