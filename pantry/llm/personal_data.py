@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from array import array
+from bisect import bisect, insort
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,11 +49,16 @@ _NUMBERS = re.compile(rf"\b(?:plus[\s-]++)?(?:{_DIGIT}|[0-9]++)\b(?:(?:\s++dot\s
 _NUMBER_PART = re.compile(rf"plus|dot|{_DIGIT}|[0-9]+", re.I)
 _BRACKETED = re.compile(r"\s{0,3}(?:\(\s?(at|dot)\s?\)|\[\s?(at|dot)\s?\]|\{\s?(at|dot)\s?\}|<\s?(at|dot)\s?>)\s{0,3}", re.I)
 _PLAIN = re.compile(r"(?<= )(?:at|dot)(?= )", re.I)
-# Endings that tell an address in plain words from a sentence about dots.
+# Endings that tell an address from a sentence, also with a plain "." before them.
 _ENDINGS = "com net org edu gov info io co uk de fr es eu"
+# After "dot" as a word any two letters may be a country's ending. Those that are English words too count only where the clause ends.
+_WORDS = "am an as at be by do go he if in is it me my no of on or so to up us we"
+# Words that point at a dot: "look at the dot in ..." names no host.
+_POINTERS = "a an any each every her his its my no our some that the their this which your"
 _PLAIN_ADDRESS = re.compile(
-    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?: at |@)[A-Za-z0-9-]+(?:(?: dot |\.)[A-Za-z0-9-]+)*(?: dot |\.)"
-    rf"(?:{_ENDINGS.replace(' ', '|')})\b", re.I
+    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?:@| at (?!(?:{_POINTERS.replace(' ', '|')}) dot ))[A-Za-z0-9-]+(?:(?: dot |\.)[A-Za-z0-9-]+)*"
+    rf"(?:(?: dot |\.)(?:{_ENDINGS.replace(' ', '|')})"
+    rf"| dot (?:(?!(?:{_WORDS.replace(' ', '|')})\b)[a-z]{{2}}|[a-z]{{2}}(?=\s*(?:[.,;:!?)]|\Z))))\b", re.I
 )
 # Every text that the transducers below can change in a way that matters has one of these.
 _SIGNS = re.compile(
@@ -59,6 +66,7 @@ _SIGNS = re.compile(
 )
 
 Span = tuple[int, int, str]
+Places = tuple[array, array]  # where the source of each character starts and ends
 
 
 def _luhn(digits: str) -> bool:
@@ -98,17 +106,17 @@ def find_plain(text: str) -> list[Span]:
     return spans
 
 
-def _rewrite(text: str, source: list[tuple[int, int]], edits: list[tuple[int, int, str]]) -> tuple[str, list[tuple[int, int]]]:
+def _rewrite(text: str, source: Places, edits: list[tuple[int, int, str]]) -> tuple[str, Places]:
     """Replace (start, end, new) stretches; each new character comes from the whole stretch."""
     if not edits:
         return text, source
-    parts, places, done = [], [], 0
+    parts, starts, ends, done = [], array("q"), array("q"), 0
     for start, end, new in edits:
         parts += (text[done:start], new)
-        places += source[done:start]
-        places += [(source[start][0], source[end - 1][1])] * len(new)
+        starts += source[0][done:start] + source[0][start : start + 1] * len(new)
+        ends += source[1][done:start] + source[1][end - 1 : end] * len(new)
         done = end
-    return "".join([*parts, text[done:]]), places + source[done:]
+    return "".join([*parts, text[done:]]), (starts + source[0][done:], ends + source[1][done:])
 
 
 def _plain_letter(c: str) -> str:
@@ -119,9 +127,9 @@ def _plain_letter(c: str) -> str:
     return _LOOKALIKES.get(c) or str(unicodedata.digit(c, c))
 
 
-def normalise(text: str) -> tuple[str, list[tuple[int, int]]]:
+def normalise(text: str) -> tuple[str, Places]:
     """The text with plain letters and addresses, and the source range of each of its characters."""
-    source = [(i, i + 1) for i in range(len(text))]
+    source = array("q", range(len(text))), array("q", range(1, len(text) + 1))
     text, source = _rewrite(text, source, [(m.start(), m.end(), _plain_letter(m[0])) for m in _ODD.finditer(text)])
     signs = {"at": "@", "dot": "."}
     text, source = _rewrite(text, source, [(m.start(), m.end(), signs[next(filter(None, m.groups())).lower()]) for m in _BRACKETED.finditer(text)])
@@ -131,7 +139,7 @@ def normalise(text: str) -> tuple[str, list[tuple[int, int]]]:
     return _rewrite(text, source, edits)
 
 
-def write_numerals(text: str, source: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
+def write_numerals(text: str, source: Places) -> tuple[str, Places]:
     """Numbers in words as numerals. Single digits are joined; other gaps stay, as openly written numbers may have them."""
     edits = []
     for run in _NUMBERS.finditer(text):
@@ -155,11 +163,13 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
         return []
     clear = normalise(text)
     spans: list[Span] = []
-    for clear, source in (clear, write_numerals(*clear)):
-        known = plain + spans
+    known = {kind: sorted((a, b) for a, b, k in plain if k == kind) for kind in KINDS}
+    for clear, (starts, ends) in (clear, write_numerals(*clear)):
         for start, end, kind in find_plain(clear):
-            low, high = source[start][0], source[end - 1][1]
-            if not any(k == kind and a < high and low < b for a, b, k in known):
+            low, high, taken = starts[start], ends[end - 1], known[kind]
+            next_one = bisect(taken, (low, low))
+            if (next_one == 0 or taken[next_one - 1][1] <= low) and (next_one == len(taken) or taken[next_one][0] >= high):
+                insort(taken, (low, high))
                 spans.append((low, high, kind))
     return spans
 
