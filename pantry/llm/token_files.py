@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pantry.session import session_with
+
 BLOCK_TOKENS = 1 << 20
 
 
@@ -86,6 +88,10 @@ def count_tokens(files: DataFrame, separator: int, width: int = 2, block_tokens:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as (file, content), by name. A file must be under 2 GB; write larger streams as several."""
-    files = spark.read.format("binaryFile").load(folder)
+    """The files of a folder as (file, content), by name.
+
+    A task holds one whole file at a time, so write a long stream as many files; none may reach 2 GB.
+    """
+    one_by_one = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    files = one_by_one.read.format("binaryFile").load(folder)
     return files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")

@@ -36,6 +36,15 @@ def build_session(app_name: str = "pantry", master: str | None = None, **conf: s
     return builder.getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session of the same application with the settings of ``spark``, except those given."""
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    return own
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
