@@ -82,18 +82,25 @@ PREVIEW_ROWS_SQL = "\nunion all\n".join(
 )
 
 
+PREVIEW_BUCKETS = 64
+
+
 def preview_rows(spark: SparkSession, path: str) -> DataFrame:
     """The five smallest distinct primary keys of each stored table, with position.
 
-    Each table is a top-5 (partial top-k per partition, then a merge of at
-    most five rows per partition), so the work does not depend on table size
-    beyond one scan of the key column.
+    Keys are dealt into a few buckets first, and the smallest of each is
+    taken. Those keys all differ, so the fifth of them bounds the five wanted,
+    and only the few keys up to it are compared for repeats. Two scans of the
+    key column do it, with a handful of rows in memory, however large the table.
     """
     t = Tables(spark, path)
     parts = []
     for table, pk in PRIMARY_KEYS.items():
-        keys = t.read(table).where(F.col(pk).isNotNull()).select(F.col(pk).alias("row_key")).distinct()
-        top = keys.orderBy("row_key").limit(5)
+        keys = t.read(table).where(F.col(pk).isNotNull()).select(F.col(pk).alias("row_key"))
+        least = keys.groupBy(F.pmod(F.xxhash64("row_key"), F.lit(PREVIEW_BUCKETS))).agg(F.min("row_key").alias("row_key"))
+        fifth = least.orderBy("row_key").limit(5).select(F.when(F.count("*") == 5, F.max("row_key")))
+        near = keys.where(F.col("row_key") <= F.coalesce(fifth.scalar(), F.lit(2**63 - 1)))
+        top = near.distinct().orderBy("row_key").limit(5)
         ranked = top.withColumn("position", F.row_number().over(Window.orderBy("row_key")).cast("int"))
         parts.append(ranked.select(F.lit(table).alias("table_name"), "position", "row_key"))
     return reduce(DataFrame.unionByName, parts)

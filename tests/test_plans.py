@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from pantry.plans import feeds, insights, reports
+from pantry.plans import feeds, insights, profile, reports
+from pantry.schemas import PRIMARY_KEYS, SCHEMAS
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
 
@@ -67,3 +68,13 @@ def test_heavy_hitters_shuffle_only_candidate_rows(spark, data_root):
     exchange = re.search(r"Exchange hashpartitioning\((claim_id|food_id)#\d+L, (claim_id|food_id)#\d+L", plan)
     assert exchange and exchange.start() < semi  # printed above, so it consumes the join's output
     assert "BroadcastExchange" in plan
+
+
+def test_preview_compares_only_the_least_keys(spark, tmp_path):
+    for table, key in PRIMARY_KEYS.items():
+        rows = spark.range(3, 3000).selectExpr(f"id div 2 as {key}")  # each key twice
+        rows.selectExpr(*[f.name if f.name == key else f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in SCHEMAS[table]]).write.parquet(f"{tmp_path}/{table}.parquet")
+    preview = profile.preview_rows(spark, str(tmp_path))
+    assert sorted((r.table_name, r.position, r.row_key) for r in preview.collect()) == sorted((t, i, i) for t in PRIMARY_KEYS for i in range(1, 6))
+    plan = preview._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"<= coalesce\(scalar-subquery", plan)) == len(PRIMARY_KEYS)
