@@ -9,7 +9,6 @@ meet listings, and reference SQL (DuckDB) beside each query.
 from __future__ import annotations
 
 import datetime as dt
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pantry.functions.text import normalize_text
 from pantry.operators.topk import dense_rank_desc
 from pantry.plans.reports import claims_by_day, claims_per_food, claims_per_food_status
 from pantry.schemas import CANCELLED, COMPLETED, PENDING
+from pantry.session import partitions_for_bytes, table_bytes
 from pantry.sources.tables import Tables
 
 DEFAULT_AS_OF = "2025-06-30"
@@ -747,8 +747,9 @@ def claims_with_subtotals(spark: SparkSession, path: str) -> DataFrame:
 
     grouped_by names the columns that a row is grouped by, which tells a
     subtotal from a group whose value is missing. Claims are summed up for
-    each receiver first, so the combinations multiply receivers, not claims,
-    and people are counted without keeping a set of them for each group.
+    each receiver and kind of listing first. For each way of grouping, one row
+    of a receiver in each group is marked, so people are counted by adding up
+    marks: the combinations multiply sums, never receivers.
     """
     t = Tables(spark, path)
     columns = ["location", "provider_type", "meal_type"]
@@ -757,11 +758,23 @@ def claims_with_subtotals(spark: SparkSession, path: str) -> DataFrame:
     )
     joined = per_food.join(t.food_listings.select("food_id", *columns), "food_id")
     sums = [F.sum("claims").alias("claims"), F.sum("completed").alias("completed")]
-    per_receiver = joined.groupBy(*columns, "receiver_id").agg(*sums)
-    sets = [[*chosen, "receiver_id"] for n in range(len(columns) + 1) for chosen in combinations(columns, n)]
+    # Three sorts at once need much memory a row, so tasks are as many as the stored claims ask for.
+    tasks = partitions_for_bytes(table_bytes(spark, t.location("claims")), spark.sparkContext.defaultParallelism, 4 << 20)
+    marked = joined.groupBy("receiver_id", *columns).agg(*sums).repartition(tasks, "receiver_id")
+    marks = {tuple(columns): F.col("receiver_id").isNotNull()}
+    # Ways of grouping that begin alike share an order, so three sorts do for all of them.
+    for order, lengths in ((columns, (0, 1, 2)), (["provider_type", "meal_type", "location"], (1, 2)), (["meal_type", "location", "provider_type"], (1, 2))):
+        for n in lengths:
+            chosen = tuple(c for c in columns if c in order[:n])
+            mark = "_first_" + "_".join(chosen)
+            same = Window.partitionBy("receiver_id", *order[:n]).orderBy(*order[n:])
+            marked = marked.withColumn(mark, F.col("receiver_id").isNotNull() & (F.row_number().over(same) == 1))
+            marks[chosen] = F.col(mark)
     grouped_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns])
-    spread = per_receiver.groupingSets(sets, *columns, "receiver_id").agg(*sums, grouped_by.alias("grouped_by"))
-    return spread.groupBy("grouped_by", *columns).agg(*sums, F.count("receiver_id").alias("receivers"))
+    receivers = [F.count_if(mark).alias("_people_" + ",".join(chosen)) for chosen, mark in marks.items()]
+    totals = marked.groupingSets([list(chosen) for chosen in marks], *columns).agg(*sums, *receivers, grouped_by.alias("grouped_by"))
+    people = F.coalesce(*[F.when(F.col("grouped_by") == ",".join(chosen), F.col("`_people_" + ",".join(chosen) + "`")) for chosen in marks])
+    return totals.select("grouped_by", *columns, "claims", "completed", people.alias("receivers"))
 
 
 RECEIVER_RETENTION_SQL = """

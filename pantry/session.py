@@ -45,6 +45,34 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return own
 
 
+# Most MB that a task reads of stored files, that it gets from a shuffle, and that it gets where keys are uneven.
+TASK_MB = {
+    "spark.sql.files.maxPartitionBytes": 16,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 128,
+}
+STORED_MB_PER_SHUFFLE_PARTITION = 8
+
+
+def with_small_tasks(spark: SparkSession, stored_bytes: int) -> SparkSession:
+    """A session like ``spark`` whose tasks take few rows each, for tables with ``stored_bytes`` in the largest.
+
+    A stored claim takes about ten bytes, and ten to twenty times that while it is
+    sorted or grouped, so Spark's usual shares of 64 and 128 MB would need gigabytes a
+    task. Smaller shares that the session has already are kept.
+    """
+    settings = {}
+    for name, most in TASK_MB.items():
+        size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+        if size > most << 20:
+            settings[name] = f"{most}m"
+    partitions = math.ceil(stored_bytes / (STORED_MB_PER_SHUFFLE_PARTITION << 20))
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if partitions > int(spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        settings[initial] = str(partitions)
+    return session_with(spark, settings) if settings else spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.schemas import SCHEMAS
-from pantry.session import partitions_for_bytes, table_bytes
+from pantry.session import partitions_for_bytes, table_bytes, with_small_tasks
 
 
 def claims_once(claims: DataFrame, *columns: str) -> DataFrame:
@@ -61,11 +61,16 @@ def store_by_listing(spark: SparkSession, path: str, database: str, folder: str,
 
 
 class Tables:
-    """Lazy handles on the tables below one folder. ``frames`` stand in for the tables that they are named after."""
+    """Lazy handles on the tables below one folder. ``frames`` stand in for the tables that they are named after.
+
+    The tables are read in a session of their own, ``spark``, with the settings of the given one and
+    smaller tasks, so that a task needs no more memory where there are more claims.
+    """
 
     def __init__(self, spark: SparkSession, path: str, frames: dict[str, DataFrame] | None = None):
-        self.spark = spark
         self.path = path.rstrip("/")
+        self.spark = spark
+        self.spark = with_small_tasks(spark, table_bytes(spark, self.location("claims")))
         self._cache: dict[str, DataFrame] = dict(frames or {})
         self.claims_deduplicated = spark.conf.get(CLAIMS_DEDUPLICATED_CONF, "false").lower() == "true"
 
