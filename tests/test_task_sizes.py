@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pantry.plans import insights
+from pantry.plans import feeds, insights
 from pantry.session import session_with, with_small_tasks
+from pantry.sources.tables import Tables
 
 SHARE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -28,3 +29,9 @@ def test_subtotals_never_multiply_receivers(spark, data_root):
     plan = _plan(insights.claims_with_subtotals(spark, f"{data_root}/sf0.001"))
     keys = re.findall(r"Aggregate \[([^\]]*grouping_id[^\]]*)\]", plan)
     assert keys and not any("receiver_id" in k for k in keys)
+
+
+def test_listings_join_claims_last(spark, data_root):
+    plan = _plan(feeds.claims_with_details(Tables(spark, f"{data_root}/sf0.001")))
+    joins = re.findall(r"Join LeftOuter, \((\w+)", plan)
+    assert joins[:2] == ["food_id", "receiver_id"] and "Rebalance" not in plan
