@@ -16,7 +16,9 @@ def flag_known(df: DataFrame, column: str, keys: DataFrame, flag: str, wanted: D
     and AQE splits the hot partition of that join. Pass the frame that ``df``
     was built from as ``wanted`` when ``df`` has joins of its own: the wanted
     values then come from there, and those joins aren't run again for them.
+    The keys found are dealt out once more, so that no task has to hold both
+    the search among all keys and the join with the frame.
     """
     wanted = (df if wanted is None else wanted).select(column).where(F.col(column).isNotNull()).distinct()
-    found = keys.toDF(column).join(wanted, on=column, how="left_semi").distinct().withColumn(flag, F.lit(True))
+    found = keys.toDF(column).join(wanted, on=column, how="left_semi").hint("rebalance").distinct().withColumn(flag, F.lit(True))
     return df.join(found, on=column, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
