@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pantry.plans import feeds, insights
+from pantry.plans import feeds, insights, models
 from pantry.session import session_with, with_small_tasks
 from pantry.sources.tables import Tables
 
@@ -25,6 +25,11 @@ def test_shares_follow_the_size_of_the_tables(spark):
     assert dict(spark.conf.getAll) == before
 
 
+def test_training_rows_are_read_in_small_shares(spark, data_root):
+    features = models.claim_features(Tables(spark, f"{data_root}/sf0.001"))
+    assert features.sparkSession.conf.get(SPLIT) == "16m"
+
+
 def test_subtotals_never_multiply_receivers(spark, data_root):
     plan = _plan(insights.claims_with_subtotals(spark, f"{data_root}/sf0.001"))
     keys = re.findall(r"Aggregate \[([^\]]*grouping_id[^\]]*)\]", plan)
