@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pantry.plans import feeds, insights, models
+from pantry.plans import feeds, insights, loads, models
 from pantry.session import session_with, with_small_tasks
 from pantry.sources.tables import Tables
 
@@ -40,3 +40,8 @@ def test_listings_join_claims_last(spark, data_root):
     plan = _plan(feeds.claims_with_details(Tables(spark, f"{data_root}/sf0.001")))
     joins = re.findall(r"Join LeftOuter, \((\w+)", plan)
     assert joins[:2] == ["food_id", "receiver_id"] and "Rebalance" not in plan
+
+
+def test_search_for_stored_keys_is_apart_from_the_join(spark, data_root):
+    checked = loads.check_claim_upload(Tables(spark, f"{data_root}/sf0.001"))
+    assert "RebalancePartitions" in _plan(checked)
