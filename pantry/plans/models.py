@@ -4,7 +4,8 @@ Features are built with DataFrame aggregates and joins (claims are
 rolled up per listing or per receiver before they meet other tables);
 training and scoring use Spark ML, which fits on partitioned data
 without collecting it. Features are written to the shared checkpoint
-folder once; fitting and scoring both read them from there.
+folder once; fitting and scoring both read them from there. Fitting keeps
+the rows of each task as vectors, so they are written in small files.
 """
 
 from __future__ import annotations
@@ -20,9 +21,14 @@ from pyspark.sql import functions as F
 
 from pantry.schemas import CANCELLED, COMPLETED, FOOD_TYPES, MEAL_TYPES, PENDING, PROVIDER_TYPES, RECEIVER_TYPES
 from pantry.session import new_work_dir
-from pantry.sources.files import write_table
+from pantry.sources.files import ROWS_PER_SMALL_FILE, write_table
 from pantry.sources.tables import Tables
 
+
+def _stored_features(features: DataFrame, folder: str) -> DataFrame:
+    return write_table(features, folder, rows_per_file=ROWS_PER_SMALL_FILE)
+
+
 # ---------------------------------------------------------------- completion model
 
 CATEGORICAL = ["food_type", "meal_type", "provider_type", "provider_kind", "receiver_kind", "same_city"]
@@ -103,7 +109,7 @@ def claim_completion_model(spark: SparkSession, path: str) -> DataFrame:
     Returns one row per Pending claim: claim_id and the predicted
     probability that it will be completed.
     """
-    features = write_table(claim_features(Tables(spark, path)), new_work_dir(spark, "claim-features"))
+    features = _stored_features(claim_features(Tables(spark, path)), new_work_dir(spark, "claim-features"))
     model = fit_completion_model(features)
     scored = model.transform(features.where(F.col("status") == PENDING))
     return scored.select("claim_id", vector_to_array(F.col("probability"))[1].alias("completion_probability"))
@@ -231,7 +237,7 @@ def receiver_features(t: Tables) -> DataFrame:
 
 def receiver_segments(spark: SparkSession, path: str, k: int = SEGMENTS, seed: int = 11) -> DataFrame:
     """Cluster receivers by claiming behaviour with k-means on standardised features."""
-    feats = write_table(receiver_features(Tables(spark, path)), new_work_dir(spark, "receiver-features"))
+    feats = _stored_features(receiver_features(Tables(spark, path)), new_work_dir(spark, "receiver-features"))
     inputs = [c for c in feats.columns if c not in ("receiver_id", "claims")]
     pipeline = Pipeline(
         stages=[

@@ -158,13 +158,21 @@ def csv_records(files: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
     return known.mapInArrow(parse, "file_id long, record_no long, table_name string, row_values array<string>, fault string")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+# Few enough rows for tasks that hold all rows of a file in memory, at some hundred bytes each.
+ROWS_PER_SMALL_FILE = 250_000
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return a fresh read of it.
 
     The default mode refuses an existing folder: a job never overwrites the
     table it is reading; it writes a new version beside it and the caller
     switches readers over. Reading back cuts the lineage, so later steps
     (and a retry after a lost executor) start from the stored files.
+
+    Spark gives a task whole row groups, which can hold millions of rows where
+    these compress well. With ``rows_per_file`` a task that reads the table gets a few times
+    that many rows at most, however large the table is.
     """
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).options(**({"maxRecordsPerFile": rows_per_file} if rows_per_file else {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
