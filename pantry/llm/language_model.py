@@ -29,14 +29,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.llm.words import block_count, mix, pack, split_words, squeeze, text_chunks, unpack, unsqueeze
-from pantry.session import new_work_dir
+from pantry.llm.words import CHUNK_BYTES, block_count, mix, pack, split_words, squeeze, text_chunks, unpack, unsqueeze
+from pantry.session import new_work_dir, session_with
 from pantry.sources.files import write_table
 
 BACKOFF = 0.4
 COMMON = 1 << 20
 FREQUENT = 1 << 18
+BATCH = "4m"
 _SAMPLE = 0.02
+_PIECE_BYTES = CHUNK_BYTES // 8  # text whose words are split and looked up at once
+_SHARE_BITS = 3  # a block's pairs are compared in 2**3 shares
 _UNIT = 1000.0  # logs travel as whole thousandths
 _SUMS = ("rows", "n_words", "scores")
 _FIRST, _SECOND, _START = 0, 1, 2  # what a row asks of its block: see _score_block
@@ -71,9 +74,26 @@ def _deal(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray, np.n
     return order, cuts, block[order][cuts[:-1]]
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Small slices of the rows, in lists of about CHUNK_BYTES of text.
+
+    Working arrays take many times the text they come from, so they are made for
+    one slice at a time. What a whole list gives is sent together, as it compresses better.
+    """
+    pieces, size = [], 0
+    for piece in text_chunks(batches, size=_PIECE_BYTES):
+        pieces.append(piece)
+        size += piece.column("text").nbytes
+        if size >= CHUNK_BYTES:
+            yield pieces
+            pieces, size = [], 0
+    if pieces:
+        yield pieces
+
+
 def _sampled_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_chunks(batches):
-        pair, times = np.unique(split_words(batch.column("text")).runs(2)[0], return_counts=True)
+    for pieces in _pieces(batches):
+        pair, times = np.unique(np.concatenate([split_words(piece.column("text")).runs(2)[0] for piece in pieces]), return_counts=True)
         yield pa.record_batch([pa.array(pair.view(np.int64)), pa.array(times)], names=["pair", "n"])
 
 
@@ -88,16 +108,21 @@ def _count(frequent, blocks: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = frequent.value
-        for batch in text_chunks(batches):
-            words = split_words(batch.column("text"))
-            pair, text, _ = words.runs(2)
-            named = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
-            pair = pair[named[text]]
-            keys, n = np.unique(np.concatenate([words.hashes, pair[_look_up(some, np.ones(len(some), np.int64), pair) > 0]]), return_counts=True)
+        once = np.ones(len(some), np.int64)
+        for pieces in _pieces(batches):
+            found, total = [], 0
+            for piece in pieces:
+                words = split_words(piece.column("text"))
+                pair, text, _ = words.runs(2)
+                named = piece.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+                pair = pair[named[text]]
+                found += [words.hashes, pair[_look_up(some, once, pair) > 0]]
+                total += len(words.hashes)
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
             order, cuts, block = _deal(keys, blocks)
             keys, n = keys[order], n[order].astype(np.int64)
             n_words = np.zeros(len(block), np.int64)
-            n_words[:1] = len(words.hashes)
+            n_words[:1] = total
             rows = [pa.array([squeeze(x[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (keys, n)]
             yield pa.record_batch([pa.array(block), *rows, pa.array(n_words)], names=["block", "keys", "counts", "n_words"])
 
@@ -125,53 +150,64 @@ def _shared_counts(frequent, least: int):
     return run
 
 
+def _ask(batch: pa.RecordBatch, keys: np.ndarray, counts: np.ndarray, total: int) -> tuple[dict[str, list[np.ndarray]], np.ndarray, np.ndarray, np.ndarray]:
+    """What the texts ask of the blocks, and (ids, scores without the answers, word counts) of the documents.
+
+    Each column of the questions is a list of its ``_FIRST``, ``_SECOND`` and ``_START`` rows.
+    """
+    ids = batch.column("_row").to_numpy()
+    words = split_words(batch.column("text"))
+    pair, text, at = words.runs(2)
+    order = np.lexsort((pair, text))
+    fresh = np.ones(len(pair), bool)
+    fresh[1:] = (pair[order][1:] != pair[order][:-1]) | (text[order][1:] != text[order][:-1])
+    heads = np.flatnonzero(fresh)
+    times = np.diff(np.append(heads, len(pair)))
+    pair, text, place = pair[order][heads], text[order][heads], (words.first[text] + at)[order][heads]
+    count = _look_up(keys, counts, words.hashes)
+    common, logs = count > 0, np.log(np.maximum(count, 1))  # a rare word's log is added in its block
+    before, alone = logs[place], np.log(BACKOFF / total) + logs[place + 1]
+    others = _look_up(keys, counts, pair)
+    known = (others > 0) & common[place] & common[place + 1]
+    others = others - times
+    score = np.where(known & (others > 0), np.log(np.maximum(others, 1)) - before, alone)
+    begun = np.flatnonzero(words.counts() > 0)
+    first = words.first[begun]
+    start = np.zeros(batch.num_rows)
+    start[begun] = logs[first] - np.log(total)
+    base = start + np.bincount(text, score * times, batch.num_rows)
+
+    rest = np.flatnonzero(~known)
+    second = rest[~common[place[rest] + 1]]
+    begun, first = begun[~common[first]], first[~common[first]]
+    none = np.zeros(len(second) + len(first))
+    values = {
+        "pair": [pair[rest], pair[second], np.zeros(len(first))],
+        "row": [ids[text[rest]], ids[text[second]], ids[begun]],
+        "times": [times[rest], times[second], np.ones(len(first))],
+        "gain": [np.round((before + alone)[rest] * _UNIT), none[: len(second)], none[len(second) :]],
+        "word": [np.where(common[place[rest]], 0, words.hashes[place[rest]]), words.hashes[place[second] + 1], words.hashes[first]],
+        "part": [np.full(len(rest), _FIRST), np.full(len(second), _SECOND), np.full(len(first), _START)],
+    }
+    return {name: [x.astype(_TYPES[name]) for x in value] for name, value in values.items()}, ids, base, words.counts()
+
+
 def _pair_blocks(shared, blocks: int):
     """Texts to blocks of their pairs, and what is known of each document's score without them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, total = shared.value
-        for batch in text_chunks(batches):
-            ids = batch.column("_row").to_numpy()
-            words = split_words(batch.column("text"))
-            pair, text, at = words.runs(2)
-            order = np.lexsort((pair, text))
-            fresh = np.ones(len(pair), bool)
-            fresh[1:] = (pair[order][1:] != pair[order][:-1]) | (text[order][1:] != text[order][:-1])
-            heads = np.flatnonzero(fresh)
-            times = np.diff(np.append(heads, len(pair)))
-            pair, text, place = pair[order][heads], text[order][heads], (words.first[text] + at)[order][heads]
-            count = _look_up(keys, counts, words.hashes)
-            common, logs = count > 0, np.log(np.maximum(count, 1))  # a rare word's log is added in its block
-            before, alone = logs[place], np.log(BACKOFF / total) + logs[place + 1]
-            others = _look_up(keys, counts, pair)
-            known = (others > 0) & common[place] & common[place + 1]
-            others = others - times
-            score = np.where(known & (others > 0), np.log(np.maximum(others, 1)) - before, alone)
-            begun = np.flatnonzero(words.counts() > 0)
-            first = words.first[begun]
-            start = np.zeros(batch.num_rows)
-            start[begun] = logs[first] - np.log(total)
-            base = start + np.bincount(text, score * times, batch.num_rows)
-
-            rest = np.flatnonzero(~known)
-            second = rest[~common[place[rest] + 1]]
-            begun, first = begun[~common[first]], first[~common[first]]
-            word = np.concatenate([np.where(common[place[rest]], 0, words.hashes[place[rest]]), words.hashes[place[second] + 1], words.hashes[first]]).astype(np.uint64)
-            values = {
-                "pair": np.concatenate([pair[rest], pair[second], np.zeros(len(first), np.uint64)]),
-                "row": ids[np.concatenate([text[rest], text[second], begun])],
-                "times": np.concatenate([times[rest], times[second], np.ones(len(first), np.int64)]).astype(np.uint32),
-                "gain": np.concatenate([np.round((before + alone)[rest] * _UNIT), np.zeros(len(second) + len(first))]).astype(np.int32),
-                "word": word,
-                "part": np.repeat([_FIRST, _SECOND, _START], [len(rest), len(second), len(first)]).astype(np.uint8),
-            }
-            order, cuts, block = _deal(np.where(word > 0, word, values["pair"]), blocks)
+        for pieces in _pieces(batches):
+            asked, *known = zip(*(_ask(piece, *shared.value) for piece in pieces))
+            ids, base, n_words = (np.concatenate(x) for x in known)
+            values = {name: np.concatenate([x for part in zip(*(a[name] for a in asked)) for x in part]) for name in _TYPES}
+            del asked
+            order, cuts, block = _deal(np.where(values["word"] > 0, values["word"], values["pair"]), blocks)
             rows = {name: [squeeze(value[order[a:b]]) for a, b in zip(cuts, cuts[1:])] + [None] for name, value in values.items()}
             yield pa.record_batch(
                 [
                     pa.array([*block.tolist(), int(ids[0] % blocks)], pa.int64()),
                     *(pa.array(v, pa.binary()) for v in rows.values()),
-                    pa.array([None] * len(block) + [pack(ids) + base.tobytes() + pack(words.counts())], pa.binary()),
+                    pa.array([None] * len(block) + [pack(ids) + base.tobytes() + pack(n_words)], pa.binary()),
                 ],
                 names=["block", *rows, "base"],
             )
@@ -203,19 +239,25 @@ def _score_block(groups: int):
         counted = table.filter(table.column("keys").is_valid())
         blocks = table.filter(table.column("pair").is_valid())
         if blocks.num_rows:
-            pair, row, times, gain, word, part = (np.concatenate([unsqueeze(x, t) for x in blocks.column(n).to_pylist()]) for n, t in _TYPES.items())
-            others = _sums(pair + mix(part.astype(np.uint64)), times)[2] - times
-            seen = (others > 0) & (part != _START)
-            used = np.flatnonzero(seen == (part == _FIRST))
-            row, times, gain, word, part, others = (x[used] for x in (row, times, gain, word, part, others))
-            log_count = np.zeros(len(word))
-            rare = np.flatnonzero(word)
-            if len(rare):
+            values = {n: np.concatenate([unsqueeze(x, t) for x in blocks.column(n).to_pylist()]) for n, t in _TYPES.items()}
+            keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            if counted.num_rows:
                 keys, counts = unsqueeze(counted.column("keys")[0].as_py(), np.uint64), unsqueeze(counted.column("counts")[0].as_py(), np.int64)
+            share = (values["pair"] >> np.uint64(64 - _SHARE_BITS)).astype(np.uint8)
+            for number in range(1 << _SHARE_BITS):
+                own = np.flatnonzero(share == number)
+                pair, row, times, gain, word, part = (values[n][own] for n in _TYPES)
+                others = _sums(pair + mix(part.astype(np.uint64)), times)[2] - times
+                seen = (others > 0) & (part != _START)
+                used = np.flatnonzero(seen == (part == _FIRST))
+                row, times, gain, word, part, others = (x[used] for x in (row, times, gain, word, part, others))
+                log_count = np.zeros(len(word))
+                rare = np.flatnonzero(word)
                 log_count[rare] = np.log(_look_up(keys, counts, word[rare]))
-            rows.append(row)
-            sums.append(times * np.where(part == _FIRST, np.log(np.maximum(others, 1)) - gain / _UNIT - log_count, log_count))
-            lengths.append(np.zeros(len(row)))
+                rows.append(row)
+                sums.append(times * np.where(part == _FIRST, np.log(np.maximum(others, 1)) - gain / _UNIT - log_count, log_count))
+                lengths.append(np.zeros(len(row)))
+            del values
         if not rows:
             return pa.table({name: pa.array([], pa.int64() if name == "group" else pa.binary()) for name in ("group", *_SUMS)})
         row, n_words, score = _add_up(rows, lengths, sums)
@@ -274,5 +316,10 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
-    """How likely each document's text is under the corpus."""
-    return backoff_scores(spark.read.parquet(f"{path}/documents.parquet"))
+    """How likely each document's text is under the corpus.
+
+    Texts reach Python in batches of ``BATCH``: by Spark's own setting, 10,000 long
+    texts can take tens of MB, several times over in the executor and in Python.
+    """
+    small = session_with(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH})
+    return backoff_scores(small.read.parquet(f"{path}/documents.parquet"))

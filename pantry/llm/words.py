@@ -38,7 +38,7 @@ def _power(name: str, base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
     have = _powers.get(name)
     if have is None or len(have) < n:
-        have = np.full(max(n, CHUNK_BYTES + 1), np.uint64(base % 2**64))
+        have = np.full(n + n // 8, np.uint64(base % 2**64))  # some more than asked for, as the next texts may be a little longer
         have[0] = 1
         _powers[name] = have = np.multiply.accumulate(have)
     return have[:n]
@@ -112,14 +112,14 @@ def split_words(texts: pa.Array, plain: bool = False, other_case: bool = True) -
     return Words(_range_hashes(_BYTE[raw], starts, ends), np.searchsorted(starts, edges), starts, ends, raw)
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about CHUNK_BYTES of text, so memory does not follow the batch size."""
+def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of text, so memory does not follow the batch size."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = batch.column(column).cast(pa.large_string())
         ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset : sizes.offset + len(sizes) + 1]
-        block = (ends[1:] - ends[0]) // CHUNK_BYTES
+        block = (ends[1:] - ends[0]) // size
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
         for low, high in zip(cuts, cuts[1:]):
             yield batch.slice(low, high - low)

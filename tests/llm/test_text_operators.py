@@ -6,6 +6,8 @@ import collections
 import math
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pantry.llm import decontamination, fingerprints, language_model, near_duplicates, personal_data, quality, repeats
-from pantry.llm.words import split_words
+from pantry.llm.words import split_words, squeeze
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -180,6 +182,37 @@ def test_backoff_scores_keep_the_counts_of_millions_of_rare_words(spark):
     assert scores[2] == 2000 and scores[:2] == pytest.approx([1500 * once + 1499 * math.log(0.4)] * 2)
 
 
+def test_backoff_scores_need_little_memory_for_a_batch_or_a_block(monkeypatch):
+    rng = np.random.default_rng(0)
+    texts = pa.array([" ".join(map(str, rng.integers(0, 50_000, 400))) for _ in range(2000)])
+    keys, counts = np.unique(split_words(texts).hashes, return_counts=True)
+    counted = pa.table({"keys": pa.array([squeeze(keys)], pa.binary()), "counts": pa.array([squeeze(counts)], pa.binary())})
+    none_common = SimpleNamespace(value=(np.zeros(0, np.uint64), np.zeros(0, np.int64), 800_000))
+    monkeypatch.setattr("pantry.llm.words._powers", {})
+    tracemalloc.start()
+    try:
+        asked = list(language_model._pair_blocks(none_common, 1)(iter([pa.record_batch({"_row": pa.array(range(2000)), "text": texts})])))
+        for_batch = tracemalloc.get_traced_memory()[1]
+        block = pa.concat_tables([pa.Table.from_batches(asked), counted], promote_options="default")
+        tracemalloc.reset_peak()
+        assert language_model._score_block(1)(block).num_rows == 1
+        for_block = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert for_batch < 120 << 20 and for_block < 130 << 20
+
+
+def test_language_model_reads_texts_in_small_batches(spark, scratch_dir, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": [batch.nbytes]})
+
+    spark.range(200).selectExpr("id as doc_id", "repeat('word ', 20000) as text").coalesce(1).write.parquet(f"{scratch_dir}/documents.parquet")
+    monkeypatch.setattr(language_model, "backoff_scores", lambda docs: docs.select("text").mapInArrow(sizes, "bytes long"))
+    read = language_model.language_model_scores(spark, scratch_dir).agg(F.sum("bytes"), F.max("bytes")).first()
+    assert read[0] >= 20_000_000 and read[1] < 5_000_000
+
+
 def test_fingerprints_estimate_likeness_and_merge(spark, nothing):
     rng = random.Random(1)
     long = [f"w{rng.random()}" for _ in range(4000)]
